@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import csv_line
 from quarry.operators.reduce import attach, children_of, latest_per_key
 from quarry.session import run_folder
-from quarry.sources.files import read_csv, write_csv
+from quarry.sources.files import write_csv
 from quarry.sources.ranged import assign_ranges
 from quarry.sources.tables import read_table
 
@@ -57,17 +57,12 @@ def _inputs(spark: SparkSession, root: str):
             read_table(spark, root, "export_addresses"))
 
 
-def user_export(spark: SparkSession, root: str) -> DataFrame:
-    """Run the export, write it as CSV under the shared work folder, and return
-    the rows as read back from the written file (so the result is the file)."""
+def user_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the export as CSV (under the shared work folder unless ``out`` is
+    given) and return the exported rows."""
     exported = export_users(*_inputs(spark, root))
-    out = run_folder(spark, "user_export")
-    write_export(exported, out)
-    schema = ", ".join(f"{c} {t}" for c, t in
-                       [("ret_unique_id", "bigint"), ("username", "string"), ("email", "string"),
-                        ("order_id", "bigint"), ("order_date", "date"), ("amount", "decimal(18,2)"),
-                        ("address_id", "bigint"), ("city", "string"), ("street", "string")])
-    return read_csv(spark, out, schema)
+    write_export(exported, out or run_folder(spark, "user_export"))
+    return exported
 
 
 def user_export_csv_lines(spark: SparkSession, root: str) -> DataFrame:
