@@ -240,16 +240,6 @@ def fill_nulls(target: DataFrame, updates: DataFrame, key: str, col: str) -> Dat
         *[F.coalesce(F.col(c), F.col("_upd")).alias(c) if c == col else F.col(c) for c in target.columns])
 
 
-def fill_null_tins(spark: SparkSession, root: str) -> DataFrame:
-    """Fill null slot values with the slot number mod 10^9 as 9 digits, written as a new version."""
-    slots = read_table(spark, root, "tin_slots")
-    updates = slots.select("seqno", F.lpad(F.pmod("seqno", F.lit(1_000_000_000)).cast("string"), 9, "0")
-                           .alias("tino"))
-    path = run_folder(spark, "fill_null_tins") + "/v1"
-    write_version(fill_nulls(slots.select("seqno", "tino"), updates, "seqno", "tino"), path)
-    return spark.read.parquet(path)
-
-
 def cross_type_repeats(slots: DataFrame, types: DataFrame) -> DataFrame:
     """Values held by slots of at least two distinct types, with type and slot counts.
 
@@ -376,7 +366,3 @@ WHERE s.tino IS NOT NULL GROUP BY s.tino HAVING COUNT(DISTINCT t.entity_type) >=
 """
 
 FILTERED_SLOT_READ_SQL = "SELECT seqno, entity_type FROM tin_slot_types WHERE entity_type = 'B'"
-
-FILL_NULL_TINS_SQL = """
-SELECT seqno, coalesce(tino, lpad(CAST(seqno % 1000000000 AS VARCHAR), 9, '0')) AS tino FROM tin_slots
-"""

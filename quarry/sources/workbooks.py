@@ -68,16 +68,27 @@ def workbook_cells(data: bytes, name: str) -> Iterator[tuple[str, int, int, str]
                 yield f"{name}#{sheet.get('name')}", int(m[2]) - 1, column_index(m[1]), text
 
 
-def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for path, content in zip(batch["path"], batch["content"]):
-            rows.extend(workbook_cells(bytes(content), posixpath.basename(path)))
-        yield pd.DataFrame(rows, columns=["sheet_id", "row_idx", "col_idx", "text"])
+def _relative(path: str, root: str) -> str:
+    """``path`` below ``root`` (both may carry a scheme such as file:)."""
+    bare = root.split(":", 1)[1] if re.match(r"^[a-z][a-z0-9+.-]*:", root) else root
+    bare = "/" + bare.strip("/") + "/"
+    i = path.find(bare)
+    return path[i + len(bare):] if i >= 0 else posixpath.basename(path)
 
 
 def read_workbooks(spark: SparkSession, path: str, name_glob: str = "*.xlsx") -> DataFrame:
-    """Cell table of every workbook under ``path`` whose file name matches ``name_glob``."""
+    """Cell table of every workbook under ``path`` whose file name matches ``name_glob``.
+
+    The sheet id is the workbook's path below ``path``, ``#`` and the sheet name.
+    """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", name_glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.mapInPandas(_parse, CELL_SCHEMA)
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for p, content in zip(batch["path"], batch["content"]):
+                rows.extend(workbook_cells(bytes(content), _relative(p, path)))
+            yield pd.DataFrame(rows, columns=["sheet_id", "row_idx", "col_idx", "text"])
+
+    return files.mapInPandas(parse, CELL_SCHEMA)

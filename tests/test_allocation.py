@@ -6,7 +6,7 @@ from tests.compare import assert_same_rows, duck_rows
 
 CASES = [("used_tins", "USED_TINS_SQL"), ("free_tins", "FREE_TINS_SQL"), ("open_tin_slots", "OPEN_TIN_SLOTS_SQL"),
          ("allocation_audit", "ALLOCATION_AUDIT_SQL"), ("cross_type_tin_repeats", "CROSS_TYPE_TIN_REPEATS_SQL"),
-         ("filtered_slot_read", "FILTERED_SLOT_READ_SQL"), ("fill_null_tins", "FILL_NULL_TINS_SQL")]
+         ("filtered_slot_read", "FILTERED_SLOT_READ_SQL")]
 
 
 @pytest.mark.parametrize("fn,sql", CASES)
@@ -124,3 +124,10 @@ def test_bloom_free_tins(spark, sf001, odd):
             n_free = sum(1 for ty, _ in free if ty == t)
             n_got = sum(1 for ty, _ in got if ty == t)
             assert n_free - n_got <= max(1, 0.02 * n_free), (t, n_free, n_got)
+
+
+def test_fill_nulls(spark):
+    target = spark.createDataFrame([(1, "a"), (2, None), (3, None)], "seqno bigint, tino string")
+    updates = spark.createDataFrame([(1, "x"), (2, "y"), (9, "z")], "seqno bigint, tino string")
+    got = {r.seqno: r.tino for r in al.fill_nulls(target, updates, "seqno", "tino").collect()}
+    assert got == {1: "a", 2: "y", 3: None}
