@@ -76,6 +76,11 @@ def tin_kind(c: Column) -> Column:
              .when(r.isin("area", "group", "serial"), F.lit("invalid")).otherwise(r))
 
 
+def zero_pad(c: Column, width: int) -> Column:
+    """A non-negative integer as text, left-padded with zeros (cheaper than format_string)."""
+    return F.lpad(c.cast("string"), width, "0")
+
+
 def format_ssn(area: Column, group: Column, serial: Column, dashes: bool = True) -> Column:
-    fmt = "%03d-%02d-%04d" if dashes else "%03d%02d%04d"
-    return F.format_string(fmt, area, group, serial)
+    sep = F.lit("-" if dashes else "")
+    return F.concat(zero_pad(area, 3), sep, zero_pad(group, 2), sep, zero_pad(serial, 4))

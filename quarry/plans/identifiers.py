@@ -193,12 +193,13 @@ def _non_itin_rank(group: Column) -> Column:
     return F.when(group < 70, group).when(group == 89, F.lit(70)).otherwise(F.lit(71))
 
 
-def invalid_ssns(spark: SparkSession, lo: int = 0, hi: int = 10 ** 9, partitions: int | None = None) -> DataFrame:
+def invalid_ssns_between(spark: SparkSession, lo: int, hi: int, partitions: int | None = None) -> DataFrame:
     """Every invalid SSN among the nine-digit numbers in [lo, hi), with its position.
 
+    Scans the numbers of the range and keeps the invalid ones; for the whole
+    space :func:`invalid_ssns` generates only the invalid values instead.
     ``position`` is the value's 0-based rank among all invalid SSNs in
-    ascending order, computed in closed form, so ``position < n`` selects the
-    first n without a sort or a global limit.
+    ascending order, computed in closed form.
     """
     n = spark.range(lo, hi, numPartitions=partitions) if partitions else spark.range(lo, hi)
     area = (F.col("id") / 1_000_000).cast("long")
@@ -213,6 +214,43 @@ def invalid_ssns(spark: SparkSession, lo: int = 0, hi: int = 10 ** 9, partitions
                                    (_before_area(area) + within).alias("position"))
 
 
+# Where each run of areas starts in the ascending listing of invalid SSNs.
+_LOW_START = PER_AREA_ALL                       # areas 1-665
+_666_START = _LOW_START + 665 * PER_AREA_OTHER  # area 666
+_MID_START = _666_START + PER_AREA_ALL          # areas 667-899
+_HIGH_START = _MID_START + 233 * PER_AREA_OTHER  # areas 900-999
+
+
+def invalid_ssns(spark: SparkSession, partitions: int | None = None, first: int | None = None) -> DataFrame:
+    """All 83,068,902 invalid SSNs in ascending order (or the ``first`` n), one row per position.
+
+    Each position 0..N-1 is decoded straight into its value (area run, then
+    group and serial within the area), so only the invalid values are ever
+    generated; ``position`` equals the value's rank.
+    """
+    end = TOTAL_INVALID_SSNS if first is None else max(0, min(int(first), TOTAL_INVALID_SSNS))
+    n = spark.range(0, end, numPartitions=partitions) if partitions else spark.range(0, end)
+    p = F.col("id")
+    area = (F.when(p < _LOW_START, F.lit(0))
+             .when(p < _666_START, F.lit(1) + ((p - _LOW_START) / PER_AREA_OTHER).cast("long"))
+             .when(p < _MID_START, F.lit(666))
+             .when(p < _HIGH_START, F.lit(667) + ((p - _MID_START) / PER_AREA_OTHER).cast("long"))
+             .otherwise(F.lit(900) + ((p - _HIGH_START) / PER_AREA_HIGH).cast("long")))
+    within = (F.when(p < _LOW_START, p)
+               .when(p < _666_START, (p - _LOW_START) % PER_AREA_OTHER)
+               .when(p < _MID_START, p - _666_START)
+               .when(p < _HIGH_START, (p - _MID_START) % PER_AREA_OTHER)
+               .otherwise((p - _HIGH_START) % PER_AREA_HIGH))
+    non_itin = F.array(*[F.lit(g) for g in NON_ITIN_GROUPS])
+    whole = (area == 0) | (area == 666)
+    high = area >= 900
+    group = (F.when(whole, (within / 10_000).cast("long"))
+              .when(high, F.element_at(non_itin, (within / 10_000).cast("int") + 1))
+              .when(within < 10_000, F.lit(0)).otherwise(within - 10_000 + 1))
+    serial = F.when(whole | high | (within < 10_000), within % 10_000).otherwise(F.lit(0))
+    return n.select(format_ssn(area, group, serial, dashes=False).alias("tin"), p.alias("position"))
+
+
 def invalid_eins(spark: SparkSession, partitions: int | None = None) -> DataFrame:
     """All 10^7 serials of each of the 17 invalid EIN prefixes, in prefix then serial order.
 
@@ -240,7 +278,7 @@ def write_invalid_tin_file(spark: SparkSession, path: str, rows_per_file: int |
 def invalid_ssn_corpus(spark: SparkSession, target: int, seed: int = SEED) -> DataFrame:
     """``target`` lines: the first invalid SSNs in order, padded when there are
     too few with random 9-character values whose first character is A-Z."""
-    ssns = invalid_ssns(spark).where(F.col("position") < F.lit(target)).select("tin")
+    ssns = invalid_ssns(spark, first=target).select("tin")
     shortfall = max(0, target - TOTAL_INVALID_SSNS)
     if not shortfall:
         return ssns

@@ -70,7 +70,7 @@ def _brute(lo, hi):
 @pytest.mark.parametrize("lo,hi", [(0, 30_000), (665_990_000, 666_010_000), (122_000_000, 122_030_000),
                                    (899_990_000, 900_800_000)])
 def test_invalid_ssn_listing_ranges(spark, lo, hi):
-    rows = idf.invalid_ssns(spark, lo, hi).orderBy("position").collect()
+    rows = idf.invalid_ssns_between(spark, lo, hi).orderBy("position").collect()
     assert [r.tin for r in rows] == _brute(lo, hi)
     pos = [r.position for r in rows]
     # Positions are consecutive wherever the range covers whole areas from the start.
@@ -78,7 +78,7 @@ def test_invalid_ssn_listing_ranges(spark, lo, hi):
 
 
 def test_invalid_ssn_positions_are_exact(spark):
-    rows = idf.invalid_ssns(spark, 0, 3_000_000).orderBy("position").collect()
+    rows = idf.invalid_ssns_between(spark, 0, 3_000_000).orderBy("position").collect()
     assert [r.position for r in rows] == list(range(len(rows)))
     assert len(rows) == 1_000_000 + 2 * 10_099
 
@@ -95,3 +95,19 @@ def test_corpus_cut_and_pad(spark):
     assert cut.count() == 1_000_500
     assert cut.where(~F.col("tin").startswith("000")).count() == 500
     assert idf.TOTAL_INVALID_SSNS == 83_068_902
+
+
+@pytest.mark.parametrize("lo,hi", [(0, 3_000_000), (665_000_000, 668_000_000), (899_000_000, 901_000_000),
+                                   (999_000_000, 1_000_000_000)])
+def test_decoded_listing_matches_scan(spark, lo, hi):
+    scanned = idf.invalid_ssns_between(spark, lo, hi)
+    first, last = scanned.agg(F.min("position"), F.max("position")).first()
+    decoded = idf.invalid_ssns(spark).where(F.col("position").between(first, last))
+    assert decoded.count() == scanned.count() == last - first + 1
+    assert decoded.exceptAll(scanned).count() == 0
+
+
+def test_decoded_listing_total(spark):
+    df = idf.invalid_ssns(spark)
+    assert df.count() == 83_068_902
+    assert df.agg(F.max("position")).first()[0] == 83_068_901
