@@ -109,3 +109,10 @@ def retention_report(manifest: DataFrame, as_of: str, max_age: int = 90, keep: i
 
 def manifest_exists(spark: SparkSession, root: str) -> bool:
     return exists(spark, f"{root}/_manifest")
+
+
+# Reference SQL (DuckDB) for the manifest of the export tables' snapshot.
+
+TABLE_SNAPSHOT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, 'T1' AS tag, 'full' AS kind, TIMESTAMP '2026-12-31 00:00:00' AS created_at, "
+    f"COUNT(*) AS row_count FROM {t}" for t in ("export_users", "export_orders", "export_addresses"))
