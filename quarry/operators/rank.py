@@ -19,12 +19,19 @@ from quarry.functions.hashing import seeded_hash
 BUCKET_BITS = 10
 
 
+BROADCAST_ROWS = 1_000_000
+
+
 def shuffled_rank(df: DataFrame, group: str, key: str, seed: int, salt: str,
-                  rank_col: str = "rank_no", bucket_bits: int = BUCKET_BITS) -> DataFrame:
+                  rank_col: str = "rank_no", bucket_bits: int = BUCKET_BITS,
+                  max_groups: int | None = None) -> DataFrame:
     """Add ``rank_col``: a seeded random permutation 1..n of the rows of each group.
 
     ``key`` must be unique within a group; ``salt`` separates independent
     orders drawn with the same seed (for example slots and pool values).
+    When the caller bounds the number of groups, the offset table (at most
+    ``max_groups * 2^bucket_bits`` rows) is broadcast; otherwise adaptive
+    execution decides from its measured size.
     """
     h = seeded_hash(seed, salt, F.col(key))
     hashed = (df.withColumn("_h", h)
@@ -33,6 +40,8 @@ def shuffled_rank(df: DataFrame, group: str, key: str, seed: int, salt: str,
     # At most (groups x 2^bucket_bits) rows: the running sum is a small window.
     run = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(group, "_b", F.coalesce(F.sum("_n").over(run), F.lit(0)).alias("_off"))
+    if max_groups is not None and max_groups * (1 << bucket_bits) <= BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
     within = Window.partitionBy(group, "_b").orderBy("_h", key)
     return (hashed.join(offsets, [group, "_b"])
                   .withColumn(rank_col, (F.col("_off") + F.row_number().over(within)).cast("bigint"))

@@ -59,14 +59,14 @@ def open_slots(typed: DataFrame, entity_types: Sequence[str] = TYPES) -> DataFra
                  .select("seqno", "entity_type"))
 
 
-def pair_values(open_: DataFrame, free: DataFrame, seed: int = SEED) -> DataFrame:
+def pair_values(open_: DataFrame, free: DataFrame, seed: int = SEED, max_types: int | None = None) -> DataFrame:
     """Pair the i-th open slot with the i-th free value of its type, both in seeded random order.
 
     The join key ``(entity_type, rank_no)`` is unique on both sides, so the
     join has no hot key and yields exactly min(open, free) pairs per type.
     """
-    slots = shuffled_rank(open_, "entity_type", "seqno", seed, "slot")
-    values = shuffled_rank(free, "entity_type", "tino", seed, "value")
+    slots = shuffled_rank(open_, "entity_type", "seqno", seed, "slot", max_groups=max_types)
+    values = shuffled_rank(free, "entity_type", "tino", seed, "value", max_groups=max_types)
     return (slots.join(values, ["entity_type", "rank_no"])
                  .select("seqno", F.col("tino").alias("_new")))
 
@@ -89,7 +89,7 @@ def allocate(slots: DataFrame, types: DataFrame, pool: DataFrame, seed: int = SE
     typed = typed_slots(slots, types)
     used = used_values(typed, entity_types)
     free = free_candidates(pool, used, entity_types)
-    return apply_pairs(typed, pair_values(open_slots(typed, entity_types), free, seed))
+    return apply_pairs(typed, pair_values(open_slots(typed, entity_types), free, seed, len(entity_types)))
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -148,7 +148,7 @@ def allocate_in_rounds(spark: SparkSession, slots: DataFrame, types: DataFrame,
                      .orderBy("_h", "tino").limit(values_per_round).drop("_h"))
             chosen_slots = s if chosen_slots is None else chosen_slots.unionByName(s)
             chosen_values = v if chosen_values is None else chosen_values.unionByName(v)
-        pairs = pair_values(chosen_slots, chosen_values, seed + n)
+        pairs = pair_values(chosen_slots, chosen_values, seed + n, len(active))
         filled = apply_pairs(typed, pairs)
         path = f"{folder}/round-{n:05d}"
         write_version(filled.select("seqno", "tino"), path)
@@ -188,8 +188,8 @@ def open_tin_slots(spark: SparkSession, root: str) -> DataFrame:
 def shuffled_slot_rank(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Open slots with a seeded random rank 1..n within each type."""
     slots, types, _ = _inputs(spark, root)
-    return shuffled_rank(open_slots(typed_slots(slots, types)), "entity_type", "seqno", seed, "slot") \
-        .select("seqno", "entity_type", "rank_no")
+    return shuffled_rank(open_slots(typed_slots(slots, types)), "entity_type", "seqno", seed, "slot",
+                         max_groups=len(TYPES)).select("seqno", "entity_type", "rank_no")
 
 
 def audit(slots: DataFrame, types: DataFrame, pool: DataFrame,

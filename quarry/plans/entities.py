@@ -200,7 +200,7 @@ def generate_entities(ids: DataFrame, seed: int = SEED, as_of: str = AS_OF) -> D
     key = F.col("id")
     typed = ids.select("id").withColumn(
         "entity_type", F.when(uniform_int(seed, "type", 0, 1, key) == 0, F.lit("I")).otherwise(F.lit("B")))
-    ranked = shuffled_rank(typed, "entity_type", "id", seed, "entity-tin")
+    ranked = shuffled_rank(typed, "entity_type", "id", seed, "entity-tin", max_groups=len(ENTITY_TYPES))
     is_b = F.col("entity_type") == "B"
     first = pick(seed, "first", FIRST_NAMES, key)
     last = pick(seed, "last", LAST_NAMES, key)

@@ -22,11 +22,11 @@ NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 def clean_cells(cells: DataFrame) -> DataFrame:
     """Cells with trimmed text; blank (null or only spaces) text becomes null.
 
-    Copies of a position are identical, so repeats collapse.
+    The cell table holds at most one row per position, so no deduplication
+    (and no shuffle) is needed.
     """
     t = F.trim(F.col("text"))
-    return (cells.select("sheet_id", "row_idx", "col_idx", F.when(t != "", t).alias("text"))
-                 .dropDuplicates(["sheet_id", "row_idx", "col_idx"]))
+    return cells.select("sheet_id", "row_idx", "col_idx", F.when(t != "", t).alias("text"))
 
 
 def fill_forward(df: DataFrame, part: str, order: str, col: str, out: str) -> DataFrame:
@@ -88,10 +88,12 @@ def tidy(cells: DataFrame) -> DataFrame:
     digits with an optional sign and fraction; anything else is null.
     """
     heads = resolve_headers(cells).select("sheet_id", "col_idx", "year", "metric")
-    months = cells.where((F.col("row_idx") >= 2) & (F.col("col_idx") == 0)) \
-        .select("sheet_id", "row_idx", F.col("text").alias("month"))
-    return (_data_cells(cells).join(heads, ["sheet_id", "col_idx"], "left")
-            .join(months, ["sheet_id", "row_idx"], "left")
+    # The month is the column-0 cell of the same sheet row: a window over the
+    # row's cells (one shuffle by sheet and row) instead of a self join.
+    row = Window.partitionBy("sheet_id", "row_idx")
+    below = cells.where(F.col("row_idx") >= 2).withColumn(
+        "month", F.max(F.when(F.col("col_idx") == 0, F.col("text"))).over(row))
+    return (_data_cells(below).join(heads, ["sheet_id", "col_idx"], "left")
             .select("sheet_id", "row_idx", "month",
                     F.when(F.col("year").rlike(r"^[0-9]+$"), F.col("year").cast("bigint")).alias("year"),
                     "metric",
