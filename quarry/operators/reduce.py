@@ -6,20 +6,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_FIXED = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+          T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def _fixed_width(dtype: T.DataType) -> bool:
+    return isinstance(dtype, _FIXED) or (isinstance(dtype, T.DecimalType) and dtype.precision <= 18)
 
 
 def latest_per_key(df: DataFrame, key: str, order_by: str) -> DataFrame:
-    """The whole row with the greatest ``order_by`` per non-null ``key``.
+    """The whole row with the greatest ``order_by`` per non-null ``key``
+    (``order_by`` unique within a key; rows with a null ``order_by`` never win).
 
     A keyed aggregate with partial (map-side) reduction: a key that owns a
     large share of the rows is cut down to one row per map partition before
-    the shuffle, so a hot key never lands whole in one task.
+    the shuffle, so a hot key never lands whole in one task.  When every
+    column is fixed-width, each column is a separate ``max_by`` and Spark runs
+    a hash aggregate; otherwise the row travels as one struct (a sort-based
+    aggregate).  The grouping key stays the output key, so a join on it that
+    follows reuses the aggregate's partitioning instead of shuffling again.
     """
     cols = df.columns
-    picked = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order_by)).alias("_row")
-    return (df.where(F.col(key).isNotNull())
-              .groupBy(key).agg(picked)
-              .select(*[F.col("_row")[c].alias(c) for c in cols]))
+    others = [c for c in cols if c != key]
+    rows = df.where(F.col(key).isNotNull())
+    if all(_fixed_width(df.schema[c].dataType) for c in others):
+        aggs = [(F.max(c) if c == order_by else F.max_by(c, order_by)).alias(c) for c in others]
+        return rows.groupBy(key).agg(*aggs).select(*cols)
+    picked = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order_by)).alias("_row")
+    return (rows.groupBy(key).agg(picked)
+                .select(*[F.col(key) if c == key else F.col("_row")[c].alias(c) for c in cols]))
 
 
 def children_of(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
