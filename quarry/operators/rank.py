@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_hash
 
-BUCKET_BITS = 10
+BUCKET_BITS = 12
 
 
 BROADCAST_ROWS = 1_000_000
@@ -37,7 +37,7 @@ def shuffled_rank(df: DataFrame, group: str, key: str, seed: int, salt: str,
     hashed = (df.withColumn("_h", h)
                 .withColumn("_b", F.shiftrightunsigned(F.col("_h"), 64 - bucket_bits).cast("int")))
     counts = hashed.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    # At most (groups x 2^bucket_bits) rows: the running sum is a small window.
+    # At most 2^bucket_bits rows per group: the running sum is a small window.
     run = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(group, "_b", F.coalesce(F.sum("_n").over(run), F.lit(0)).alias("_off"))
     if max_groups is not None and max_groups * (1 << bucket_bits) <= BROADCAST_ROWS:

@@ -95,9 +95,9 @@ def tidy(cells: DataFrame) -> DataFrame:
         "month", F.max(F.when(F.col("col_idx") == 0, F.col("text"))).over(row))
     return (_data_cells(below).join(heads, ["sheet_id", "col_idx"], "left")
             .select("sheet_id", "row_idx", "month",
-                    F.when(F.col("year").rlike(r"^[0-9]+$"), F.col("year").cast("bigint")).alias("year"),
+                    F.when(F.col("year").rlike(r"^[0-9]+$"), F.col("year").try_cast("bigint")).alias("year"),
                     "metric",
-                    F.when(F.col("text").rlike(NUMBER), F.col("text").cast("double")).alias("value")))
+                    F.when(F.col("text").rlike(NUMBER), F.col("text").try_cast("double")).alias("value")))
 
 
 def _cells(spark: SparkSession, root: str) -> DataFrame:
