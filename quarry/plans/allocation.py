@@ -193,9 +193,15 @@ def shuffled_slot_rank(spark: SparkSession, root: str, seed: int = SEED) -> Data
 
 
 def audit(slots: DataFrame, types: DataFrame, pool: DataFrame,
-          entity_types: Sequence[str] = TYPES) -> DataFrame:
+          entity_types: Sequence[str] = TYPES, after: DataFrame | None = None) -> DataFrame:
     """Per type: open slots, pool rows, null and repeated pool values, values
-    skipped as already used, candidates, values assigned and slots still open."""
+    skipped as already used, candidates, values assigned and slots still open.
+
+    Without ``after`` the values assigned are what a complete allocation
+    assigns, min(open slots, candidates); with an allocation result
+    ``after`` (rows with ``entity_type`` and ``assigned``) they are counted
+    from it.
+    """
     spark = slots.sparkSession
     typed = typed_slots(slots, types)
     used = used_values(typed, entity_types).withColumn("_used", F.lit(1))
@@ -219,6 +225,11 @@ def audit(slots: DataFrame, types: DataFrame, pool: DataFrame,
                         F.coalesce("skipped_used", z).alias("skipped_used")))
     candidates = F.col("_distinct") - F.col("skipped_used")
     assigned = F.least(F.col("open_slots"), candidates)
+    if after is not None:
+        done = (after.where(F.col("assigned") & F.col("entity_type").isin(*entity_types))
+                     .groupBy("entity_type").agg(F.count(F.lit(1)).alias("_assigned")))
+        out = out.join(done, "entity_type", "left")
+        assigned = F.coalesce(F.col("_assigned"), z)
     return out.select("entity_type", "open_slots", "pool_rows", "null_values",
                       (F.col("pool_rows") - F.col("null_values") - F.col("_distinct")).alias("skipped_duplicate"),
                       "skipped_used", candidates.alias("candidates"), assigned.alias("assigned"),

@@ -26,20 +26,33 @@ SEED = 42
 
 # Flags, profile and audit over the staged entities.
 
+def flag_itin(df: DataFrame, col: str = "tin", out: str = "is_itin") -> DataFrame:
+    """Add ``out``: true for an ITIN, false for another well-formed value, null otherwise."""
+    return df.withColumn(out, itin_flag(F.col(col)))
+
+
+def flag_invalid_ssn(df: DataFrame, col: str = "tin", out: str = "is_invalid",
+                     reason: str = "reason") -> DataFrame:
+    """Add ``out`` (invalid SSN or not; null when null or malformed) and the first rule that applies."""
+    return df.withColumn(reason, ssn_reason(F.col(col))).withColumn(out, invalid_ssn_flag(F.col(reason)))
+
+
+def flag_ein(df: DataFrame, col: str = "tin", out: str = "valid_ein_prefix") -> DataFrame:
+    """Add ``out``: whether a well-formed EIN has a valid prefix (null when null or malformed)."""
+    return df.withColumn(out, valid_ein_prefix(F.col(col)))
+
+
 def itin_flags(spark: SparkSession, root: str) -> DataFrame:
-    ent = read_table(spark, root, "demo_entities")
-    return ent.select("id", "tin", itin_flag(F.col("tin")).alias("is_itin"))
+    return flag_itin(read_table(spark, root, "demo_entities").select("id", "tin"))
 
 
 def ssn_validity(spark: SparkSession, root: str) -> DataFrame:
-    ent = read_table(spark, root, "demo_entities")
-    reason = ssn_reason(F.col("tin"))
-    return ent.select("id", "tin", invalid_ssn_flag(reason).alias("is_invalid"), reason.alias("reason"))
+    return flag_invalid_ssn(read_table(spark, root, "demo_entities").select("id", "tin")) \
+        .select("id", "tin", "is_invalid", "reason")
 
 
 def ein_prefix_flags(spark: SparkSession, root: str) -> DataFrame:
-    ent = read_table(spark, root, "demo_entities")
-    return ent.select("id", "tin", valid_ein_prefix(F.col("tin")).alias("valid_ein_prefix"))
+    return flag_ein(read_table(spark, root, "demo_entities").select("id", "tin"))
 
 
 def tin_profile_of(entities: DataFrame) -> DataFrame:
@@ -264,15 +277,19 @@ def invalid_eins(spark: SparkSession, partitions: int | None = None) -> DataFram
                     F.col("id").alias("position"))
 
 
-def write_invalid_tin_file(spark: SparkSession, path: str, rows_per_file: int | None = None) -> None:
-    """All invalid SSNs, then all invalid-prefix EINs, one per line.
+def all_invalid_tins(spark: SparkSession) -> DataFrame:
+    """All invalid SSNs (83,068,902) followed by all invalid-prefix EINs (170,000,000).
 
     A union keeps the SSN partitions (in ascending order) ahead of the EIN
-    partitions, so part files read in name order give the whole listing in
-    order.
+    partitions, so the rows come out in listing order partition by partition.
     """
-    lines = invalid_ssns(spark).select("tin").unionByName(invalid_eins(spark).select("tin"))
-    write_lines(lines, "tin", path, rows_per_file)
+    return invalid_ssns(spark).select("tin").unionByName(invalid_eins(spark).select("tin"))
+
+
+def write_invalid_tin_file(spark: SparkSession, path: str, rows_per_file: int | None = None) -> None:
+    """All invalid SSNs, then all invalid-prefix EINs, one per line; part files
+    read in name order give the whole listing in order."""
+    write_lines(all_invalid_tins(spark), "tin", path, rows_per_file)
 
 
 def invalid_ssn_corpus(spark: SparkSession, target: int, seed: int = SEED) -> DataFrame:

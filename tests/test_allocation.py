@@ -131,3 +131,12 @@ def test_fill_nulls(spark):
     updates = spark.createDataFrame([(1, "x"), (2, "y"), (9, "z")], "seqno bigint, tino string")
     got = {r.seqno: r.tino for r in al.fill_nulls(target, updates, "seqno", "tino").collect()}
     assert got == {1: "a", 2: "y", 3: None}
+
+
+def test_audit_from_result(spark, sf001, tmp_path):
+    slots, types, pool = al._inputs(spark, sf001)
+    result = al.allocate(slots, types, pool)
+    planned = {r.entity_type: (r.assigned, r.still_open) for r in al.audit(slots, types, pool).collect()}
+    counted = {r.entity_type: (r.assigned, r.still_open) for r in
+               al.audit(slots, types, pool, after=result).collect()}
+    assert planned == counted
