@@ -16,9 +16,16 @@ from quarry.session import run_folder
 from quarry.streaming.upsert import read_current, run_upsert_stream, stream_table
 
 
-def _run(spark: SparkSession, aggregated: DataFrame, keys, work: str, finish=None) -> str:
+COUNTER_KEYS = ["subsystem_id", "report_date"]
+USAGE_KEYS = ["subsystem_id", "dt", "user_id"]
+HOURLY_KEYS = ["end_date", "hour"]
+EXPORT_KEYS = ["ret_unique_id"]
+
+
+def _run(spark: SparkSession, aggregated: DataFrame, keys, work: str, finish=None, compact_every=None) -> str:
     table, checkpoint = f"{work}/table", f"{work}/checkpoint"
-    run_upsert_stream(spark, aggregated, keys, table, checkpoint, finish)
+    extra = {} if compact_every is None else {"compact_every": compact_every}
+    run_upsert_stream(spark, aggregated, keys, table, checkpoint, finish, **extra)
     return table
 
 
@@ -29,13 +36,13 @@ def counter_rollup_stream(stats: DataFrame) -> DataFrame:
     return reports.daily_counter_totals(stats)
 
 
-def keep_counter_rollup(spark: SparkSession, source: str, work: str, schema=None) -> str:
+def keep_counter_rollup(spark: SparkSession, source: str, work: str, schema=None, compact_every=None) -> str:
     stats = stream_table(spark, source, "stat_general", schema)
-    return _run(spark, counter_rollup_stream(stats), ["subsystem_id", "report_date"], work)
+    return _run(spark, counter_rollup_stream(stats), COUNTER_KEYS, work, compact_every=compact_every)
 
 
 def counter_rollup_view(spark: SparkSession, table: str) -> DataFrame:
-    wide = read_current(spark, table)
+    wide = read_current(spark, table, COUNTER_KEYS)
     counters = [c for c in wide.columns if c not in ("subsystem_id", "report_date", "record_count")]
     return reports.unpivot_counters(wide, counters)
 
@@ -47,29 +54,38 @@ def counter_stream_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 # Daily accounting usage per user.
 
-def keep_user_usage(spark: SparkSession, source: str, work: str, schema=None) -> str:
+def keep_user_usage(spark: SparkSession, source: str, work: str, schema=None, compact_every=None) -> str:
     rows = reports.usage_rows(stream_table(spark, source, "acct_general", schema))
-    agg = rows.groupBy("subsystem_id", "dt", "user_id").agg(*reports.usage_aggregates(rows))
-    return _run(spark, agg, ["subsystem_id", "dt", "user_id"], work,
-                finish=lambda b: b.select(*reports.USAGE_COLUMNS))
+    agg = rows.groupBy(*USAGE_KEYS).agg(*reports.usage_aggregates(rows))
+    return _run(spark, agg, USAGE_KEYS, work, finish=lambda b: b.select(*reports.USAGE_COLUMNS),
+                compact_every=compact_every)
+
+
+def user_usage_view(spark: SparkSession, table: str) -> DataFrame:
+    return read_current(spark, table, USAGE_KEYS).select(*reports.USAGE_COLUMNS)
 
 
 def accounting_stream_user_usage(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "accounting_stream_user_usage")
-    return read_current(spark, keep_user_usage(spark, root, work))
+    return user_usage_view(spark, keep_user_usage(spark, root, work))
 
 
 # Hourly SQL activity.
 
 def keep_hourly_activity(spark: SparkSession, source: str, work: str, as_of: str = reports.AS_OF,
-                         schema=None) -> str:
+                         schema=None, compact_every=None) -> str:
     rows = reports.since_yesterday(stream_table(spark, source, "sum_general", schema), as_of)
-    return _run(spark, reports.hourly_partials(rows), ["end_date", "hour"], work, finish=reports.hourly_finish)
+    return _run(spark, reports.hourly_partials(rows), HOURLY_KEYS, work, finish=reports.hourly_finish,
+                compact_every=compact_every)
+
+
+def hourly_view(spark: SparkSession, table: str) -> DataFrame:
+    return read_current(spark, table, HOURLY_KEYS).select(*reports.HOURLY_COLUMNS)
 
 
 def hourly_activity_stream(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "hourly_activity_stream")
-    return read_current(spark, keep_hourly_activity(spark, root, work))
+    return hourly_view(spark, keep_hourly_activity(spark, root, work))
 
 
 # The per-user export, kept current as users, orders and addresses arrive.
@@ -112,7 +128,8 @@ def export_finish(batch: DataFrame) -> DataFrame:
         "a.address_id", "a.city", "a.street")
 
 
-def keep_user_export(spark: SparkSession, source: str, work: str, schemas: dict | None = None) -> str:
+def keep_user_export(spark: SparkSession, source: str, work: str, schemas: dict | None = None,
+                     compact_every=None) -> str:
     schemas = schemas or {}
     users = export.conform(stream_table(spark, source, "export_users", schemas.get("export_users")),
                            export.USER_COLUMNS)
@@ -120,9 +137,14 @@ def keep_user_export(spark: SparkSession, source: str, work: str, schemas: dict
                             export.ORDER_COLUMNS)
     addresses = export.conform(stream_table(spark, source, "export_addresses", schemas.get("export_addresses")),
                                export.ADDRESS_COLUMNS)
-    return _run(spark, export_stream(users, orders, addresses), ["ret_unique_id"], work, finish=export_finish)
+    return _run(spark, export_stream(users, orders, addresses), EXPORT_KEYS, work, finish=export_finish,
+                compact_every=compact_every)
+
+
+def export_view(spark: SparkSession, table: str) -> DataFrame:
+    return read_current(spark, table, EXPORT_KEYS).select(*export.EXPORT_COLUMNS)
 
 
 def user_export_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "user_export_stream_upsert")
-    return read_current(spark, keep_user_export(spark, root, work))
+    return export_view(spark, keep_user_export(spark, root, work))

@@ -1,61 +1,74 @@
-"""Keyed upsert of a streaming aggregate into versioned parquet tables.
+"""Keyed upsert of a streaming aggregate into a change-logged parquet table.
 
 The stream is aggregated by Spark's stateful streaming aggregation with no
 watermark, so rows arriving late or out of order are never dropped; each
 micro-batch emits only the keys whose totals changed (update mode).  A
-``foreachBatch`` sink replaces those keys in the table: the previous version
-minus the changed keys plus their new rows is written as version
-``v<batch id>``.  A version is only visible once its write has committed
-(``_SUCCESS``), and a batch replayed after a failure finds its version
-already written and skips it, so together with the query checkpoint every
-row counts exactly once across restarts.
+``foreachBatch`` sink writes those rows, and only those, into the table's
+change log under the partition ``batch_id=<id>`` with dynamic partition
+overwrite: a batch replayed after a failure replaces its own partition, so
+together with the query checkpoint every row counts exactly once across
+restarts.  Every ``compact_every`` batches the current state is written as a
+base snapshot ``base/upto=<id>``; the current table is the latest base plus,
+per key, the newest change after it.  Work per batch is proportional to the
+changed keys, not to the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import exists, list_dirs
 
+COMPACT_EVERY = 50
 
-def committed_versions(spark: SparkSession, table: str) -> list[str]:
-    """Committed version folders of a table, oldest first."""
-    return [d for d in list_dirs(spark, table)
-            if d.startswith("v") and exists(spark, f"{table}/{d}/_SUCCESS")]
 
+def change_batches(spark: SparkSession, table: str) -> list[int]:
+    """Batch ids present in the change log, ascending."""
+    return sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, f"{table}/changes")
+                  if d.startswith("batch_id="))
 
-def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest committed version, or None before the first batch."""
-    versions = committed_versions(spark, table)
-    return spark.read.parquet(f"{table}/{versions[-1]}") if versions else None
 
+def _latest_base(spark: SparkSession, table: str) -> int | None:
+    done = [int(d.split("=", 1)[1]) for d in list_dirs(spark, f"{table}/base")
+            if d.startswith("upto=") and exists(spark, f"{table}/base/{d}/_SUCCESS")]
+    return max(done) if done else None
 
-def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
+def read_current(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame | None:
+    """The table now: per key, the newest row of the latest base and the later changes.
 
-def upsert_batch(spark: SparkSession, table: str, keys: Sequence[str], updated: DataFrame, batch_id: int) -> None:
-    """Write version ``v<batch_id>``: the previous version with ``updated`` rows replacing theirs."""
-    path = f"{table}/v{batch_id:012d}"
-    if exists(spark, f"{path}/_SUCCESS"):
-        return
-    prev_versions = [v for v in committed_versions(spark, table) if v < f"v{batch_id:012d}"]
-    if prev_versions:
-        prev = spark.read.parquet(f"{table}/{prev_versions[-1]}")
-        kept = prev.join(updated.select(*keys), _same_keys(prev, updated, keys), "left_anti")
-        merged = kept.unionByName(updated)
-    else:
-        merged = updated
-    merged.write.mode("overwrite").parquet(path)
+    One keyed aggregate (partial before the shuffle); None before the first batch.
+    """
+    if not exists(spark, f"{table}/changes"):
+        return None
+    base_id = _latest_base(spark, table)
+    changes = spark.read.parquet(f"{table}/changes")
+    if base_id is not None:
+        base = spark.read.parquet(f"{table}/base/upto={base_id}").withColumn("batch_id", F.lit(base_id))
+        changes = base.unionByName(changes.where(F.col("batch_id") > F.lit(base_id)))
+    cols = [c for c in changes.columns if c != "batch_id"]
+    others = [c for c in cols if c not in keys]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_r"))
+    return latest.select(*[F.col(c) if c in keys else F.col("_r")[c].alias(c) for c in cols])
+
+
+def upsert_batch(spark: SparkSession, table: str, keys: Sequence[str], updated: DataFrame, batch_id: int,
+                 compact_every: int = COMPACT_EVERY) -> None:
+    """Write the batch's changed rows as partition ``batch_id`` (replacing it on replay)."""
+    (updated.withColumn("batch_id", F.lit(int(batch_id)))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id").parquet(f"{table}/changes"))
+    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        current = read_current(spark, table, keys)
+        current.write.mode("overwrite").parquet(f"{table}/base/upto={batch_id}")
 
 
 def run_upsert_stream(spark: SparkSession, aggregated: DataFrame, keys: Sequence[str], table: str,
                       checkpoint: str, finish: Callable[[DataFrame], DataFrame] | None = None,
-                      until_done: bool = True):
+                      until_done: bool = True, compact_every: int = COMPACT_EVERY):
     """Start (or resume from ``checkpoint``) the stream that keeps ``table`` current.
 
     ``aggregated`` is a streaming aggregate; ``finish`` derives the stored
@@ -65,7 +78,7 @@ def run_upsert_stream(spark: SparkSession, aggregated: DataFrame, keys: Sequence
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = finish(batch) if finish else batch
-        upsert_batch(spark, table, keys, rows, batch_id)
+        upsert_batch(spark, table, keys, rows, batch_id, compact_every)
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))

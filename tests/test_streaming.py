@@ -5,7 +5,7 @@ import pytest
 
 from quarry.plans import export, reports
 from quarry.streaming import jobs
-from quarry.streaming.upsert import committed_versions, read_current
+from quarry.streaming.upsert import change_batches
 from tests.compare import assert_same_rows
 
 
@@ -32,22 +32,22 @@ def _arrive(paths, name, k):
 
 STREAMS = [
     ("stat_general", jobs.keep_counter_rollup, jobs.counter_rollup_view, reports.DAILY_COUNTER_ROLLUP_SQL),
-    ("acct_general", jobs.keep_user_usage, None, reports.USER_DAILY_USAGE_SQL),
-    ("sum_general", jobs.keep_hourly_activity, None, reports.HOURLY_ACTIVITY_SQL),
+    ("acct_general", jobs.keep_user_usage, jobs.user_usage_view, reports.USER_DAILY_USAGE_SQL),
+    ("sum_general", jobs.keep_hourly_activity, jobs.hourly_view, reports.HOURLY_ACTIVITY_SQL),
 ]
 
 
+@pytest.mark.parametrize("compact_every", [None, 1])
 @pytest.mark.parametrize("name,keep,view,sql", STREAMS)
-def test_stream_restarts_match_batch(spark, sf001, tmp_path, name, keep, view, sql):
+def test_stream_restarts_match_batch(spark, sf001, tmp_path, name, keep, view, sql, compact_every):
     schema = spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).schema
     src, work = str(tmp_path / "src"), str(tmp_path / "work")
     paths = _split(sf001, name, src, 4)
     for k in (2, 4, 4):
         _arrive(paths, name, k)
-        table = keep(spark, src, work, schema=schema)
-    out = view(spark, table) if view else read_current(spark, table)
-    assert assert_same_rows(out, sf001, sql) > 0
-    assert len(committed_versions(spark, table)) >= 2
+        table = keep(spark, src, work, schema=schema, compact_every=compact_every)
+    assert assert_same_rows(view(spark, table), sf001, sql) > 0
+    assert len(change_batches(spark, table)) >= 2
 
 
 def test_export_stream_matches_batch(spark, sf001, tmp_path):
@@ -61,9 +61,19 @@ def test_export_stream_matches_batch(spark, sf001, tmp_path):
     jobs.keep_user_export(spark, src, work, schemas)
     _arrive(splits["export_users"], "export_users", 3)
     _arrive(splits["export_addresses"], "export_addresses", 3)
-    jobs.keep_user_export(spark, src, work, schemas)
+    jobs.keep_user_export(spark, src, work, schemas, compact_every=1)
     table = jobs.keep_user_export(spark, src, work, schemas)
-    assert_same_rows(read_current(spark, table), sf001, export.USER_EXPORT_SQL)
+    assert_same_rows(jobs.export_view(spark, table), sf001, export.USER_EXPORT_SQL)
+
+
+def test_replayed_batch_replaces_itself(spark, tmp_path):
+    from quarry.streaming.upsert import read_current, upsert_batch
+    table = str(tmp_path / "t")
+    rows = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
+    upsert_batch(spark, table, ["k"], rows, 0)
+    upsert_batch(spark, table, ["k"], spark.createDataFrame([(2, 21)], "k int, v int"), 1)
+    upsert_batch(spark, table, ["k"], spark.createDataFrame([(2, 21)], "k int, v int"), 1)
+    assert sorted(tuple(r) for r in read_current(spark, table, ["k"]).collect()) == [(1, 10), (2, 21)]
 
 
 @pytest.mark.parametrize("fn,sql", [(jobs.counter_stream_daily_rollup, reports.DAILY_COUNTER_ROLLUP_SQL),
