@@ -79,16 +79,28 @@ def apply_pairs(typed: DataFrame, pairs: DataFrame) -> DataFrame:
                       assigned.alias("assigned"))
 
 
+def _staged(df: DataFrame, path: str | None) -> DataFrame:
+    """``df`` written once as parquet at ``path`` and read back, or ``df`` itself without a path."""
+    if path is None:
+        return df
+    write_version(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def allocate(slots: DataFrame, types: DataFrame, pool: DataFrame, seed: int = SEED,
-             entity_types: Sequence[str] = TYPES) -> DataFrame:
+             entity_types: Sequence[str] = TYPES, staging: str | None = None) -> DataFrame:
     """One row per slot: seqno, type, value after filling, and whether it was filled now.
 
     Types are independent (uniqueness is per type), so B and C are filled by
-    one plan; the result equals filling B and then C.
+    one plan; the result equals filling B and then C.  The typed slot table
+    feeds four steps and the free values two (each seeded rank counts its
+    buckets, then numbers its rows); with a ``staging`` folder both are
+    written once there and scanned afterwards, instead of repeating their
+    joins and shuffles.
     """
-    typed = typed_slots(slots, types)
+    typed = _staged(typed_slots(slots, types), staging and f"{staging}/typed")
     used = used_values(typed, entity_types)
-    free = free_candidates(pool, used, entity_types)
+    free = _staged(free_candidates(pool, used, entity_types), staging and f"{staging}/free")
     return apply_pairs(typed, pair_values(open_slots(typed, entity_types), free, seed, len(entity_types)))
 
 
@@ -99,8 +111,11 @@ def _inputs(spark: SparkSession, root: str):
 
 def allocate_to_version(spark: SparkSession, slots: DataFrame, types: DataFrame, pool: DataFrame,
                         path: str, seed: int = SEED) -> DataFrame:
-    """Write the filled slot table as a new version at ``path`` and read it back."""
-    write_version(allocate(slots, types, pool, seed), path)
+    """Write the filled slot table as a new version at ``path`` and read it back.
+
+    Intermediate tables are staged next to it, under ``<path>.staging``.
+    """
+    write_version(allocate(slots, types, pool, seed, staging=f"{path}.staging"), path)
     return spark.read.parquet(path)
 
 
