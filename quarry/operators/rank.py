@@ -46,3 +46,16 @@ def shuffled_rank(df: DataFrame, group: str, key: str, seed: int, salt: str,
     return (hashed.join(offsets, [group, "_b"])
                   .withColumn(rank_col, (F.col("_off") + F.row_number().over(within)).cast("bigint"))
                   .drop("_h", "_b", "_off"))
+
+
+def assign_identity(df: DataFrame, col: str = "id", start: int = 1, seed: int = 0) -> DataFrame:
+    """Add ``col`` numbering the rows ``start, start + 1, ...`` like an identity column.
+
+    The numbering is the bucketed rank over the whole table (one group), keyed
+    by the row's own values, so it is computed by many tasks and a rerun
+    numbers equal rows the same way (identical rows may swap numbers, which
+    leaves the result unchanged).
+    """
+    keyed = df.withColumn("_all", F.lit(0)).withColumn("_key", F.struct(*[F.col(c) for c in df.columns]))
+    ranked = shuffled_rank(keyed, "_all", "_key", seed, "identity", rank_col="_rank", max_groups=1)
+    return ranked.select((F.col("_rank") + F.lit(start - 1)).alias(col), *df.columns)

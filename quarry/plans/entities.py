@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import pick, uniform_int
 from quarry.functions.tin import ITIN_GROUPS
-from quarry.operators.rank import shuffled_rank
+from quarry.operators.rank import assign_identity, shuffled_rank
 from quarry.plans.identifiers import random_phone
 from quarry.session import exists, run_folder, work_root
 from quarry.sources.tables import read_table
@@ -30,6 +30,9 @@ DEFAULT_COUNTRY = "United States"
 ENTITY_COLUMNS = ["id", "tin", "entity_type", "legal_name", "first_name", "middle_name", "last_name", "email",
                   "phone", "birthdate", "street_address", "city", "state", "zip_code", "country", "create_ts"]
 
+ENTITY_TYPES_OF = {"id": "bigint", "birthdate": "date", "create_ts": "timestamp_ntz",
+                   **{c: "string" for c in ENTITY_COLUMNS if c not in ("id", "birthdate", "create_ts")}}
+
 # The entity table's rules: required columns, maximum lengths in characters,
 # exact lengths, and the allowed entity types.
 NOT_NULL = ["tin", "entity_type", "legal_name", "email", "phone", "birthdate", "street_address", "city", "state",
@@ -40,7 +43,16 @@ EXACT_LENGTH = {"tin": 9, "phone": 10, "state": 2, "entity_type": 1}
 
 
 def apply_defaults(df: DataFrame, as_of: str = AS_OF) -> DataFrame:
-    """Null type becomes I, null country United States, null creation time ``as_of``."""
+    """Null type becomes I, null country United States, null creation time ``as_of``.
+
+    Absent columns are added with their default (null where there is none);
+    without an ``id`` column, rows are numbered from 1 like an identity.
+    """
+    for c in ENTITY_COLUMNS:
+        if c != "id" and c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast(ENTITY_TYPES_OF[c]))
+    if "id" not in df.columns:
+        df = assign_identity(df, "id")
     fills = {"entity_type": F.coalesce(F.col("entity_type"), F.lit(DEFAULT_TYPE)),
              "country": F.coalesce(F.col("country"), F.lit(DEFAULT_COUNTRY)),
              "create_ts": F.coalesce(F.col("create_ts"), F.lit(as_of).cast("timestamp_ntz"))}

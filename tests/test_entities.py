@@ -73,3 +73,13 @@ def test_bulk_load(spark, sf001, tmp_path):
     assert back.count() == gen.count()
     per_file = back.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
     assert per_file <= 100
+
+
+def test_defaults_add_identity_and_absent_columns(spark):
+    # Made-up staged rows without ids, types or countries.
+    df = spark.createDataFrame([("123456789", "A Co"), ("123456789", "A Co"), ("987654321", "B Co")],
+                               "tin string, legal_name string")
+    out = en.apply_defaults(df).collect()
+    assert sorted(r.id for r in out) == [1, 2, 3]
+    assert {r.entity_type for r in out} == {"I"} and {r.country for r in out} == {"United States"}
+    assert all(r.create_ts is not None for r in out)
