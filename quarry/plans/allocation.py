@@ -120,6 +120,7 @@ def allocate_to_version(spark: SparkSession, slots: DataFrame, types: DataFrame,
 
 
 def tin_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Fill open slots of types B and C from their pools (seed 42), written as a new table version."""
     slots, types, pool = _inputs(spark, root)
     return allocate_to_version(spark, slots, types, pool, run_folder(spark, "tin_allocation") + "/v1")
 
@@ -181,21 +182,25 @@ def allocate_in_rounds(spark: SparkSession, slots: DataFrame, types: DataFrame,
 
 
 def tin_allocation_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """The allocation in bounded rounds (100,000 slots, 150,000 values per type and round)."""
     slots, types, pool = _inputs(spark, root)
     return allocate_in_rounds(spark, slots, types, pool, run_folder(spark, "tin_allocation_rounds"))
 
 
 def used_tins(spark: SparkSession, root: str) -> DataFrame:
+    """Values already held by slots of types B and C."""
     slots, types, _ = _inputs(spark, root)
     return used_values(typed_slots(slots, types))
 
 
 def free_tins(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct non-null pool values of types B and C not held by a slot of the same type."""
     slots, types, pool = _inputs(spark, root)
     return free_candidates(pool, used_values(typed_slots(slots, types)))
 
 
 def open_tin_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Slots of types B and C still waiting for a value."""
     slots, types, _ = _inputs(spark, root)
     return open_slots(typed_slots(slots, types))
 
@@ -252,6 +257,7 @@ def audit(slots: DataFrame, types: DataFrame, pool: DataFrame,
 
 
 def allocation_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per type B and C: open slots, pool rows, skipped values, candidates, assigned and still open."""
     return audit(*_inputs(spark, root))
 
 
@@ -280,6 +286,7 @@ def cross_type_repeats(slots: DataFrame, types: DataFrame) -> DataFrame:
 
 
 def cross_type_tin_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Values held by slots of two or more types, with type and slot counts."""
     slots, types, _ = _inputs(spark, root)
     return cross_type_repeats(slots, types)
 

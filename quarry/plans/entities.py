@@ -93,14 +93,17 @@ def duplicate_keys_of(df: DataFrame) -> DataFrame:
 
 
 def entity_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Staged entities with the entity table's defaults filled in."""
     return apply_defaults(read_table(spark, root, "demo_entities"))
 
 
 def entity_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Each staged entity's broken rules (after defaults): column and rule."""
     return constraint_violations_of(entity_defaults(spark, root))
 
 
 def entity_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Staged entities whose id or identifier occurs more than once."""
     return duplicate_keys_of(read_table(spark, root, "demo_entities"))
 
 
@@ -136,6 +139,7 @@ def load_entities(staged: DataFrame, table: str, quarantine: str, as_of: str = A
 
 
 def entity_table_load(spark: SparkSession, root: str) -> DataFrame:
+    """Clean staged entities loaded into a fresh entity table; the rest quarantined."""
     base = run_folder(spark, "entity_table_load")
     return load_entities(read_table(spark, root, "demo_entities"), base + "/entities", base + "/quarantine")
 
@@ -250,6 +254,7 @@ def generate_entities(ids: DataFrame, seed: int = SEED, as_of: str = AS_OF) -> D
 
 
 def gen_entities(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """A synthetic person or business fitting the entity table for each entity id."""
     return generate_entities(read_table(spark, root, "demo_entities"), seed)
 
 
@@ -267,6 +272,7 @@ def bulk_load(df: DataFrame, table: str, batch_rows: int = 1000) -> DataFrame:
 
 
 def entity_bulk_load(spark: SparkSession, root: str) -> DataFrame:
+    """Synthetic entities appended to a fresh entity table in files of 1,000 rows; the rows written."""
     table = run_folder(spark, "entity_bulk_load") + "/entities"
     bulk_load(gen_entities(spark, root), table)
     return spark.read.parquet(table)

@@ -66,20 +66,24 @@ def user_export(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 
 def user_export_csv_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The exact CSV text line of each exported user record, keyed by user."""
     return export_lines(export_users(*_inputs(spark, root)))
 
 
 def latest_order_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Per user key (null keys dropped), the whole order row with the greatest order id."""
     orders = conform(read_table(spark, root, "export_orders"), ORDER_COLUMNS)
     return latest_per_key(orders, "ret_unique_id", "order_id")
 
 
 def latest_address_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Per user key (null keys dropped), the whole address row with the greatest address id."""
     addresses = conform(read_table(spark, root, "export_addresses"), ADDRESS_COLUMNS)
     return latest_per_key(addresses, "ret_unique_id", "address_id")
 
 
 def orders_of_known_users(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose user key matches a user row, each once (semi join)."""
     orders = conform(read_table(spark, root, "export_orders"), ORDER_COLUMNS)
     return children_of(orders, read_table(spark, root, "export_users"), "ret_unique_id")
 

@@ -43,15 +43,18 @@ def flag_ein(df: DataFrame, col: str = "tin", out: str = "valid_ein_prefix") ->
 
 
 def itin_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Each entity's identifier flagged as an ITIN or not (null when null or malformed)."""
     return flag_itin(read_table(spark, root, "demo_entities").select("id", "tin"))
 
 
 def ssn_validity(spark: SparkSession, root: str) -> DataFrame:
+    """Each entity's identifier flagged as an invalid SSN, with the first rule that applies."""
     return flag_invalid_ssn(read_table(spark, root, "demo_entities").select("id", "tin")) \
         .select("id", "tin", "is_invalid", "reason")
 
 
 def ein_prefix_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Each entity's identifier flagged for a valid EIN prefix (null when null or malformed)."""
     return flag_ein(read_table(spark, root, "demo_entities").select("id", "tin"))
 
 
@@ -65,6 +68,7 @@ def tin_profile_of(entities: DataFrame) -> DataFrame:
 
 
 def tin_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Checked and invalid identifier counts per entity type and reason."""
     return tin_profile_of(read_table(spark, root, "demo_entities"))
 
 
@@ -87,6 +91,7 @@ def tin_audit(entities: DataFrame) -> DataFrame:
 
 
 def entity_tin_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each entity's identifier kind, whether it fits the entity type, and whether it repeats."""
     return tin_audit(read_table(spark, root, "demo_entities"))
 
 
@@ -150,22 +155,27 @@ def _per_entity(spark: SparkSession, root: str, name: str, value: Column) -> Dat
 
 
 def gen_ssns(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """A seeded random valid SSN for each entity id."""
     return _per_entity(spark, root, "tin", random_ssn(seed, F.col("id")))
 
 
 def gen_itins(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """A seeded random ITIN for each entity id."""
     return _per_entity(spark, root, "tin", random_itin(seed, F.col("id")))
 
 
 def gen_eins(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """A seeded random EIN with a valid prefix for each entity id."""
     return _per_entity(spark, root, "tin", random_ein(seed, F.col("id")))
 
 
 def gen_invalid_ssns(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """A seeded random invalid SSN of any kind for each entity id."""
     return _per_entity(spark, root, "tin", random_invalid_ssn(seed, F.col("id")))
 
 
 def gen_phone_numbers(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """A seeded random US phone number for each entity id."""
     return _per_entity(spark, root, "phone", random_phone(seed, F.col("id")))
 
 

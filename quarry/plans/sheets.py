@@ -105,22 +105,27 @@ def _cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def header_fill_forward(spark: SparkSession, root: str) -> DataFrame:
+    """Each sheet column's year header, carried rightwards across blank header cells."""
     return header_years(_cells(spark, root))
 
 
 def sheet_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Each sheet column's name from its year and metric headers (Month for column 0)."""
     return resolve_headers(_cells(spark, root))
 
 
 def sheet_data_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Each sheet's data rows with their count of non-blank cells."""
     return data_rows(_cells(spark, root))
 
 
 def sheet_unpivot(spark: SparkSession, root: str) -> DataFrame:
+    """Each non-blank data cell as column name, metric, year and value text."""
     return unpivot_metrics(_cells(spark, root))
 
 
 def tidy_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """Every sheet's data cells as month, year, metric and numeric value."""
     return tidy(_cells(spark, root))
 
 

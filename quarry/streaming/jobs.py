@@ -48,6 +48,7 @@ def counter_rollup_view(spark: SparkSession, table: str) -> DataFrame:
 
 
 def counter_stream_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Daily per-counter totals kept current from the statistics table read as a stream."""
     work = run_folder(spark, "counter_stream_daily_rollup")
     return counter_rollup_view(spark, keep_counter_rollup(spark, root, work))
 
@@ -66,6 +67,7 @@ def user_usage_view(spark: SparkSession, table: str) -> DataFrame:
 
 
 def accounting_stream_user_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Daily per-user accounting usage kept current from the accounting table read as a stream."""
     work = run_folder(spark, "accounting_stream_user_usage")
     return user_usage_view(spark, keep_user_usage(spark, root, work))
 
@@ -84,6 +86,7 @@ def hourly_view(spark: SparkSession, table: str) -> DataFrame:
 
 
 def hourly_activity_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly SQL activity kept current from the summarized accounting read as a stream."""
     work = run_folder(spark, "hourly_activity_stream")
     return hourly_view(spark, keep_hourly_activity(spark, root, work))
 
@@ -146,5 +149,6 @@ def export_view(spark: SparkSession, table: str) -> DataFrame:
 
 
 def user_export_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The per-user export kept current from users, orders and addresses read as streams."""
     work = run_folder(spark, "user_export_stream_upsert")
     return export_view(spark, keep_user_export(spark, root, work))

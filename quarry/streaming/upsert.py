@@ -45,7 +45,13 @@ def read_current(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFr
     if not exists(spark, f"{table}/changes"):
         return None
     base_id = _latest_base(spark, table)
+    later = [b for b in change_batches(spark, table) if base_id is None or b > base_id]
+    if base_id is not None and not later:
+        return spark.read.parquet(f"{table}/base/upto={base_id}")
     changes = spark.read.parquet(f"{table}/changes")
+    if base_id is None and len(later) == 1:
+        # One batch holds one row per key: it is the table.
+        return changes.drop("batch_id")
     if base_id is not None:
         base = spark.read.parquet(f"{table}/base/upto={base_id}").withColumn("batch_id", F.lit(base_id))
         changes = base.unionByName(changes.where(F.col("batch_id") > F.lit(base_id)))
