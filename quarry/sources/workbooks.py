@@ -3,7 +3,7 @@
 Spark lists and reads the files (``binaryFile`` with a name filter); each file
 is parsed inside a task with the standard library (an .xlsx file is a zip of
 XML parts), one output row per non-empty cell.  Each workbook is independent,
-so files spread across tasks and no workbook passes through the driver.
+so files spread across tasks and no workbook passes through Spark's driver.
 """
 
 from __future__ import annotations

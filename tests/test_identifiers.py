@@ -18,7 +18,7 @@ def test_flags_match_sql(spark, sf001, odd, fn, sql):
         assert assert_same_rows(getattr(idf, fn)(spark, root), root, getattr(idf, sql)) > 0
 
 
-def test_reference_examples(spark):
+def test_known_examples(spark):
     cases = {"000-12-3456": "area", "666-12-3456": "area", "910-50-1234": "area", "910-75-1234": "itin",
              "123-00-3456": "group", "123-45-0000": "serial", "123-45-6789": "valid", "910-89-1234": "area",
              "910-75-0000": "itin", "123456789": "valid", "12-3456789": "malformed", " 123456789": "malformed",
