@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import seeded_hash
+from quarry.functions.hashing import seeded_hash, top_bits
 
 BUCKET_BITS = 12
 
@@ -34,8 +34,7 @@ def shuffled_rank(df: DataFrame, group: str, key: str, seed: int, salt: str,
     execution decides from its measured size.
     """
     h = seeded_hash(seed, salt, F.col(key))
-    hashed = (df.withColumn("_h", h)
-                .withColumn("_b", F.shiftrightunsigned(F.col("_h"), 64 - bucket_bits).cast("int")))
+    hashed = df.withColumn("_h", h).withColumn("_b", top_bits(F.col("_h"), bucket_bits))
     counts = hashed.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_n"))
     # At most 2^bucket_bits rows per group: the running sum is a small window.
     run = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

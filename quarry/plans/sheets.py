@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.text import blank_to_null
 from quarry.sources.tables import read_table
 
 NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -25,8 +26,7 @@ def clean_cells(cells: DataFrame) -> DataFrame:
     The cell table holds at most one row per position, so no deduplication
     (and no shuffle) is needed.
     """
-    t = F.trim(F.col("text"))
-    return cells.select("sheet_id", "row_idx", "col_idx", F.when(t != "", t).alias("text"))
+    return cells.select("sheet_id", "row_idx", "col_idx", blank_to_null(F.col("text")).alias("text"))
 
 
 def fill_forward(df: DataFrame, part: str, order: str, col: str, out: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -92,4 +91,4 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-__all__ = ["get_session", "work_root", "run_folder", "local_path", "exists", "list_dirs", "os"]
+__all__ = ["get_session", "work_root", "run_folder", "local_path", "exists", "list_dirs"]
