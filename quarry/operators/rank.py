@@ -58,3 +58,27 @@ def assign_identity(df: DataFrame, col: str = "id", start: int = 1, seed: int =
     keyed = df.withColumn("_all", F.lit(0)).withColumn("_key", F.struct(*[F.col(c) for c in df.columns]))
     ranked = shuffled_rank(keyed, "_all", "_key", seed, "identity", rank_col="_rank", max_groups=1)
     return ranked.select((F.col("_rank") + F.lit(start - 1)).alias(col), *df.columns)
+
+
+def ordered_rank(df: DataFrame, group: str, order: str, rank_col: str = "rank_no",
+                 partitions: int | None = None) -> DataFrame:
+    """Add ``rank_col``: 1..n within each group in ascending ``order`` (unique per group).
+
+    Rows are range-partitioned on (group, order) from a sample, so many tasks
+    each sort one contiguous slice; a row's rank is its position in its slice
+    plus the row counts of the earlier slices of its group (a small table of
+    one row per slice and group).  The row position comes from
+    ``monotonically_increasing_id``, which numbers rows in partition order
+    after the sort; the caller should write the result before reusing it.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    sliced = (df.repartitionByRange(n, F.col(group), F.col(order))
+                .sortWithinPartitions(group, order)
+                .withColumn("_mid", F.monotonically_increasing_id()))
+    sliced = sliced.withColumn("_slice", F.shiftright("_mid", 33))
+    counts = sliced.groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group, "_slice", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (sliced.join(F.broadcast(offsets), [group, "_slice"])
+                  .withColumn(rank_col, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("bigint"))
+                  .drop("_mid", "_slice", "_first", "_off"))

@@ -20,11 +20,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_hash
-from quarry.operators.rank import shuffled_rank
+from quarry.operators.rank import ordered_rank, shuffled_rank
 from quarry.session import run_folder
 from quarry.sources.files import write_version
 from quarry.sources.tables import read_table
@@ -137,48 +137,66 @@ def allocate_in_rounds(spark: SparkSession, slots: DataFrame, types: DataFrame,
                        folder: str, seed: int = SEED, entity_types: Sequence[str] = TYPES,
                        slots_per_round: int = SLOTS_PER_ROUND,
                        values_per_round: int = VALUES_PER_ROUND, max_rounds: int | None = None) -> DataFrame:
-    """Bounded rounds: per type, the lowest-seqno open slots and a seeded batch of
-    free values are paired and written as a new version; used values grow.
-
-    A type stops when it has no open slot, no free value, or a round fills
-    nothing.  Every round reads only the previous version, so a stopped run
-    resumes from the last written table.  Returns the final table with
-    ``assigned`` true for every slot filled by any round.
+    """Bounded rounds: per type, the next ``slots_per_round`` open slots by seqno
+    are paired with the next free values and only those pairs are written.
+
+    The open slots are ranked by seqno and the free values put in seeded
+    random order once, both staged under ``folder`` sorted by rank.  Round r
+    of a type reads only its window of slots (ranks r*S+1 .. (r+1)*S) and the
+    next ``values_per_round`` unused values, pairs the slots in seeded random
+    order with those values, and writes the pairs as ``round-<r>``; values a
+    round leaves unused are the next round's.  A type stops when a round
+    fills fewer than ``min(slots_per_round, values_per_round)`` slots (it ran
+    out of open slots or free values) or nothing.  Every round is a small job
+    over its window, so the whole run costs one pass over the tables plus
+    the rounds' writes; a stopped run leaves complete rounds behind.  The
+    result is the slot table with every round's pairs applied.
     """
-    original = slots.select("seqno", F.col("tino").alias("_orig"))
-    current = slots.select("seqno", "tino")
-    active = list(entity_types)
-    n = 0
-    while active and (max_rounds is None or n < max_rounds):
-        typed = typed_slots(current, types)
-        used = used_values(typed, active)
-        free = free_candidates(pool, used, active)
-        open_ = open_slots(typed, active)
-        # Per type, a top-k by seqno and by seeded hash: at most k rows each reach one task.
-        chosen_slots = None
-        chosen_values = None
+    typed = _staged(typed_slots(slots, types), f"{folder}/typed")
+    free = _staged(free_candidates(pool, used_values(typed, entity_types), entity_types), f"{folder}/free")
+    s_per, v_per = int(slots_per_round), int(values_per_round)
+    ranked_slots = (ordered_rank(open_slots(typed, entity_types), "entity_type", "seqno", "slot_rank")
+                    .withColumn("round", F.floor((F.col("slot_rank") - 1) / s_per).cast("long")))
+    ranked_slots = _staged(ranked_slots.repartitionByRange("entity_type", "slot_rank")
+                           .sortWithinPartitions("entity_type", "slot_rank"), f"{folder}/slots")
+    ranked_values = _staged(shuffled_rank(free, "entity_type", "tino", seed, "value", "value_rank",
+                                          max_groups=len(entity_types))
+                            .repartitionByRange("entity_type", "value_rank")
+                            .sortWithinPartitions("entity_type", "value_rank"), f"{folder}/values")
+    sizes = {r["entity_type"]: (r["n"]) for r in
+             ranked_slots.groupBy("entity_type").agg(F.count(F.lit(1)).alias("n")).collect()}
+    free_n = {r["entity_type"]: (r["n"]) for r in
+              ranked_values.groupBy("entity_type").agg(F.count(F.lit(1)).alias("n")).collect()}
+    consumed = {t: 0 for t in entity_types}
+    active = [t for t in entity_types if sizes.get(t, 0) and free_n.get(t, 0)]
+    full = min(s_per, v_per)
+    r = 0
+    while active and (max_rounds is None or r < max_rounds):
+        pairs = None
+        fills = {}
         for t in active:
-            s = open_.where(F.col("entity_type") == t).orderBy("seqno").limit(slots_per_round)
-            v = (free.where(F.col("entity_type") == t)
-                     .withColumn("_h", seeded_hash(seed + n, "round-value", F.col("tino")))
-                     .orderBy("_h", "tino").limit(values_per_round).drop("_h"))
-            chosen_slots = s if chosen_slots is None else chosen_slots.unionByName(s)
-            chosen_values = v if chosen_values is None else chosen_values.unionByName(v)
-        pairs = pair_values(chosen_slots, chosen_values, seed + n, len(active))
-        filled = apply_pairs(typed, pairs)
-        path = f"{folder}/round-{n:05d}"
-        write_version(filled.select("seqno", "tino"), path)
-        current = spark.read.parquet(path)
-        counts = {r["entity_type"]: r["n"] for r in
-                  filled.where("assigned").groupBy("entity_type").agg(F.count(F.lit(1)).alias("n")).collect()}
-        # A round fills min(chosen slots, chosen values); fewer than a full batch
-        # means the type ran out of open slots or free values, and none means no progress.
-        full = min(slots_per_round, values_per_round)
-        active = [t for t in active if counts.get(t, 0) == full]
-        n += 1
-    final = typed_slots(current, types).join(original, "seqno")
-    return final.select("seqno", "entity_type", "tino",
-                        (F.col("_orig").isNull() & F.col("tino").isNotNull()).alias("assigned"))
+            n_slots = min(s_per, sizes[t] - r * s_per)
+            n_values = min(v_per, free_n[t] - consumed[t])
+            fills[t] = max(0, min(n_slots, n_values))
+            window = ranked_slots.where((F.col("entity_type") == t) & (F.col("round") == r))
+            order = Window.partitionBy("entity_type").orderBy(seeded_hash(seed + r, "round-slot", F.col("seqno")),
+                                                               "seqno")
+            shuffled = window.withColumn("_pos", F.row_number().over(order) + F.lit(consumed[t]))
+            values = ranked_values.where((F.col("entity_type") == t) & (F.col("value_rank") > consumed[t])
+                                         & (F.col("value_rank") <= consumed[t] + fills[t]))
+            part = shuffled.join(values, (shuffled["entity_type"] == values["entity_type"])
+                                 & (shuffled["_pos"] == values["value_rank"])).select("seqno", "tino")
+            pairs = part if pairs is None else pairs.unionByName(part)
+        write_version(pairs, f"{folder}/round-{r:06d}")
+        for t in list(active):
+            consumed[t] += fills[t]
+        active = [t for t in active if fills[t] == full]
+        r += 1
+    done = [f"{folder}/round-{i:06d}" for i in range(r)]
+    filled = spark.read.parquet(*done).select("seqno", F.col("tino").alias("_new")) if done else None
+    if filled is None:
+        return typed.select("seqno", "entity_type", "tino", F.lit(False).alias("assigned"))
+    return apply_pairs(typed, filled)
 
 
 def tin_allocation_rounds(spark: SparkSession, root: str) -> DataFrame:

@@ -31,3 +31,14 @@ def test_assign_identity(spark):
     df = spark.createDataFrame([("x",), ("y",), ("x",), (None,)], "v string")
     ids = sorted(r.id for r in assign_identity(df, start=10).collect())
     assert ids == [10, 11, 12, 13]
+
+
+@pytest.mark.parametrize("parts", [1, 5, 16])
+def test_ordered_rank_equals_row_number(spark, parts):
+    from quarry.operators.rank import ordered_rank
+    df = spark.range(4000).select(F.when(F.col("id") % 7 < 5, "a").otherwise("b").alias("g"),
+                                  ((F.col("id") * 7919) % 100003).alias("k")).repartition(3)
+    got = ordered_rank(df, "g", "k", partitions=parts)
+    want = df.withColumn("want", F.row_number().over(Window.partitionBy("g").orderBy("k")))
+    joined = got.join(want, ["g", "k"])
+    assert joined.count() == 4000 and joined.where(F.col("rank_no") != F.col("want")).count() == 0
