@@ -15,7 +15,7 @@ fixed, small table broadcast into the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.ratios import pct, sum_of
@@ -58,9 +58,18 @@ def checklist(spark: SparkSession) -> DataFrame:
 
 def grade(metrics: DataFrame, rules: DataFrame) -> DataFrame:
     """Each metric row with its rule's target and a status: ok, warn, fail, info or n/a."""
-    rate = (metrics.select("subsystem_id", "report_date", F.col("metric").alias("rate_metric"),
-                           F.col("value").alias("_rate")))
-    r = metrics.join(F.broadcast(rules), "metric").join(rate, ["subsystem_id", "report_date", "rate_metric"], "left")
+    # A companion rate is another metric of the same subsystem and day: a
+    # window over the day's metrics (a handful of rows) picks it up, instead
+    # of joining the metric table to itself.  The rule table is small and
+    # fixed, so its rate metric names are read once.
+    day = Window.partitionBy("subsystem_id", "report_date")
+    names = sorted({r["rate_metric"] for r in rules.select("rate_metric").where("rate_metric IS NOT NULL")
+                    .distinct().collect()})
+    rate = F.lit(None).cast("double")
+    for name in names:
+        rate = F.when(F.col("rate_metric") == name,
+                      F.max(F.when(F.col("metric") == name, F.col("value"))).over(day)).otherwise(rate)
+    r = metrics.join(F.broadcast(rules), "metric", "left").withColumn("_rate", rate).where(F.col("check").isNotNull())
     v, ok, warn = F.col("value"), F.col("ok"), F.col("warn")
     low_rate = F.col("min_rate").isNotNull() & (F.coalesce(F.col("_rate"), F.lit(0.0)) < F.col("min_rate"))
     graded = (F.when(F.col("check") == "info", F.lit("info"))

@@ -43,9 +43,10 @@ def read_ranged(spark: SparkSession, url: str, table: str, key: str, n: int,
     props = dict(properties or {})
     bounds = spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b",
                              properties=props).first()
-    if bounds is None or bounds["LO"] is None:
+    # Databases differ in the case of returned column names: read by position.
+    if bounds is None or bounds[0] is None:
         return spark.read.jdbc(url, table, properties=props).limit(0)
-    lo, hi = int(bounds["LO"]), int(bounds["HI"])
+    lo, hi = int(bounds[0]), int(bounds[1])
     parts = (hi - lo) // range_width(lo, hi, n) + 1
     return spark.read.jdbc(url, table, column=key, lowerBound=lo, upperBound=hi + 1,
                            numPartitions=max(1, parts), properties=props)
