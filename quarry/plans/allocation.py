@@ -88,7 +88,8 @@ def _staged(df: DataFrame, path: str | None) -> DataFrame:
 
 
 def allocate(slots: DataFrame, types: DataFrame, pool: DataFrame, seed: int = SEED,
-             entity_types: Sequence[str] = TYPES, staging: str | None = None) -> DataFrame:
+             entity_types: Sequence[str] = TYPES, staging: str | None = None,
+             limit: int | None = None) -> DataFrame:
     """One row per slot: seqno, type, value after filling, and whether it was filled now.
 
     Types are independent (uniqueness is per type), so B and C are filled by
@@ -96,12 +97,17 @@ def allocate(slots: DataFrame, types: DataFrame, pool: DataFrame, seed: int = SE
     feeds four steps and the free values two (each seeded rank counts its
     buckets, then numbers its rows); with a ``staging`` folder both are
     written once there and scanned afterwards, instead of repeating their
-    joins and shuffles.
+    joins and shuffles.  With ``limit``, only the ``limit`` open slots of
+    each type with the lowest seqno are filled in this run.
     """
     typed = _staged(typed_slots(slots, types), staging and f"{staging}/typed")
     used = used_values(typed, entity_types)
     free = _staged(free_candidates(pool, used, entity_types), staging and f"{staging}/free")
-    return apply_pairs(typed, pair_values(open_slots(typed, entity_types), free, seed, len(entity_types)))
+    open_ = open_slots(typed, entity_types)
+    if limit is not None:
+        open_ = (ordered_rank(open_, "entity_type", "seqno", "_by_seqno")
+                 .where(F.col("_by_seqno") <= F.lit(int(limit))).drop("_by_seqno"))
+    return apply_pairs(typed, pair_values(open_, free, seed, len(entity_types)))
 
 
 def _inputs(spark: SparkSession, root: str):

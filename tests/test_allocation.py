@@ -140,3 +140,16 @@ def test_audit_from_result(spark, sf001, tmp_path):
     counted = {r.entity_type: (r.assigned, r.still_open) for r in
                al.audit(slots, types, pool, after=result).collect()}
     assert planned == counted
+
+
+def test_allocate_with_limit(spark, sf001):
+    slots, types, pool = al._inputs(spark, sf001)
+    out = al.allocate(slots, types, pool, limit=40).where("assigned").collect()
+    by_type = {}
+    for r in out:
+        by_type.setdefault(r.entity_type, []).append(r.seqno)
+    open_ = al.open_slots(al.typed_slots(slots, types)).collect()
+    for t, seqnos in by_type.items():
+        assert len(seqnos) == 40
+        lowest = sorted(r.seqno for r in open_ if r.entity_type == t)[:40]
+        assert sorted(seqnos) == lowest
