@@ -110,7 +110,8 @@ def allocate(slots: DataFrame, types: DataFrame, pool: DataFrame, seed: int = SE
     return apply_pairs(typed, pair_values(open_, free, seed, len(entity_types)))
 
 
-def _inputs(spark: SparkSession, root: str):
+def read_allocation_tables(spark: SparkSession, root: str):
+    """The slot, slot type and pool tables of a folder."""
     return (read_table(spark, root, "tin_slots"), read_table(spark, root, "tin_slot_types"),
             read_table(spark, root, "tin_pool"))
 
@@ -127,13 +128,13 @@ def allocate_to_version(spark: SparkSession, slots: DataFrame, types: DataFrame,
 
 def tin_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Fill open slots of types B and C from their pools (seed 42), written as a new table version."""
-    slots, types, pool = _inputs(spark, root)
+    slots, types, pool = read_allocation_tables(spark, root)
     return allocate_to_version(spark, slots, types, pool, run_folder(spark, "tin_allocation") + "/v1")
 
 
 def tin_allocation_resume(spark: SparkSession, root: str) -> DataFrame:
     """Allocate, then rerun on the written table alone; the rerun assigns nothing new."""
-    slots, types, pool = _inputs(spark, root)
+    slots, types, pool = read_allocation_tables(spark, root)
     base = run_folder(spark, "tin_allocation_resume")
     first = allocate_to_version(spark, slots, types, pool, base + "/v1")
     return allocate_to_version(spark, first.select("seqno", "tino"), types, pool, base + "/v2")
@@ -207,31 +208,31 @@ def allocate_in_rounds(spark: SparkSession, slots: DataFrame, types: DataFrame,
 
 def tin_allocation_rounds(spark: SparkSession, root: str) -> DataFrame:
     """The allocation in bounded rounds (100,000 slots, 150,000 values per type and round)."""
-    slots, types, pool = _inputs(spark, root)
+    slots, types, pool = read_allocation_tables(spark, root)
     return allocate_in_rounds(spark, slots, types, pool, run_folder(spark, "tin_allocation_rounds"))
 
 
 def used_tins(spark: SparkSession, root: str) -> DataFrame:
     """Values already held by slots of types B and C."""
-    slots, types, _ = _inputs(spark, root)
+    slots, types, _ = read_allocation_tables(spark, root)
     return used_values(typed_slots(slots, types))
 
 
 def free_tins(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-null pool values of types B and C not held by a slot of the same type."""
-    slots, types, pool = _inputs(spark, root)
+    slots, types, pool = read_allocation_tables(spark, root)
     return free_candidates(pool, used_values(typed_slots(slots, types)))
 
 
 def open_tin_slots(spark: SparkSession, root: str) -> DataFrame:
     """Slots of types B and C still waiting for a value."""
-    slots, types, _ = _inputs(spark, root)
+    slots, types, _ = read_allocation_tables(spark, root)
     return open_slots(typed_slots(slots, types))
 
 
 def shuffled_slot_rank(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Open slots with a seeded random rank 1..n within each type."""
-    slots, types, _ = _inputs(spark, root)
+    slots, types, _ = read_allocation_tables(spark, root)
     return shuffled_rank(open_slots(typed_slots(slots, types)), "entity_type", "seqno", seed, "slot",
                          max_groups=len(TYPES)).select("seqno", "entity_type", "rank_no")
 
@@ -282,7 +283,7 @@ def audit(slots: DataFrame, types: DataFrame, pool: DataFrame,
 
 def allocation_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per type B and C: open slots, pool rows, skipped values, candidates, assigned and still open."""
-    return audit(*_inputs(spark, root))
+    return audit(*read_allocation_tables(spark, root))
 
 
 def fill_nulls(target: DataFrame, updates: DataFrame, key: str, col: str) -> DataFrame:
@@ -311,7 +312,7 @@ def cross_type_repeats(slots: DataFrame, types: DataFrame) -> DataFrame:
 
 def cross_type_tin_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Values held by slots of two or more types, with type and slot counts."""
-    slots, types, _ = _inputs(spark, root)
+    slots, types, _ = read_allocation_tables(spark, root)
     return cross_type_repeats(slots, types)
 
 
@@ -372,7 +373,7 @@ def bloom_screen(candidates: DataFrame, used: DataFrame, fpp: float = 0.01, seed
 
 def bloom_free_tins(spark: SparkSession, root: str) -> DataFrame:
     """Free pool values screened by a Bloom filter of the used values (1% allowed error)."""
-    slots, types, pool = _inputs(spark, root)
+    slots, types, pool = read_allocation_tables(spark, root)
     used = used_values(typed_slots(slots, types))
     values = (pool.where(F.col("entity_type").isin(*TYPES) & F.col("tino").isNotNull())
                   .select("entity_type", "tino").distinct())

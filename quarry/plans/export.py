@@ -52,7 +52,8 @@ def write_export(exported: DataFrame, path: str) -> None:
     write_csv(exported, path)
 
 
-def _inputs(spark: SparkSession, root: str):
+def read_export_tables(spark: SparkSession, root: str):
+    """The users, orders and addresses tables of a folder."""
     return (read_table(spark, root, "export_users"), read_table(spark, root, "export_orders"),
             read_table(spark, root, "export_addresses"))
 
@@ -60,14 +61,14 @@ def _inputs(spark: SparkSession, root: str):
 def user_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the export as CSV (under the shared work folder unless ``out`` is
     given) and return the exported rows."""
-    exported = export_users(*_inputs(spark, root))
+    exported = export_users(*read_export_tables(spark, root))
     write_export(exported, out or run_folder(spark, "user_export"))
     return exported
 
 
 def user_export_csv_lines(spark: SparkSession, root: str) -> DataFrame:
     """The exact CSV text line of each exported user record, keyed by user."""
-    return export_lines(export_users(*_inputs(spark, root)))
+    return export_lines(export_users(*read_export_tables(spark, root)))
 
 
 def latest_order_per_user(spark: SparkSession, root: str) -> DataFrame:

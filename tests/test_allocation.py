@@ -54,7 +54,7 @@ def test_allocation_laws(spark, sf001, odd):
 
 
 def test_allocation_independent_of_partitioning(spark, sf001):
-    slots, types, pool = al._inputs(spark, sf001)
+    slots, types, pool = al.read_allocation_tables(spark, sf001)
     a = {r.seqno: r.tino for r in al.allocate(slots.repartition(1), types, pool.repartition(16)).collect()}
     b = {r.seqno: r.tino for r in al.allocate(slots.repartition(16), types.repartition(3), pool).collect()}
     assert a == b
@@ -68,7 +68,7 @@ def test_resume_assigns_nothing(spark, sf001):
 
 
 def test_resume_after_stop(spark, sf001, tmp_path):
-    slots, types, pool = al._inputs(spark, sf001)
+    slots, types, pool = al.read_allocation_tables(spark, sf001)
     _, orig = duck_rows(sf001, "SELECT seqno, tino FROM tin_slots")
     part = al.allocate_in_rounds(spark, slots, types, pool, str(tmp_path / "stopped"), slots_per_round=50,
                                  values_per_round=75, max_rounds=2)
@@ -81,7 +81,7 @@ def test_resume_after_stop(spark, sf001, tmp_path):
 
 
 def test_rounds(spark, sf001, tmp_path):
-    slots, types, pool = al._inputs(spark, sf001)
+    slots, types, pool = al.read_allocation_tables(spark, sf001)
     out = al.allocate_in_rounds(spark, slots, types, pool, str(tmp_path / "r"), slots_per_round=100,
                                 values_per_round=150)
     check_laws(spark, sf001, out)
@@ -134,7 +134,7 @@ def test_fill_nulls(spark):
 
 
 def test_audit_from_result(spark, sf001, tmp_path):
-    slots, types, pool = al._inputs(spark, sf001)
+    slots, types, pool = al.read_allocation_tables(spark, sf001)
     result = al.allocate(slots, types, pool)
     planned = {r.entity_type: (r.assigned, r.still_open) for r in al.audit(slots, types, pool).collect()}
     counted = {r.entity_type: (r.assigned, r.still_open) for r in
@@ -143,7 +143,7 @@ def test_audit_from_result(spark, sf001, tmp_path):
 
 
 def test_allocate_with_limit(spark, sf001):
-    slots, types, pool = al._inputs(spark, sf001)
+    slots, types, pool = al.read_allocation_tables(spark, sf001)
     out = al.allocate(slots, types, pool, limit=40).where("assigned").collect()
     by_type = {}
     for r in out:
