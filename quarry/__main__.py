@@ -9,14 +9,14 @@ from __future__ import annotations
 import argparse
 
 from quarry.jobs import JOBS
-from quarry.session import get_session
+from quarry.session import get_session, save_mode
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="quarry", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("--tables", help="folder holding <name>.parquet tables")
-    parser.add_argument("--out", help="where to write the result (parquet, replaced)")
+    parser.add_argument("--out", help="a new folder for the result (parquet)")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     if not args.tables or not args.out:
         parser.error("--tables and --out are required")
     spark = get_session(app=f"quarry-{args.job}", master=args.master)
-    JOBS[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
+    JOBS[args.job](spark, args.tables).write.mode(save_mode(spark, args.out)).parquet(args.out)
 
 
 if __name__ == "__main__":

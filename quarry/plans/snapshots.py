@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.session import exists
+from quarry.session import exists, save_mode
 from quarry.sources.tables import read_table
 
 MANIFEST_SCHEMA = "table_name string, tag string, kind string, created_at timestamp_ntz, row_count bigint"
@@ -44,7 +44,7 @@ def snapshot(spark: SparkSession, tables: dict[str, DataFrame], patterns: Sequen
     rows = []
     for name in chosen:
         path = f"{root}/{tag}/{name}"
-        tables[name].write.mode("errorifexists").parquet(path)
+        tables[name].write.mode(save_mode(spark, path)).parquet(path)
         rows.append((name, tag, "full", created_at, spark.read.parquet(path).count()))
     manifest = spark.createDataFrame(
         [(n, t, k, c, r) for n, t, k, c, r in rows],

@@ -91,4 +91,31 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-__all__ = ["get_session", "work_root", "run_folder", "local_path", "exists", "list_dirs"]
+__all__ = ["get_session", "work_root", "run_folder", "local_path", "exists", "list_dirs", "visible_files",
+           "save_mode"]
+
+
+def visible_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder that readers see (not starting with ``_`` or ``.``)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    return [n for n in names if not n.startswith(("_", "."))]
+
+
+def save_mode(spark: SparkSession, path: str) -> str:
+    """The save mode that writes ``path`` without ever removing existing output.
+
+    A new path is created.  A folder left by a stopped run holds no visible
+    files (Spark publishes files only when a job commits), so the write
+    completes it.  A folder that already holds output is an error: output is
+    never replaced in place, a new path is written instead.
+    """
+    if not exists(spark, path):
+        return "errorifexists"
+    if visible_files(spark, path):
+        raise FileExistsError(f"{path} already holds output; write to a new path")
+    return "append"

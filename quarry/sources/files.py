@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import save_mode
+
 # Writer options that make Spark's CSV text match the export format: blanks are
 # kept, inner quotes are doubled (not backslash-escaped), null and empty both
 # print as nothing, dates print yyyy-MM-dd and only fields holding a comma,
@@ -36,15 +38,16 @@ CSV_READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace ``path`` with ``df`` as CSV, one header line per file.
+    """Write ``df`` as CSV to a new folder ``path``, one header line per file.
 
     Spark writes through its commit protocol: files appear only when the job
-    commits, so a rerun after a failed or stopped run leaves no partial output.
-    ``single_file`` funnels every row through one task; use it only when a
-    consumer needs exactly one file.
+    commits, so a stopped run leaves no partial output and a rerun completes
+    the folder (see :func:`quarry.session.save_mode`); a folder that already
+    holds output is never replaced.  ``single_file`` funnels every row
+    through one task; use it only when a consumer needs exactly one file.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    out.write.mode(save_mode(df.sparkSession, path)).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -53,12 +56,12 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_lines(df: DataFrame, column: str, path: str, rows_per_file: int | None = None) -> None:
-    """Replace ``path`` with one value of ``column`` per line.
+    """Write one value of ``column`` per line to a new folder ``path``.
 
     ``rows_per_file`` caps the lines of each file (Spark rolls to a new file
     when a task reaches it); without it every task writes one file.
     """
-    writer = df.select(df[column].cast("string").alias("value")).write.mode("overwrite")
+    writer = df.select(df[column].cast("string").alias("value")).write.mode(save_mode(df.sparkSession, path))
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", int(rows_per_file))
     writer.text(path)
@@ -71,7 +74,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_version(df: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
     """Write a new, never-overwritten parquet table version at ``path``."""
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode(save_mode(df.sparkSession, path))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     writer.parquet(path)

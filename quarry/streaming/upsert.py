@@ -4,10 +4,11 @@ The stream is aggregated by Spark's stateful streaming aggregation with no
 watermark, so rows arriving late or out of order are never dropped; each
 micro-batch emits only the keys whose totals changed (update mode).  A
 ``foreachBatch`` sink writes those rows, and only those, into the table's
-change log under the partition ``batch_id=<id>`` with dynamic partition
-overwrite: a batch replayed after a failure replaces its own partition, so
-together with the query checkpoint every row counts exactly once across
-restarts.  Every ``compact_every`` batches the current state is written as a
+change log under the folder ``batch_id=<id>``.  A batch replayed after a
+failure finds its folder committed and skips it, or completes a folder a
+stopped attempt left without output, so together with the query
+checkpoint every row counts exactly once across restarts; nothing written
+is ever removed.  Every ``compact_every`` batches the current state is written as a
 base snapshot ``base/upto=<id>``; the current table is the latest base plus,
 per key, the newest change after it.  Work per batch is proportional to the
 changed keys, not to the table.
@@ -20,15 +21,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import exists, list_dirs
+from quarry.session import exists, list_dirs, save_mode
 
 COMPACT_EVERY = 50
 
 
 def change_batches(spark: SparkSession, table: str) -> list[int]:
-    """Batch ids present in the change log, ascending."""
+    """Batch ids committed to the change log, ascending."""
     return sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, f"{table}/changes")
-                  if d.startswith("batch_id="))
+                  if d.startswith("batch_id=") and exists(spark, f"{table}/changes/{d}/_SUCCESS"))
 
 
 def _latest_base(spark: SparkSession, table: str) -> int | None:
@@ -61,15 +62,18 @@ def read_current(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFr
     return latest.select(*[F.col(c) if c in keys else F.col("_r")[c].alias(c) for c in cols])
 
 
+def _write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Write ``df`` at ``path`` unless a committed write is already there."""
+    if not exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode(save_mode(spark, path)).parquet(path)
+
+
 def upsert_batch(spark: SparkSession, table: str, keys: Sequence[str], updated: DataFrame, batch_id: int,
                  compact_every: int = COMPACT_EVERY) -> None:
-    """Write the batch's changed rows as partition ``batch_id`` (replacing it on replay)."""
-    (updated.withColumn("batch_id", F.lit(int(batch_id)))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(f"{table}/changes"))
+    """Write the batch's changed rows as the change-log folder ``batch_id=<id>`` (once)."""
+    _write_once(spark, updated, f"{table}/changes/batch_id={int(batch_id)}")
     if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-        current = read_current(spark, table, keys)
-        current.write.mode("overwrite").parquet(f"{table}/base/upto={batch_id}")
+        _write_once(spark, read_current(spark, table, keys), f"{table}/base/upto={batch_id}")
 
 
 def run_upsert_stream(spark: SparkSession, aggregated: DataFrame, keys: Sequence[str], table: str,

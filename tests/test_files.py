@@ -19,3 +19,21 @@ def test_invalid_tin_listing_order(spark):
     firsts = df.limit(3).collect()
     assert [r.tin for r in firsts] == ["000000000", "000000001", "000000002"]
     assert idf.invalid_eins(spark).where("position = 0").first().tin == "00-0000000"
+
+
+def test_writes_never_replace_output(spark, tmp_path):
+    import os
+
+    import pytest
+
+    from quarry.sources.files import write_csv
+    df = spark.range(3)
+    out = str(tmp_path / "csv")
+    write_csv(df, out)
+    with pytest.raises(FileExistsError):
+        write_csv(df, out)
+    # A folder a stopped run left behind (no committed files) is completed.
+    stopped = tmp_path / "stopped"
+    os.makedirs(stopped / "_temporary")
+    write_csv(df, str(stopped))
+    assert spark.read.csv(str(stopped), header=True).count() == 3
