@@ -19,6 +19,7 @@ JOBS: dict[str, Job] = {
     "latest_address_per_user": export.latest_address_per_user,
     "orders_of_known_users": export.orders_of_known_users,
     "ranged_user_read": export.ranged_user_read,
+    "orphan_children": export.orphan_children,
     # Monitoring reports
     **{name: getattr(reports, name) for name in reports.DAILY_REPORTS},
     "daily_counter_rollup": reports.daily_counter_rollup,
@@ -26,6 +27,7 @@ JOBS: dict[str, Job] = {
     "user_daily_usage": reports.user_daily_usage,
     "hourly_activity": reports.hourly_activity,
     "health_scorecard": health.health_scorecard,
+    "repeated_stat_intervals": reports.repeated_stat_intervals,
     # Periods
     "plan_filter": periods.plan_filter_rows,
     "monthly_summary": periods.monthly_summary_rows,

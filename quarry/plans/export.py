@@ -108,6 +108,22 @@ def ranged_user_read(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
     return assign_ranges(users, "ret_unique_id", n)
 
 
+def orphans(users: DataFrame, orders: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Orders and addresses whose user key is null or names no user: the rows the
+    export leaves out, as ``(kind, child_id, ret_unique_id)`` (anti joins on the key)."""
+    known = users.select("ret_unique_id")
+    o = orders.join(known, "ret_unique_id", "left_anti").select(
+        F.lit("order").alias("kind"), F.col("order_id").alias("child_id"), "ret_unique_id")
+    a = addresses.join(known, "ret_unique_id", "left_anti").select(
+        F.lit("address").alias("kind"), F.col("address_id").alias("child_id"), "ret_unique_id")
+    return o.unionByName(a)
+
+
+def orphan_children(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and addresses the export leaves out because their user is missing."""
+    return orphans(*read_export_tables(spark, root))
+
+
 # Reference SQL (DuckDB) for the export family; the tables are views under their names.
 
 LATEST_ORDER_PER_USER_SQL = """
@@ -155,3 +171,11 @@ w AS (SELECT lo, greatest(1, (hi - lo) // 4) AS w FROM b)
 SELECT u.ret_unique_id, u.username, u.email, (u.ret_unique_id - w.lo) // w.w AS range_no
 FROM export_users u, w
 """
+
+ORPHAN_CHILDREN_SQL = """
+SELECT 'order' AS kind, order_id AS child_id, ret_unique_id FROM export_orders o
+WHERE NOT EXISTS (SELECT 1 FROM export_users u WHERE u.ret_unique_id = o.ret_unique_id)
+UNION ALL
+SELECT 'address', address_id, ret_unique_id FROM export_addresses a
+WHERE NOT EXISTS (SELECT 1 FROM export_users u WHERE u.ret_unique_id = a.ret_unique_id)
+"""

@@ -261,6 +261,21 @@ def daily_counter_rollup(spark: SparkSession, root: str) -> DataFrame:
     return unpivot_counters(daily_counter_totals(stats), counter_columns(stats))
 
 
+def repeated_intervals(stats: DataFrame) -> DataFrame:
+    """Statistics intervals recorded more than once per subsystem, with their count.
+
+    The daily reports count every recorded row, so reloaded intervals raise
+    their totals; this lists them.  One aggregate on (subsystem, interval).
+    """
+    return (stats.groupBy("subsystem_id", "begin_rec_tstamp").agg(F.count(F.lit(1)).alias("copies"))
+                 .where(F.col("copies") > 1))
+
+
+def repeated_stat_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics intervals loaded more than once, per subsystem."""
+    return repeated_intervals(read_table(spark, root, "stat_general"))
+
+
 # Package accounting: top consumers of class 7 CPU.
 
 def top_packages(spark: SparkSession, root: str, subsystem: str = SUBSYSTEM, k: int = 10) -> DataFrame:
@@ -469,3 +484,7 @@ FROM (SELECT CAST(class1_time_end AS DATE) AS end_date, lpad(CAST(hour(class1_ti
              SUM(prepare) AS p, SUM("describe") AS de
       FROM sum_general WHERE class1_time_end >= TIMESTAMP '2026-12-30 00:00:00' GROUP BY 1, 2) t
 """
+
+REPEATED_STAT_INTERVALS_SQL = """
+SELECT subsystem_id, begin_rec_tstamp, COUNT(*) AS copies FROM stat_general GROUP BY 1, 2 HAVING COUNT(*) > 1
+"""

@@ -79,3 +79,8 @@ def test_ranged_empty(spark):
     ids = spark.range(1, 11).withColumnRenamed("id", "k")
     got = sorted({r.range_no for r in assign_ranges(ids, "k", 4).collect()})
     assert got == [0, 1, 2, 3, 4]
+
+
+def test_orphan_children(spark, sf001, odd):
+    for root in (sf001, odd):
+        assert assert_same_rows(ex.orphan_children(spark, root), root, ex.ORPHAN_CHILDREN_SQL) > 0

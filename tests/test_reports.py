@@ -20,3 +20,8 @@ def test_other_reports_match_sql(spark, sf001, odd, name):
     for root in (sf001, odd):
         n = assert_same_rows(getattr(r, name)(spark, root), root, getattr(r, name.upper() + "_SQL"))
         assert n > 0
+
+
+def test_repeated_intervals(spark, sf001, odd):
+    for root in (sf001, odd):
+        assert assert_same_rows(r.repeated_stat_intervals(spark, root), root, r.REPEATED_STAT_INTERVALS_SQL) > 0
