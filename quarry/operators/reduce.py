@@ -40,8 +40,8 @@ def latest_per_key(df: DataFrame, key: str, order_by: str) -> DataFrame:
 
 
 def children_of(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose key matches some parent row; each child once (semi join)."""
-    return child.join(parent.select(key), on=key, how="left_semi")
+    """Child rows whose key matches some parent row; each child once, columns as in the child (semi join)."""
+    return child.join(parent.select(key), on=key, how="left_semi").select(*child.columns)
 
 
 def attach(parent: DataFrame, children: Sequence[DataFrame], key: str) -> DataFrame:
