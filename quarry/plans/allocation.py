@@ -105,8 +105,9 @@ def allocate(slots: DataFrame, types: DataFrame, pool: DataFrame, seed: int = SE
     free = _staged(free_candidates(pool, used, entity_types), staging and f"{staging}/free")
     open_ = open_slots(typed, entity_types)
     if limit is not None:
-        open_ = (ordered_rank(open_, "entity_type", "seqno", "_by_seqno")
-                 .where(F.col("_by_seqno") <= F.lit(int(limit))).drop("_by_seqno"))
+        open_ = _staged(ordered_rank(open_, "entity_type", "seqno", "_by_seqno")
+                        .where(F.col("_by_seqno") <= F.lit(int(limit))).drop("_by_seqno"),
+                        staging and f"{staging}/open")
     return apply_pairs(typed, pair_values(open_, free, seed, len(entity_types)))
 
 
