@@ -204,18 +204,21 @@ def _itin_from_index(p: Column) -> Column:
                            F.element_at(groups, (rem / 10_000).cast("int") + 1), rem % 10_000)
 
 
-def generate_entities(ids: DataFrame, seed: int = SEED, as_of: str = AS_OF) -> DataFrame:
+def generate_entities(ids: DataFrame, seed: int = SEED, as_of: str = AS_OF,
+                      entity_type: str | None = None) -> DataFrame:
     """One synthetic entity per id, fitting every rule of the entity table.
 
     Identifiers are drawn without replacement: each type's rows get a dense
     seeded rank (computed across many tasks) sent through an affine
     permutation of that type's identifier space, so SSNs of persons and ITINs
     of businesses never repeat (up to 888,931,098 persons and 28,000,000
-    businesses).
+    businesses).  ``entity_type`` forces one type for every row: B makes
+    businesses, any other value persons.
     """
     key = F.col("id")
-    typed = ids.select("id").withColumn(
-        "entity_type", F.when(uniform_int(seed, "type", 0, 1, key) == 0, F.lit("I")).otherwise(F.lit("B")))
+    drawn = F.when(uniform_int(seed, "type", 0, 1, key) == 0, F.lit("I")).otherwise(F.lit("B"))
+    forced = None if entity_type is None else F.lit("B" if entity_type == "B" else "I")
+    typed = ids.select("id").withColumn("entity_type", drawn if forced is None else forced)
     ranked = shuffled_rank(typed, "entity_type", "id", seed, "entity-tin", max_groups=len(ENTITY_TYPES))
     is_b = F.col("entity_type") == "B"
     first = pick(seed, "first", FIRST_NAMES, key)

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CELL_SCHEMA = "sheet_id string, row_idx int, col_idx int, text string"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -76,8 +77,9 @@ def _relative(path: str, root: str) -> str:
     return path[i + len(bare):] if i >= 0 else posixpath.basename(path)
 
 
-def read_workbooks(spark: SparkSession, path: str, name_glob: str = "*.xlsx") -> DataFrame:
-    """Cell table of every workbook under ``path`` whose file name matches ``name_glob``.
+def read_workbooks(spark: SparkSession, path: str, name_glob: str = "*.xlsx", sheet: str | None = None) -> DataFrame:
+    """Cell table of every workbook under ``path`` whose file name matches ``name_glob``
+    (only the sheet named ``sheet`` of each, when given).
 
     The sheet id is the workbook's path below ``path``, ``#`` and the sheet name.
     """
@@ -91,4 +93,7 @@ def read_workbooks(spark: SparkSession, path: str, name_glob: str = "*.xlsx") ->
                 rows.extend(workbook_cells(bytes(content), _relative(p, path)))
             yield pd.DataFrame(rows, columns=["sheet_id", "row_idx", "col_idx", "text"])
 
-    return files.mapInPandas(parse, CELL_SCHEMA)
+    cells = files.mapInPandas(parse, CELL_SCHEMA)
+    if sheet is not None:
+        cells = cells.where(F.substring_index("sheet_id", "#", -1) == F.lit(sheet))
+    return cells

@@ -83,3 +83,9 @@ def test_defaults_add_identity_and_absent_columns(spark):
     assert sorted(r.id for r in out) == [1, 2, 3]
     assert {r.entity_type for r in out} == {"I"} and {r.country for r in out} == {"United States"}
     assert all(r.create_ts is not None for r in out)
+
+
+def test_forced_entity_type(spark):
+    ids = spark.range(50)
+    assert {r.entity_type for r in en.generate_entities(ids, entity_type="B").collect()} == {"B"}
+    assert {r.entity_type for r in en.generate_entities(ids, entity_type="X").collect()} == {"I"}
