@@ -339,11 +339,15 @@ def usage_aggregates(rows: DataFrame) -> list[Column]:
             + [total(rows, c, o) for c, o in USAGE_TIME_SUMS])
 
 
-def user_daily_usage(spark: SparkSession, root: str) -> DataFrame:
-    """Daily thread count, statements and class 1-3 times per user and job code."""
+def user_daily_usage(spark: SparkSession, root: str, sort: bool = False) -> DataFrame:
+    """Daily thread count, statements and class 1-3 times per user and job code.
+
+    The output has a row per user and day, so it is left unsorted unless
+    ``sort`` (a global sort is one more full shuffle of the result).
+    """
     rows = usage_rows(read_table(spark, root, "acct_general"))
-    agg = rows.groupBy("subsystem_id", "dt", "user_id").agg(*usage_aggregates(rows))
-    return agg.select(*USAGE_COLUMNS).orderBy("subsystem_id", "dt", "user_id")
+    agg = rows.groupBy("subsystem_id", "dt", "user_id").agg(*usage_aggregates(rows)).select(*USAGE_COLUMNS)
+    return agg.orderBy("subsystem_id", "dt", "user_id") if sort else agg
 
 
 # Summarized accounting: SQL activity per hour since yesterday's midnight.
