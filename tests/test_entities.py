@@ -76,7 +76,7 @@ def test_bulk_load(spark, sf001, tmp_path):
 
 
 def test_defaults_add_identity_and_absent_columns(spark):
-    # Made-up staged rows without ids, types or countries.
+    # Made-up staged rows for the test, without ids, types or countries.
     df = spark.createDataFrame([("123456789", "A Co"), ("123456789", "A Co"), ("987654321", "B Co")],
                                "tin string, legal_name string")
     out = en.apply_defaults(df).collect()

@@ -13,6 +13,7 @@ ADDRS = "address_id bigint, ret_unique_id bigint, city string, street string"
 
 
 def _small(spark):
+    # Made-up users, orders and addresses for the test, with awkward text on purpose.
     users = spark.createDataFrame([(1, "ann", "a@example.com"), (2, "bo", "b@example.com"),
                                    (3, "", None), (4, "  pad ", "x\ny")], USERS)
     orders = spark.createDataFrame([(10, 1, dt.date(2025, 1, 5), Decimal("9.50")),
