@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.ratios import pct, sum_of
 from quarry.plans.reports import daily_counter_totals
+from quarry.plans.sqltext import pct_sql
 from quarry.sources.tables import read_table
 
 RULE_SCHEMA = ("metric string, check string, ok double, warn double, fail_status string, "
@@ -106,3 +107,35 @@ def stat_metrics(stats: DataFrame) -> DataFrame:
 def health_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Every subsystem, day and checklist metric available from the statistics table, graded."""
     return grade(stat_metrics(read_table(spark, root, "stat_general")), checklist(spark))
+
+
+# Reference SQL (DuckDB) for the scorecard over the statistics table.
+
+HEALTH_SCORECARD_SQL = f"""
+WITH d AS (
+  SELECT subsystem_id, CAST(begin_rec_tstamp AS DATE) AS report_date,
+         SUM(stmt_cache_requests) AS req, SUM(stmt_cache_inserts) AS ins, SUM(lr_ziip_total) AS zt,
+         SUM(lr_cpu_total) AS cpu, SUM(lr_ziip_elig_total) AS ze, SUM(edm_dataspace_full) AS full_,
+         SUM(pkg_search_nf_loc) AS nfl, SUM(pkg_search_nf_del) AS nfd, SUM(dbats_term_reuse) AS reuse,
+         SUM(dbats_created) AS created
+  FROM stat_general GROUP BY 1, 2),
+m AS (
+  SELECT subsystem_id, report_date, 'stmt_cache_hit_ratio' AS metric, {pct_sql("req - ins", "req")} AS value FROM d
+  UNION ALL SELECT subsystem_id, report_date, 'ziip_offload_pct', {pct_sql("zt", "zt + cpu")} FROM d
+  UNION ALL SELECT subsystem_id, report_date, 'ziip_spillover_pct', {pct_sql("ze - zt", "ze")} FROM d
+  UNION ALL SELECT subsystem_id, report_date, 'dbd_pool_full', CAST(full_ AS DOUBLE) FROM d
+  UNION ALL SELECT subsystem_id, report_date, 'edm_not_found', CAST(nfl + nfd AS DOUBLE) FROM d
+  UNION ALL SELECT subsystem_id, report_date, 'thread_reuse_pct', {pct_sql("reuse", "reuse + created")} FROM d),
+r(metric, chk, ok, warn, fail_status, target) AS (VALUES
+  {", ".join(f"('{m}', '{c}', {'NULL' if ok is None else ok}, {'NULL' if w is None else w}, "
+             f"{'NULL' if f is None else repr(f)}, {repr(t)})"
+             for m, c, ok, w, f, _, _, t in CHECKLIST)})
+SELECT m.subsystem_id, m.report_date, m.metric, m.value, r.target,
+  CASE WHEN r.chk = 'info' THEN 'info' WHEN m.value IS NULL THEN 'n/a'
+       WHEN r.chk = 'zero' THEN CASE WHEN m.value = 0 THEN 'ok' ELSE r.fail_status END
+       WHEN r.chk = 'at_least' THEN CASE WHEN m.value >= r.ok THEN 'ok' ELSE 'warn' END
+       WHEN r.chk = 'below' THEN CASE WHEN m.value < r.ok THEN 'ok'
+            WHEN r.warn IS NOT NULL AND m.value <= r.warn THEN 'warn' ELSE coalesce(r.fail_status, 'fail') END
+  END AS status
+FROM m JOIN r USING (metric)
+"""

@@ -28,3 +28,9 @@ def test_scorecard_covers_every_day(spark, sf001):
         "subsystem_id", "to_date(begin_rec_tstamp) d").distinct().count()
     assert out.count() == days * 6
     assert {r.status for r in out.select("status").distinct().collect()} <= {"ok", "warn", "fail", "n/a"}
+
+
+def test_scorecard_matches_sql(spark, sf001, odd):
+    from tests.compare import assert_same_rows
+    for root in (sf001, odd):
+        assert assert_same_rows(health.health_scorecard(spark, root), root, health.HEALTH_SCORECARD_SQL) > 0
