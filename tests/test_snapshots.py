@@ -1,6 +1,7 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from quarry.plans import snapshots as sn
 
@@ -45,3 +46,20 @@ def test_retention(spark):
     assert out["D15"].generation == 1 and not out["D15"].expired
     assert out["D05"].generation == 11 and out["D05"].expired and not out["D05"].too_old
     assert out["D04"].too_old is True and out["D05"].too_old is False  # 91 and 90 days
+
+table = st.dictionaries(st.integers(0, 30), st.one_of(st.none(), st.sampled_from(["a", "b", "c"])), max_size=25)
+
+
+@settings(max_examples=8, deadline=None)
+@given(table, table)
+def test_restore_undoes_changes(spark, base, current):
+    b = spark.createDataFrame(list(base.items()), S)
+    c = spark.createDataFrame(list(current.items()), S)
+    changes = sn.changes_since(b, c, "k")
+    ops = {r.k: r.op for r in changes.collect()}
+    assert {k for k, op in ops.items() if op == "insert"} == set(current) - set(base)
+    assert {k for k, op in ops.items() if op == "delete"} == set(base) - set(current)
+    assert {k for k, op in ops.items() if op == "update"} == {k for k in set(base) & set(current)
+                                                              if base[k] != current[k]}
+    back = {r.k: r.v for r in sn.restore(b, changes, "k").collect()}
+    assert back == current
