@@ -250,9 +250,15 @@ def daily_counter_totals(stats: DataFrame) -> DataFrame:
 
 
 def unpivot_counters(wide: DataFrame, counters: list[str]) -> DataFrame:
-    """Long form of daily totals: one row per subsystem, day and counter."""
-    return wide.unpivot(["subsystem_id", "report_date", "record_count"], counters, "counter", "total") \
-        .select("subsystem_id", "report_date", "counter", "record_count", "total")
+    """Long form of daily totals: one row per subsystem, day and counter.
+
+    Runs after the aggregate, on one row per subsystem and day; an array of
+    (name, total) structs expanded with ``inline`` plans and runs faster
+    here than ``unpivot`` over a hundred columns.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("counter"), F.col(c).alias("total")) for c in counters])
+    return (wide.select("subsystem_id", "report_date", "record_count", F.inline(pairs))
+                .select("subsystem_id", "report_date", "counter", "record_count", "total"))
 
 
 def daily_counter_rollup(spark: SparkSession, root: str) -> DataFrame:
