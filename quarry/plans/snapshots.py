@@ -15,7 +15,7 @@ from __future__ import annotations
 import fnmatch
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import exists, save_mode
@@ -38,14 +38,15 @@ def snapshot(spark: SparkSession, tables: dict[str, DataFrame], patterns: Sequen
     """Full tagged copy of every table whose name matches a pattern; returns its manifest rows.
 
     Each copy is written by Spark's commit protocol, so a copy is complete or
-    absent; the row count is read back from the written copy's metadata.
+    absent; its row count is observed while it is written (no second pass).
     """
     chosen = [n for n in sorted(tables) if any(fnmatch.fnmatchcase(n, p) for p in patterns)]
     rows = []
     for name in chosen:
         path = f"{root}/{tag}/{name}"
-        tables[name].write.mode(save_mode(spark, path)).parquet(path)
-        rows.append((name, tag, "full", created_at, spark.read.parquet(path).count()))
+        seen = Observation(f"copy_{name}")
+        tables[name].observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(save_mode(spark, path)).parquet(path)
+        rows.append((name, tag, "full", created_at, seen.get["rows"]))
     manifest = spark.createDataFrame(
         [(n, t, k, c, r) for n, t, k, c, r in rows],
         "table_name string, tag string, kind string, created_at string, row_count bigint",
