@@ -20,7 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_hash
@@ -87,6 +87,14 @@ def _staged(df: DataFrame, path: str | None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _staged_with_counts(df: DataFrame, path: str, entity_types: Sequence[str]) -> tuple[DataFrame, dict]:
+    """``df`` staged at ``path``, with its row count per type observed during the write."""
+    seen = Observation(f"staged_{abs(hash(path))}")
+    counts = [F.count_if(F.col("entity_type") == F.lit(t)).alias(t) for t in entity_types]
+    write_version(df.observe(seen, *counts), path)
+    return df.sparkSession.read.parquet(path), {t: int(seen.get[t]) for t in entity_types}
+
+
 def allocate(slots: DataFrame, types: DataFrame, pool: DataFrame, seed: int = SEED,
              entity_types: Sequence[str] = TYPES, staging: str | None = None,
              limit: int | None = None) -> DataFrame:
@@ -165,16 +173,14 @@ def allocate_in_rounds(spark: SparkSession, slots: DataFrame, types: DataFrame,
     s_per, v_per = int(slots_per_round), int(values_per_round)
     ranked_slots = (ordered_rank(open_slots(typed, entity_types), "entity_type", "seqno", "slot_rank")
                     .withColumn("round", F.floor((F.col("slot_rank") - 1) / s_per).cast("long")))
-    ranked_slots = _staged(ranked_slots.repartitionByRange("entity_type", "slot_rank")
-                           .sortWithinPartitions("entity_type", "slot_rank"), f"{folder}/slots")
-    ranked_values = _staged(shuffled_rank(free, "entity_type", "tino", seed, "value", "value_rank",
-                                          max_groups=len(entity_types))
-                            .repartitionByRange("entity_type", "value_rank")
-                            .sortWithinPartitions("entity_type", "value_rank"), f"{folder}/values")
-    sizes = {r["entity_type"]: (r["n"]) for r in
-             ranked_slots.groupBy("entity_type").agg(F.count(F.lit(1)).alias("n")).collect()}
-    free_n = {r["entity_type"]: (r["n"]) for r in
-              ranked_values.groupBy("entity_type").agg(F.count(F.lit(1)).alias("n")).collect()}
+    ranked_slots, sizes = _staged_with_counts(ranked_slots.repartitionByRange("entity_type", "slot_rank")
+                                              .sortWithinPartitions("entity_type", "slot_rank"),
+                                              f"{folder}/slots", entity_types)
+    ranked_values, free_n = _staged_with_counts(shuffled_rank(free, "entity_type", "tino", seed, "value",
+                                                              "value_rank", max_groups=len(entity_types))
+                                                .repartitionByRange("entity_type", "value_rank")
+                                                .sortWithinPartitions("entity_type", "value_rank"),
+                                                f"{folder}/values", entity_types)
     consumed = {t: 0 for t in entity_types}
     active = [t for t in entity_types if sizes.get(t, 0) and free_n.get(t, 0)]
     full = min(s_per, v_per)
