@@ -19,6 +19,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="a new folder for the result (parquet)")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="a job option, e.g. --set subsystem=DB2A --set start='2026-10-01 00:00:00'")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(JOBS)))
@@ -27,8 +29,14 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r}")
     if not args.tables or not args.out:
         parser.error("--tables and --out are required")
+    options = {}
+    for item in args.set:
+        name, sep, value = item.partition("=")
+        if not sep:
+            parser.error(f"--set needs NAME=VALUE, got {item!r}")
+        options[name] = int(value) if value.lstrip("-").isdigit() else value
     spark = get_session(app=f"quarry-{args.job}", master=args.master)
-    JOBS[args.job](spark, args.tables).write.mode(save_mode(spark, args.out)).parquet(args.out)
+    JOBS[args.job](spark, args.tables, **options).write.mode(save_mode(spark, args.out)).parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -210,10 +210,12 @@ def daily_report(stats: DataFrame, spec: DailySpec, subsystem: str = SUBSYSTEM,
 
 
 def _daily(name: str):
-    def run(spark: SparkSession, root: str) -> DataFrame:
-        return daily_report(read_table(spark, root, "stat_general"), DAILY_REPORTS[name])
+    def run(spark: SparkSession, root: str, subsystem: str = SUBSYSTEM, start: str = PERIOD_START,
+            end: str = PERIOD_END) -> DataFrame:
+        return daily_report(read_table(spark, root, "stat_general"), DAILY_REPORTS[name], subsystem, start, end)
     run.__name__ = name
-    run.__doc__ = f"The {name.replace('_', ' ')} report for {SUBSYSTEM}, {PERIOD_START} to {PERIOD_END}."
+    run.__doc__ = (f"The {name.replace('_', ' ')} report for one subsystem and period "
+                   f"(by default {SUBSYSTEM}, {PERIOD_START} to {PERIOD_END}).")
     return run
 
 
@@ -345,13 +347,14 @@ def usage_aggregates(rows: DataFrame) -> list[Column]:
             + [total(rows, c, o) for c, o in USAGE_TIME_SUMS])
 
 
-def user_daily_usage(spark: SparkSession, root: str, sort: bool = False) -> DataFrame:
+def user_daily_usage(spark: SparkSession, root: str, sort: bool = False, subsystem: str = SUBSYSTEM,
+                     start: str = USAGE_START, end: str = USAGE_END) -> DataFrame:
     """Daily thread count, statements and class 1-3 times per user and job code.
 
     The output has a row per user and day, so it is left unsorted unless
     ``sort`` (a global sort is one more full shuffle of the result).
     """
-    rows = usage_rows(read_table(spark, root, "acct_general"))
+    rows = usage_rows(read_table(spark, root, "acct_general"), subsystem, start, end)
     agg = rows.groupBy("subsystem_id", "dt", "user_id").agg(*usage_aggregates(rows)).select(*USAGE_COLUMNS)
     return agg.orderBy("subsystem_id", "dt", "user_id") if sort else agg
 
