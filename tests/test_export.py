@@ -1,7 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-
 from quarry.plans import export as ex
 from quarry.sources.files import read_csv
 from tests.compare import assert_same_rows
