@@ -16,3 +16,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
+
+
+def write_partitioned(df: DataFrame, root: str, name: str, by: list[str],
+                      max_records_per_file: int | None = None) -> None:
+    """Write a table as ``<root>/<name>.parquet`` partitioned by ``by`` (a new folder).
+
+    Jobs read it like any other table; filters on the partition columns (the
+    year of summarized accounting, the day of statistics records) then skip
+    whole folders at planning time instead of reading them.  Rows are not
+    reshuffled by the partition columns (that would send a whole year to one
+    task): each task writes the partitions its own rows fall in.
+    """
+    from quarry.session import save_mode
+    path = table_path(root, name)
+    writer = df.write.mode(save_mode(df.sparkSession, path)).partitionBy(*by)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
+    writer.parquet(path)

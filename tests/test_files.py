@@ -37,3 +37,15 @@ def test_writes_never_replace_output(spark, tmp_path):
     os.makedirs(stopped / "_temporary")
     write_csv(df, str(stopped))
     assert spark.read.csv(str(stopped), header=True).count() == 3
+
+
+def test_partitioned_table_prunes_years(spark, sf001, tmp_path):
+    from quarry.plans import periods
+    from quarry.sources.tables import write_partitioned
+    root = str(tmp_path / "tables")
+    write_partitioned(spark.read.parquet(sf001 + "/sum_general.parquet"), root, "sum_general", ["year"])
+    df = periods.month_over_month(spark, root)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan and "= 2026)" in plan
+    same = periods.month_over_month(spark, sf001)
+    assert df.exceptAll(same).count() == 0 and same.exceptAll(df.select(*same.columns)).count() == 0
