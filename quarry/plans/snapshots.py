@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.session import exists, save_mode
+from quarry.session import exists, run_folder, save_mode
 from quarry.sources.tables import read_table
 
 MANIFEST_SCHEMA = "table_name string, tag string, kind string, created_at timestamp_ntz, row_count bigint"
@@ -58,7 +58,6 @@ def snapshot(spark: SparkSession, tables: dict[str, DataFrame], patterns: Sequen
 def table_snapshot(spark: SparkSession, root: str, out: str | None = None, patterns: Sequence[str] = ("export_*",),
                    tag: str = "T1", created_at: str = "2026-12-31 00:00:00") -> DataFrame:
     """Snapshot the tables of a folder matching ``patterns`` under a fresh shared folder."""
-    from quarry.session import run_folder
     tables = {n: read_table(spark, root, n) for n in list_tables(spark, root)}
     return snapshot(spark, tables, patterns, out or run_folder(spark, "table_snapshot"), tag, created_at)
 
