@@ -111,3 +111,18 @@ def test_decoded_listing_total(spark):
     df = idf.invalid_ssns(spark)
     assert df.count() == 83_068_902
     assert df.agg(F.max("position")).first()[0] == 83_068_901
+
+
+@pytest.mark.parametrize("kind,check", [("SSN", "valid"), ("ITIN", "itin"), ("INVALID_SSN", "invalid"),
+                                        ("EIN", "ein")])
+def test_generators_agree_with_rules(spark, kind, check):
+    from quarry.functions.tin import valid_ein_prefix
+    df = idf.gen_tins(spark, 20_000, kind)
+    if check == "ein":
+        assert df.where(~valid_ein_prefix(F.col("tin")) | valid_ein_prefix(F.col("tin")).isNull()).count() == 0
+        return
+    reasons = {r[0] for r in df.select(ssn_reason(F.col("tin"))).distinct().collect()}
+    if check == "invalid":
+        assert reasons == {"area", "group", "serial"}
+    else:
+        assert reasons == {check}
