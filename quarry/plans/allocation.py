@@ -18,6 +18,7 @@ makes a stopped run resumable from the written table alone.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -89,7 +90,7 @@ def _staged(df: DataFrame, path: str | None) -> DataFrame:
 
 def _staged_with_counts(df: DataFrame, path: str, entity_types: Sequence[str]) -> tuple[DataFrame, dict]:
     """``df`` staged at ``path``, with its row count per type observed during the write."""
-    seen = Observation(f"staged_{abs(hash(path))}")
+    seen = Observation(f"staged_{uuid.uuid4().hex[:12]}")
     counts = [F.count_if(F.col("entity_type") == F.lit(t)).alias(t) for t in entity_types]
     write_version(df.observe(seen, *counts), path)
     return df.sparkSession.read.parquet(path), {t: int(seen.get[t]) for t in entity_types}

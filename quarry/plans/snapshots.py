@@ -13,6 +13,7 @@ deletes nothing.
 from __future__ import annotations
 
 import fnmatch
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -44,7 +45,7 @@ def snapshot(spark: SparkSession, tables: dict[str, DataFrame], patterns: Sequen
     rows = []
     for name in chosen:
         path = f"{root}/{tag}/{name}"
-        seen = Observation(f"copy_{name}")
+        seen = Observation(f"copy_{name}_{uuid.uuid4().hex[:12]}")
         tables[name].observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(save_mode(spark, path)).parquet(path)
         rows.append((name, tag, "full", created_at, seen.get["rows"]))
     manifest = spark.createDataFrame(
