@@ -1,7 +1,7 @@
 """Streaming versions of the export and the daily and hourly reports.
 
 Each job reads its source table as a stream, aggregates with the same
-expressions as the batch job, and keeps a versioned table current through
+expressions as the batch job, and keeps a change-logged table current through
 :mod:`quarry.streaming.upsert`.  The final table equals the batch job over
 all rows read.
 """
