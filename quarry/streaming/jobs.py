@@ -36,8 +36,10 @@ def counter_rollup_stream(stats: DataFrame) -> DataFrame:
     return reports.daily_counter_totals(stats)
 
 
-def keep_counter_rollup(spark: SparkSession, source: str, work: str, schema=None, compact_every=None) -> str:
-    stats = stream_table(spark, source, "stat_general", schema)
+def keep_counter_rollup(spark: SparkSession, source: str, work: str, schema=None, compact_every=None,
+                        max_files: int | None = None) -> str:
+    """Keep daily counter totals under ``work`` current from ``stat_general`` files arriving under ``source``."""
+    stats = stream_table(spark, source, "stat_general", schema, max_files)
     return _run(spark, counter_rollup_stream(stats), COUNTER_KEYS, work, compact_every=compact_every)
 
 
@@ -55,8 +57,10 @@ def counter_stream_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 # Daily accounting usage per user.
 
-def keep_user_usage(spark: SparkSession, source: str, work: str, schema=None, compact_every=None) -> str:
-    rows = reports.usage_rows(stream_table(spark, source, "acct_general", schema))
+def keep_user_usage(spark: SparkSession, source: str, work: str, schema=None, compact_every=None,
+                    max_files: int | None = None) -> str:
+    """Keep daily per-user usage under ``work`` current from ``acct_general`` files arriving under ``source``."""
+    rows = reports.usage_rows(stream_table(spark, source, "acct_general", schema, max_files))
     agg = rows.groupBy(*USAGE_KEYS).agg(*reports.usage_aggregates(rows))
     return _run(spark, agg, USAGE_KEYS, work, finish=lambda b: b.select(*reports.USAGE_COLUMNS),
                 compact_every=compact_every)
@@ -75,8 +79,9 @@ def accounting_stream_user_usage(spark: SparkSession, root: str) -> DataFrame:
 # Hourly SQL activity.
 
 def keep_hourly_activity(spark: SparkSession, source: str, work: str, as_of: str = reports.AS_OF,
-                         schema=None, compact_every=None) -> str:
-    rows = reports.since_yesterday(stream_table(spark, source, "sum_general", schema), as_of)
+                         schema=None, compact_every=None, max_files: int | None = None) -> str:
+    """Keep hourly activity under ``work`` current from ``sum_general`` files arriving under ``source``."""
+    rows = reports.since_yesterday(stream_table(spark, source, "sum_general", schema, max_files), as_of)
     return _run(spark, reports.hourly_partials(rows), HOURLY_KEYS, work, finish=reports.hourly_finish,
                 compact_every=compact_every)
 

@@ -82,3 +82,15 @@ def test_replayed_batch_replaces_itself(spark, tmp_path):
                                     (jobs.user_export_stream_upsert, export.USER_EXPORT_SQL)])
 def test_registered_streams(spark, odd, fn, sql):
     assert assert_same_rows(fn(spark, odd), odd, sql) > 0
+
+
+def test_many_batches_with_compaction(spark, sf001, tmp_path):
+    name = "stat_general"
+    schema = spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).schema
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    paths = _split(sf001, name, src, 8)
+    _arrive(paths, name, 8)
+    table = jobs.keep_counter_rollup(spark, src, work, schema=schema, compact_every=3, max_files=1)
+    assert len(change_batches(spark, table)) == 8
+    assert sorted(os.listdir(os.path.join(table, "base"))) == ["upto=3", "upto=6"]
+    assert_same_rows(jobs.counter_rollup_view(spark, table), sf001, reports.DAILY_COUNTER_ROLLUP_SQL)
