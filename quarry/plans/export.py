@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import csv_line
 from quarry.operators.reduce import attach, children_of, latest_per_key
 from quarry.session import run_folder
-from quarry.sources.files import write_csv
+from quarry.sources.files import write_csv, write_csv_text
 from quarry.sources.ranged import assign_ranges, read_ranged
 from quarry.sources.tables import read_table
 
@@ -48,8 +48,9 @@ def export_lines(exported: DataFrame) -> DataFrame:
 
 
 def write_export(exported: DataFrame, path: str) -> None:
-    """Replace ``path`` with the export as CSV: one header line, then the rows."""
-    write_csv(exported, path)
+    """Write the export to a new folder as one CSV text: one header line, then the rows
+    (part files in name order)."""
+    write_csv_text(exported, path, EXPORT_COLUMNS)
 
 
 def read_export_tables(spark: SparkSession, root: str):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.functions.text import csv_line
 from quarry.session import save_mode
 
 # Writer options that make Spark's CSV text match the export format: blanks are
@@ -50,6 +51,21 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode(save_mode(df.sparkSession, path)).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def write_csv_text(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
+    """Write ``df`` to a new folder as one CSV text with a single header line.
+
+    The header is a one-row DataFrame placed ahead of the data lines in a
+    union, so it is the only line of the first part file and the part files
+    read in name order form one CSV; the rows are never funnelled through
+    one task.  Lines follow :func:`quarry.functions.text.csv_line`.
+    """
+    cols = columns or df.columns
+    spark = df.sparkSession
+    header = spark.createDataFrame([(",".join(cols),)], "value string").coalesce(1)
+    lines = df.select(csv_line(*[df[c] for c in cols]).alias("value"))
+    header.unionAll(lines).write.mode(save_mode(spark, path)).option("lineSep", "\n").text(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` back with a fixed schema."""
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)

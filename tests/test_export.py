@@ -31,10 +31,11 @@ def test_export_lines_small(spark):
     assert set(lines) == {1, 2, 3, 4}
 
 
-def test_csv_writer_matches_lines(spark, tmp_path):
+def test_spark_csv_writer_matches_lines(spark, tmp_path):
+    from quarry.sources.files import write_csv
     exported = ex.export_users(*_small(spark))
     out = str(tmp_path / "csv")
-    ex.write_export(exported, out)
+    write_csv(exported, out)
     header = ",".join(ex.EXPORT_COLUMNS) + "\n"
     body = ""
     for part in sorted((tmp_path / "csv").glob("part-*.csv")):
@@ -52,11 +53,30 @@ def test_csv_writer_matches_lines(spark, tmp_path):
     assert back.count() == 4
 
 
+def test_export_file_has_one_header(spark, tmp_path):
+    exported = ex.export_users(*_small(spark)).repartition(3)
+    out = tmp_path / "export"
+    ex.write_export(exported, str(out))
+    text = "".join(p.read_text() for p in sorted(out.glob("part-*")))
+    header = ",".join(ex.EXPORT_COLUMNS) + "\n"
+    assert text.startswith(header) and text.count(header) == 1
+    expected = sorted(r.line for r in ex.export_lines(exported).collect())
+    body = text[len(header):]
+    for line in expected:
+        assert line + "\n" in body
+    assert len(body) == sum(len(line) + 1 for line in expected)
+
+
 def test_user_export_matches_sql(spark, sf001, tmp_path):
     df = ex.user_export(spark, sf001, str(tmp_path / "out"))
     n = assert_same_rows(df, sf001, ex.USER_EXPORT_SQL)
     users = spark.read.parquet(sf001 + "/export_users.parquet").count()
     assert n == users
+    text = "".join(p.read_text() for p in sorted((tmp_path / "out").glob("part-*")))
+    header = ",".join(ex.EXPORT_COLUMNS) + "\n"
+    assert text.startswith(header) and text.count(header) == 1
+    lines = sorted(r.line for r in ex.user_export_csv_lines(spark, sf001).collect())
+    assert len(text) - len(header) == sum(len(line) + 1 for line in lines)
 
 
 def test_csv_lines_match_sql(spark, sf001):
