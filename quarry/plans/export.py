@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import csv_line
 from quarry.operators.reduce import attach, children_of, latest_per_key
 from quarry.session import run_folder
-from quarry.sources.files import write_csv, write_csv_text
+from quarry.sources.files import write_csv_text
 from quarry.sources.ranged import assign_ranges, read_ranged
 from quarry.sources.tables import read_table
 
@@ -68,15 +68,15 @@ def user_export(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 
 def export_from_jdbc(spark: SparkSession, url: str, out: str, partitions: int = 4,
-                     properties: dict | None = None, tables: tuple[str, str, str] = ("users", "orders", "addresses"),
-                     single_file: bool = False) -> DataFrame:
+                     properties: dict | None = None,
+                     tables: tuple[str, str, str] = ("users", "orders", "addresses")) -> DataFrame:
     """Export straight from a relational database: each table is read as
     disjoint ranges of ``ret_unique_id`` in parallel (one bounds query, then
     one range query per task), children are reduced and joined in Spark, and
-    the CSV replaces ``out``.  Returns the exported rows."""
+    the CSV is written to the new folder ``out``.  Returns the exported rows."""
     users, orders, addresses = (read_ranged(spark, url, t, "ret_unique_id", partitions, properties) for t in tables)
     exported = export_users(users, orders, addresses)
-    write_csv(exported, out, single_file=single_file)
+    write_export(exported, out)
     return exported
 
 
