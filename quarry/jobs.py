@@ -27,6 +27,7 @@ JOBS: dict[str, Job] = {
     "user_daily_usage": reports.user_daily_usage,
     "hourly_activity": reports.hourly_activity,
     "health_scorecard": health.health_scorecard,
+    "accounting_health": health.accounting_health,
     "repeated_stat_intervals": reports.repeated_stat_intervals,
     # Periods
     "plan_filter": periods.plan_filter_rows,

@@ -58,19 +58,36 @@ def checklist(spark: SparkSession) -> DataFrame:
 
 
 def grade(metrics: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each metric row with its rule's target and a status: ok, warn, fail, info or n/a."""
-    # A companion rate is another metric of the same subsystem and day: a
-    # window over the day's metrics (a handful of rows) picks it up, instead
-    # of joining the metric table to itself.  The rule table is small and
-    # fixed, so its rate metric names are read once.
+    """Each metric row with its rule's target and a status: ok, warn, fail, info or n/a.
+
+    The rule table is a fixed checklist of a few rows, so it is read once and
+    applied as column expressions: grading needs no join and no shuffle
+    beyond a window over each subsystem-day's handful of metrics for the
+    companion rates.  Metrics without a rule are left out.
+    """
+    checklist_rows = rules.collect()
+
+    def rule_value(field: str, dtype: str):
+        out = F.lit(None).cast(dtype)
+        for r in checklist_rows:
+            if r[field] is not None:
+                out = F.when(F.col("metric") == r["metric"], F.lit(r[field]).cast(dtype)).otherwise(out)
+        return out
+
+    # A companion rate is another metric of the same subsystem and day.
     day = Window.partitionBy("subsystem_id", "report_date")
-    names = sorted({r["rate_metric"] for r in rules.select("rate_metric").where("rate_metric IS NOT NULL")
-                    .distinct().collect()})
     rate = F.lit(None).cast("double")
-    for name in names:
-        rate = F.when(F.col("rate_metric") == name,
-                      F.max(F.when(F.col("metric") == name, F.col("value"))).over(day)).otherwise(rate)
-    r = metrics.join(F.broadcast(rules), "metric", "left").withColumn("_rate", rate).where(F.col("check").isNotNull())
+    for r in checklist_rows:
+        if r["rate_metric"] is not None:
+            rate = F.when(F.col("metric") == r["metric"],
+                          F.max(F.when(F.col("metric") == r["rate_metric"], F.col("value"))).over(day)).otherwise(rate)
+    r = (metrics.withColumn("check", rule_value("check", "string"))
+                .withColumn("ok", rule_value("ok", "double")).withColumn("warn", rule_value("warn", "double"))
+                .withColumn("fail_status", rule_value("fail_status", "string"))
+                .withColumn("min_rate", rule_value("min_rate", "double"))
+                .withColumn("target", rule_value("target", "string"))
+                .withColumn("_rate", rate)
+                .where(F.col("metric").isin(*[x["metric"] for x in checklist_rows])))
     v, ok, warn = F.col("value"), F.col("ok"), F.col("warn")
     low_rate = F.col("min_rate").isNotNull() & (F.coalesce(F.col("_rate"), F.lit(0.0)) < F.col("min_rate"))
     graded = (F.when(F.col("check") == "info", F.lit("info"))
@@ -104,6 +121,27 @@ def stat_metrics(stats: DataFrame) -> DataFrame:
     return wide.unpivot(["subsystem_id", "report_date"], list(metrics), "metric", "value")
 
 
+def accounting_metrics(acct: DataFrame) -> DataFrame:
+    """Daily checklist metrics from thread accounting, long form.
+
+    ``unaccounted_class2_pct`` is the share of class 2 elapsed time that is
+    neither class 2 CPU nor class 3 wait: 100 * (S class2_elapsed -
+    S class2_cpu_total - S class3_elapsed) / S class2_elapsed per subsystem
+    and day (one aggregate, partial before the shuffle).
+    """
+    day = acct.groupBy("subsystem_id", F.to_date("begin_rec_tstamp").alias("report_date")).agg(
+        F.sum("class2_elapsed").alias("el"), F.sum("class2_cpu_total").alias("cpu"),
+        F.sum("class3_elapsed").alias("wait"))
+    value = pct(F.col("el") - F.col("cpu") - F.col("wait"), F.col("el")).cast("double")
+    return day.select("subsystem_id", "report_date", F.lit("unaccounted_class2_pct").alias("metric"),
+                      value.alias("value"))
+
+
+def accounting_health(spark: SparkSession, root: str) -> DataFrame:
+    """Every subsystem and day graded on unaccounted class 2 time from thread accounting."""
+    return grade(accounting_metrics(read_table(spark, root, "acct_general")), checklist(spark))
+
+
 def health_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Every subsystem, day and checklist metric available from the statistics table, graded."""
     return grade(stat_metrics(read_table(spark, root, "stat_general")), checklist(spark))
@@ -139,3 +177,14 @@ SELECT m.subsystem_id, m.report_date, m.metric, m.value, r.target,
   END AS status
 FROM m JOIN r USING (metric)
 """
+
+ACCOUNTING_HEALTH_SQL = f"""
+WITH d AS (SELECT subsystem_id, CAST(begin_rec_tstamp AS DATE) AS report_date, SUM(class2_elapsed) AS el,
+                  SUM(class2_cpu_total) AS cpu, SUM(class3_elapsed) AS wait
+           FROM acct_general GROUP BY 1, 2),
+m AS (SELECT subsystem_id, report_date, {pct_sql("el - cpu - wait", "el")} AS value FROM d)
+SELECT subsystem_id, report_date, 'unaccounted_class2_pct' AS metric, value,
+       'below 10% for high-priority work' AS target,
+       CASE WHEN value IS NULL THEN 'n/a' WHEN value < 10 THEN 'ok' ELSE 'fail' END AS status
+FROM m
+"""

@@ -34,3 +34,9 @@ def test_scorecard_matches_sql(spark, sf001, odd):
     from tests.compare import assert_same_rows
     for root in (sf001, odd):
         assert assert_same_rows(health.health_scorecard(spark, root), root, health.HEALTH_SCORECARD_SQL) > 0
+
+
+def test_accounting_health_matches_sql(spark, sf001, odd):
+    from tests.compare import assert_same_rows
+    for root in (sf001, odd):
+        assert assert_same_rows(health.accounting_health(spark, root), root, health.ACCOUNTING_HEALTH_SQL) > 0
