@@ -136,18 +136,18 @@ def allocate_to_version(spark: SparkSession, slots: DataFrame, types: DataFrame,
     return spark.read.parquet(path)
 
 
-def tin_allocation(spark: SparkSession, root: str) -> DataFrame:
-    """Fill open slots of types B and C from their pools (seed 42), written as a new table version."""
+def tin_allocation(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Fill open slots of types B and C from their pools (seed 42 by default), written as a new table version."""
     slots, types, pool = read_allocation_tables(spark, root)
-    return allocate_to_version(spark, slots, types, pool, run_folder(spark, "tin_allocation") + "/v1")
+    return allocate_to_version(spark, slots, types, pool, run_folder(spark, "tin_allocation") + "/v1", seed)
 
 
-def tin_allocation_resume(spark: SparkSession, root: str) -> DataFrame:
+def tin_allocation_resume(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Allocate, then rerun on the written table alone; the rerun assigns nothing new."""
     slots, types, pool = read_allocation_tables(spark, root)
     base = run_folder(spark, "tin_allocation_resume")
-    first = allocate_to_version(spark, slots, types, pool, base + "/v1")
-    return allocate_to_version(spark, first.select("seqno", "tino"), types, pool, base + "/v2")
+    first = allocate_to_version(spark, slots, types, pool, base + "/v1", seed)
+    return allocate_to_version(spark, first.select("seqno", "tino"), types, pool, base + "/v2", seed)
 
 
 def allocate_in_rounds(spark: SparkSession, slots: DataFrame, types: DataFrame, pool: DataFrame,
@@ -214,10 +214,12 @@ def allocate_in_rounds(spark: SparkSession, slots: DataFrame, types: DataFrame,
     return apply_pairs(typed, filled)
 
 
-def tin_allocation_rounds(spark: SparkSession, root: str) -> DataFrame:
-    """The allocation in bounded rounds (100,000 slots, 150,000 values per type and round)."""
+def tin_allocation_rounds(spark: SparkSession, root: str, seed: int = SEED, slots_per_round: int = SLOTS_PER_ROUND,
+                          values_per_round: int = VALUES_PER_ROUND) -> DataFrame:
+    """The allocation in bounded rounds (100,000 slots, 150,000 values per type and round by default)."""
     slots, types, pool = read_allocation_tables(spark, root)
-    return allocate_in_rounds(spark, slots, types, pool, run_folder(spark, "tin_allocation_rounds"))
+    return allocate_in_rounds(spark, slots, types, pool, run_folder(spark, "tin_allocation_rounds"), seed,
+                              slots_per_round=slots_per_round, values_per_round=values_per_round)
 
 
 def used_tins(spark: SparkSession, root: str) -> DataFrame:
