@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import uniform_int
 from quarry.functions.tin import (INVALID_EIN_PREFIXES, ITIN_GROUPS, VALID_EIN_PREFIXES, format_ssn,
-                                  invalid_ssn_flag, is_itin_group, itin_flag, ssn_reason, tin_kind,
-                                  valid_ein_prefix)
+                                  invalid_ssn_flag, is_itin_group, kind_from_reason, valid_ein_prefix,
+                                  with_ssn_reason)
 from quarry.sources.files import write_lines
 from quarry.sources.tables import read_table
 
@@ -28,13 +28,15 @@ SEED = 42
 
 def flag_itin(df: DataFrame, col: str = "tin", out: str = "is_itin") -> DataFrame:
     """Add ``out``: true for an ITIN, false for another well-formed value, null otherwise."""
-    return df.withColumn(out, itin_flag(F.col(col)))
+    r = F.col("_reason")
+    return (with_ssn_reason(df, col, "_reason")
+            .withColumn(out, F.when(~r.isin("null", "malformed"), r == "itin")).drop("_reason"))
 
 
 def flag_invalid_ssn(df: DataFrame, col: str = "tin", out: str = "is_invalid",
                      reason: str = "reason") -> DataFrame:
     """Add ``out`` (invalid SSN or not; null when null or malformed) and the first rule that applies."""
-    return df.withColumn(reason, ssn_reason(F.col(col))).withColumn(out, invalid_ssn_flag(F.col(reason)))
+    return with_ssn_reason(df, col, reason).withColumn(out, invalid_ssn_flag(F.col(reason)))
 
 
 def flag_ein(df: DataFrame, col: str = "tin", out: str = "valid_ein_prefix") -> DataFrame:
@@ -60,8 +62,7 @@ def ein_prefix_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def tin_profile_of(entities: DataFrame) -> DataFrame:
     """Checked and invalid counts per entity type (as stored) and reason."""
-    reason = ssn_reason(F.col("tin"))
-    return (entities.select("entity_type", reason.alias("reason"))
+    return (with_ssn_reason(entities.select("entity_type", "tin"))
                     .groupBy("entity_type", "reason")
                     .agg(F.count(F.lit(1)).alias("checked"),
                          F.count_if(invalid_ssn_flag(F.col("reason"))).alias("invalid")))
@@ -79,10 +80,10 @@ def tin_audit(entities: DataFrame) -> DataFrame:
     counts come from one aggregate joined back by value; a value shared by a
     large share of rows is a skewed join key that adaptive execution splits.
     """
-    norm = F.regexp_replace(F.col("tin"), "-", "")
-    rows = entities.select("id", "entity_type", "tin", norm.alias("_norm"))
+    norm = F.replace(F.col("tin"), F.lit("-"), F.lit(""))
+    rows = with_ssn_reason(entities.select("id", "entity_type", "tin", norm.alias("_norm")))
     counts = rows.where(F.col("_norm").isNotNull()).groupBy("_norm").agg(F.count(F.lit(1)).alias("_n"))
-    kind = tin_kind(F.col("tin"))
+    kind = kind_from_reason(F.col("reason"))
     type_ok = (F.when(F.col("entity_type") == "B", kind == "itin")
                 .when(F.col("entity_type") == "I", kind == "ssn"))
     return (rows.join(counts, "_norm", "left")
