@@ -23,9 +23,13 @@ def uniform_int(seed: int, field: str, lo: int, hi: int, *keys: Column | str) ->
 
 
 def pick(seed: int, field: str, values: list, *keys: Column | str) -> Column:
-    """One element of a literal list, chosen uniformly per row."""
+    """One element of a literal list, chosen uniformly per row.
+
+    The list is one array literal (not an array built from one literal per
+    element), which keeps generated code small when many lists are used.
+    """
     idx = uniform_int(seed, field, 1, len(values), *keys).cast("int")
-    return F.element_at(F.array(*[F.lit(v) for v in values]), idx)
+    return F.element_at(F.lit(list(values)), idx)
 
 
 def top_bits(h: Column, bits: int) -> Column:

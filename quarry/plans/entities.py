@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import pick, uniform_int
-from quarry.functions.tin import ITIN_GROUPS
+from quarry.functions.tin import ITIN_GROUPS, format_ssn, zero_pad
 from quarry.operators.rank import assign_identity, shuffled_rank
 from quarry.plans.identifiers import random_phone
 from quarry.session import exists, run_folder, work_root
@@ -193,15 +193,15 @@ def _ssn_from_index(p: Column) -> Column:
     area_idx = (p / (99 * 9999)).cast("long")
     area = F.when(area_idx + 1 >= 666, area_idx + 2).otherwise(area_idx + 1)
     rem = p % (99 * 9999)
-    return F.format_string("%03d%02d%04d", area, (rem / 9999).cast("long") + 1, rem % 9999 + 1)
+    return format_ssn(area, (rem / 9999).cast("long") + 1, rem % 9999 + 1, dashes=False)
 
 
 def _itin_from_index(p: Column) -> Column:
     per_area = len(ITIN_GROUPS) * 10_000
-    groups = F.array(*[F.lit(g) for g in ITIN_GROUPS])
+    groups = F.lit(ITIN_GROUPS)
     rem = p % per_area
-    return F.format_string("%03d%02d%04d", (p / per_area).cast("long") + 900,
-                           F.element_at(groups, (rem / 10_000).cast("int") + 1), rem % 10_000)
+    return format_ssn((p / per_area).cast("long") + 900, F.element_at(groups, (rem / 10_000).cast("int") + 1),
+                      rem % 10_000, dashes=False)
 
 
 def generate_entities(ids: DataFrame, seed: int = SEED, as_of: str = AS_OF,
@@ -220,40 +220,50 @@ def generate_entities(ids: DataFrame, seed: int = SEED, as_of: str = AS_OF,
     forced = None if entity_type is None else F.lit("B" if entity_type == "B" else "I")
     typed = ids.select("id").withColumn("entity_type", drawn if forced is None else forced)
     ranked = shuffled_rank(typed, "entity_type", "id", seed, "entity-tin", max_groups=len(ENTITY_TYPES))
-    is_b = F.col("entity_type") == "B"
-    first = pick(seed, "first", FIRST_NAMES, key)
-    last = pick(seed, "last", LAST_NAMES, key)
-    middle = F.when(uniform_int(seed, "has-middle", 1, 10, key) <= 7, pick(seed, "middle", FIRST_NAMES, key)) \
-        .otherwise(F.lit(""))
-    company = F.concat_ws(" ", pick(seed, "co-word", COMPANY_WORDS, key), pick(seed, "co-kind", COMPANY_KINDS, key),
-                          pick(seed, "co-suffix", COMPANY_SUFFIXES, key))
-    city = F.element_at(F.array(*[F.struct(F.lit(c).alias("c"), F.lit(s).alias("s"), F.lit(z).alias("z"))
-                                  for c, s, z in CITIES]),
-                        uniform_int(seed, "city", 1, len(CITIES), key).cast("int"))
-    domain = pick(seed, "domain", EMAIL_DOMAINS, key)
-    person_local = F.lower(F.concat_ws(".", first, last))
-    company_local = F.lower(F.regexp_replace(company, r"[^A-Za-z0-9]+", ""))
-    suffix = F.format_string("%04d", uniform_int(seed, "email-n", 0, 9999, key))
+    city_idx = uniform_int(seed, "city", 1, len(CITIES), key).cast("int")
+    city = F.struct(F.element_at(F.lit([c for c, _, _ in CITIES]), city_idx).alias("c"),
+                    F.element_at(F.lit([s for _, s, _ in CITIES]), city_idx).alias("s"),
+                    F.element_at(F.lit([z for _, _, z in CITIES]), city_idx).alias("z"))
     as_of_date = F.to_date(F.lit(as_of).cast("timestamp_ntz"))
-    birth = F.date_sub(as_of_date, uniform_int(seed, "birth", 18 * 365, 90 * 365, key).cast("int"))
-    founded = F.date_sub(as_of_date, uniform_int(seed, "founded", 0, 50 * 365, key).cast("int"))
-    created = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), uniform_int(seed, "created", 1, 365 * 86_400, key).cast("decimal(18,6)"))
+    # Every random draw is computed once in this projection; the next one
+    # only combines columns, so no draw is repeated inside a branch.
+    draws = ranked.select(
+        "id", "entity_type", "rank_no",
+        pick(seed, "first", FIRST_NAMES, key).alias("_first"),
+        pick(seed, "last", LAST_NAMES, key).alias("_last"),
+        F.when(uniform_int(seed, "has-middle", 1, 10, key) <= 7, pick(seed, "middle", FIRST_NAMES, key))
+         .otherwise(F.lit("")).alias("_middle"),
+        F.concat_ws(" ", pick(seed, "co-word", COMPANY_WORDS, key), pick(seed, "co-kind", COMPANY_KINDS, key),
+                    pick(seed, "co-suffix", COMPANY_SUFFIXES, key)).alias("_company"),
+        city.alias("_city"),
+        pick(seed, "domain", EMAIL_DOMAINS, key).alias("_domain"),
+        zero_pad(uniform_int(seed, "email-n", 0, 9999, key), 4).alias("_suffix"),
+        F.date_sub(as_of_date, uniform_int(seed, "birth", 18 * 365, 90 * 365, key).cast("int")).alias("_birth"),
+        F.date_sub(as_of_date, uniform_int(seed, "founded", 0, 50 * 365, key).cast("int")).alias("_founded"),
+        (F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(
+            F.lit(0), F.lit(0), F.lit(0),
+            uniform_int(seed, "created", 1, 365 * 86_400, key).cast("decimal(18,6)"))).alias("create_ts"),
+        random_phone(seed, key, formatted=False).alias("phone"),
+        F.concat_ws(" ", uniform_int(seed, "house", 1, 9999, key).cast("string"),
+                    pick(seed, "street", STREET_NAMES, key), pick(seed, "street-kind", STREET_KINDS, key))
+         .alias("street_address"),
+        zero_pad(uniform_int(seed, "zip", 1, 99, key), 2).alias("_zip"))
+    is_b = F.col("entity_type") == "B"
+    first, last, company = F.col("_first"), F.col("_last"), F.col("_company")
     tin = F.when(is_b, _itin_from_index(_permuted(F.col("rank_no"), ITIN_SPACE, seed, 2))) \
         .otherwise(_ssn_from_index(_permuted(F.col("rank_no"), SSN_SPACE, seed, 1)))
-    return ranked.select(
+    local = F.when(is_b, F.lower(F.regexp_replace(company, r"[^A-Za-z0-9]+", ""))) \
+        .otherwise(F.lower(F.concat_ws(".", first, last)))
+    return draws.select(
         "id", tin.alias("tin"), "entity_type",
         F.when(is_b, company).otherwise(F.concat_ws(" ", first, last)).alias("legal_name"),
-        F.when(~is_b, first).alias("first_name"), F.when(~is_b, middle).alias("middle_name"),
+        F.when(~is_b, first).alias("first_name"), F.when(~is_b, F.col("_middle")).alias("middle_name"),
         F.when(~is_b, last).alias("last_name"),
-        F.concat(F.when(is_b, company_local).otherwise(person_local), suffix, F.lit("@"), domain).alias("email"),
-        random_phone(seed, key, formatted=False).alias("phone"),
-        F.when(is_b, founded).otherwise(birth).alias("birthdate"),
-        F.format_string("%d %s %s", uniform_int(seed, "house", 1, 9999, key), pick(seed, "street", STREET_NAMES, key),
-                        pick(seed, "street-kind", STREET_KINDS, key)).alias("street_address"),
-        city["c"].alias("city"), city["s"].alias("state"),
-        F.concat(city["z"], F.format_string("%02d", uniform_int(seed, "zip", 1, 99, key))).alias("zip_code"),
-        F.lit(DEFAULT_COUNTRY).alias("country"), created.alias("create_ts"))
+        F.concat(local, F.col("_suffix"), F.lit("@"), F.col("_domain")).alias("email"),
+        "phone", F.when(is_b, F.col("_founded")).otherwise(F.col("_birth")).alias("birthdate"),
+        "street_address", F.col("_city")["c"].alias("city"), F.col("_city")["s"].alias("state"),
+        F.concat(F.col("_city")["z"], F.col("_zip")).alias("zip_code"),
+        F.lit(DEFAULT_COUNTRY).alias("country"), "create_ts")
 
 
 def gen_entities(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:

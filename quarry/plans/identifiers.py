@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import uniform_int
 from quarry.functions.tin import (INVALID_EIN_PREFIXES, ITIN_GROUPS, VALID_EIN_PREFIXES, format_ssn,
                                   invalid_ssn_flag, is_itin_group, kind_from_reason, valid_ein_prefix,
-                                  with_ssn_reason)
+                                  with_ssn_reason, zero_pad)
 from quarry.sources.files import write_lines
 from quarry.sources.tables import read_table
 
@@ -108,7 +108,7 @@ def random_ssn(seed: int, key: Column, dashes: bool = True) -> Column:
 
 def random_itin(seed: int, key: Column, dashes: bool = True) -> Column:
     """An ITIN: area 900-999, one of the 28 ITIN groups, serial 0-9999."""
-    groups = F.array(*[F.lit(g) for g in ITIN_GROUPS])
+    groups = F.lit(ITIN_GROUPS)
     group = F.element_at(groups, uniform_int(seed, "itin-group", 1, len(ITIN_GROUPS), key).cast("int"))
     return format_ssn(uniform_int(seed, "itin-area", 900, 999, key), group,
                       uniform_int(seed, "itin-serial", 0, 9999, key), dashes)
@@ -116,9 +116,9 @@ def random_itin(seed: int, key: Column, dashes: bool = True) -> Column:
 
 def random_ein(seed: int, key: Column) -> Column:
     """An EIN pp-sssssss with a valid prefix and any 7-digit serial."""
-    prefixes = F.array(*[F.lit(p) for p in VALID_EIN_PREFIXES])
+    prefixes = F.lit(VALID_EIN_PREFIXES)
     prefix = F.element_at(prefixes, uniform_int(seed, "ein-prefix", 1, len(VALID_EIN_PREFIXES), key).cast("int"))
-    return F.format_string("%s-%07d", prefix, uniform_int(seed, "ein-serial", 0, 9_999_999, key))
+    return F.concat(prefix, F.lit("-"), zero_pad(uniform_int(seed, "ein-serial", 0, 9_999_999, key), 7))
 
 
 NON_ITIN_GROUPS = [g for g in range(100) if g not in ITIN_GROUPS]
@@ -131,7 +131,7 @@ def random_invalid_ssn(seed: int, key: Column) -> Column:
     area = uniform_int(seed, "bad-area", 0, 999, key)
     any_group = uniform_int(seed, "bad-group", 0, 99, key)
     any_serial = uniform_int(seed, "bad-serial", 0, 9999, key)
-    non_itin = F.element_at(F.array(*[F.lit(g) for g in NON_ITIN_GROUPS]),
+    non_itin = F.element_at(F.lit(NON_ITIN_GROUPS),
                             uniform_int(seed, "bad-non-itin", 1, len(NON_ITIN_GROUPS), key).cast("int"))
     zero_group = uniform_int(seed, "bad-half", 0, 1, key) == 0
     group = (F.when(area.isin(0, 666), any_group).when(area >= 900, non_itin)
@@ -147,8 +147,9 @@ def random_phone(seed: int, key: Column, formatted: bool = True) -> Column:
     a = F.when(a >= 555, a + 1).otherwise(a)
     e = uniform_int(seed, "phone-exchange", 200, 999, key)
     n = uniform_int(seed, "phone-line", 0, 9999, key)
-    fmt = "(%03d) %03d-%04d" if formatted else "%03d%03d%04d"
-    return F.format_string(fmt, a, e, n)
+    if formatted:
+        return F.concat(F.lit("("), zero_pad(a, 3), F.lit(") "), zero_pad(e, 3), F.lit("-"), zero_pad(n, 4))
+    return F.concat(zero_pad(a, 3), zero_pad(e, 3), zero_pad(n, 4))
 
 
 def _per_entity(spark: SparkSession, root: str, name: str, value: Column) -> DataFrame:
@@ -234,7 +235,7 @@ def invalid_ssns_between(spark: SparkSession, lo: int, hi: int, partitions: int
     within = (F.when(area.isin(0, 666), group * 10_000 + serial)
                .when(area >= 900, _non_itin_rank(group) * 10_000 + serial)
                .when(group == 0, serial).otherwise(F.lit(10_000) + group - 1))
-    return n.where(invalid).select(F.format_string("%09d", F.col("id")).alias("tin"),
+    return n.where(invalid).select(zero_pad(F.col("id"), 9).alias("tin"),
                                    (_before_area(area) + within).alias("position"))
 
 
@@ -265,7 +266,7 @@ def invalid_ssns(spark: SparkSession, partitions: int | None = None, first: int
                .when(p < _MID_START, p - _666_START)
                .when(p < _HIGH_START, (p - _MID_START) % PER_AREA_OTHER)
                .otherwise((p - _HIGH_START) % PER_AREA_HIGH))
-    non_itin = F.array(*[F.lit(g) for g in NON_ITIN_GROUPS])
+    non_itin = F.lit(NON_ITIN_GROUPS)
     whole = (area == 0) | (area == 666)
     high = area >= 900
     group = (F.when(whole, (within / 10_000).cast("long"))
@@ -282,9 +283,9 @@ def invalid_eins(spark: SparkSession, partitions: int | None = None) -> DataFram
     """
     total = len(INVALID_EIN_PREFIXES) * 10_000_000
     n = spark.range(0, total, numPartitions=partitions) if partitions else spark.range(0, total)
-    prefixes = F.array(*[F.lit(p) for p in INVALID_EIN_PREFIXES])
+    prefixes = F.lit(INVALID_EIN_PREFIXES)
     prefix = F.element_at(prefixes, ((F.col("id") / 10_000_000).cast("int") + 1))
-    return n.select(F.concat(prefix, F.lit("-"), F.format_string("%07d", F.col("id") % 10_000_000)).alias("tin"),
+    return n.select(F.concat(prefix, F.lit("-"), zero_pad(F.col("id") % 10_000_000, 7)).alias("tin"),
                     F.col("id").alias("position"))
 
 
@@ -312,8 +313,8 @@ def invalid_ssn_corpus(spark: SparkSession, target: int, seed: int = SEED) -> Da
         return ssns
     key = F.col("id")
     letter = F.expr(f"char(65 + pmod(xxhash64({int(seed)}, 'pad-letter', id), 26))")
-    pad = spark.range(shortfall).select(F.concat(letter, F.format_string(
-        "%08d", uniform_int(seed, "pad-digits", 0, 99_999_999, key))).alias("tin"))
+    pad = spark.range(shortfall).select(
+        F.concat(letter, zero_pad(uniform_int(seed, "pad-digits", 0, 99_999_999, key), 8)).alias("tin"))
     return ssns.unionByName(pad)
 
 
