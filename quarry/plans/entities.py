@@ -219,16 +219,18 @@ def generate_entities(ids: DataFrame, seed: int = SEED, as_of: str = AS_OF,
     drawn = F.when(uniform_int(seed, "type", 0, 1, key) == 0, F.lit("I")).otherwise(F.lit("B"))
     forced = None if entity_type is None else F.lit("B" if entity_type == "B" else "I")
     typed = ids.select("id").withColumn("entity_type", drawn if forced is None else forced)
-    ranked = shuffled_rank(typed, "entity_type", "id", seed, "entity-tin", max_groups=len(ENTITY_TYPES))
     city_idx = uniform_int(seed, "city", 1, len(CITIES), key).cast("int")
     city = F.struct(F.element_at(F.lit([c for c, _, _ in CITIES]), city_idx).alias("c"),
                     F.element_at(F.lit([s for _, s, _ in CITIES]), city_idx).alias("s"),
                     F.element_at(F.lit([z for _, _, z in CITIES]), city_idx).alias("z"))
     as_of_date = F.to_date(F.lit(as_of).cast("timestamp_ntz"))
-    # Every random draw is computed once in this projection; the next one
-    # only combines columns, so no draw is repeated inside a branch.
-    draws = ranked.select(
-        "id", "entity_type", "rank_no",
+    # Every random draw is computed once in this projection; the final one
+    # only combines columns, so no draw is repeated inside a branch.  The
+    # draws are taken before the seeded rank, whose shuffle separates them
+    # from the final projection: two moderate generated methods instead of
+    # one too large for the JIT compiler.
+    draws = typed.select(
+        "id", "entity_type",
         pick(seed, "first", FIRST_NAMES, key).alias("_first"),
         pick(seed, "last", LAST_NAMES, key).alias("_last"),
         F.when(uniform_int(seed, "has-middle", 1, 10, key) <= 7, pick(seed, "middle", FIRST_NAMES, key))
@@ -248,6 +250,7 @@ def generate_entities(ids: DataFrame, seed: int = SEED, as_of: str = AS_OF,
                     pick(seed, "street", STREET_NAMES, key), pick(seed, "street-kind", STREET_KINDS, key))
          .alias("street_address"),
         zero_pad(uniform_int(seed, "zip", 1, 99, key), 2).alias("_zip"))
+    draws = shuffled_rank(draws, "entity_type", "id", seed, "entity-tin", max_groups=len(ENTITY_TYPES))
     is_b = F.col("entity_type") == "B"
     first, last, company = F.col("_first"), F.col("_last"), F.col("_company")
     tin = F.when(is_b, _itin_from_index(_permuted(F.col("rank_no"), ITIN_SPACE, seed, 2))) \
