@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of a text column holding about ``most`` bytes each (one row at least)."""
-    lengths = np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0), dtype=np.int64)
+    lengths = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
     start, total = 0, 0
     for i, n in enumerate(lengths):
         if i > start and total + n > most:
@@ -59,7 +60,22 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         yield start, len(lengths)
 
 
-def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def gap_table(kept: str | None = None) -> np.ndarray:
+    """Which of the 256 bytes part words: the blank and tab to carriage return, or all
+    ASCII but the characters of ``kept``."""
+    table = np.zeros(256, bool)
+    if kept is None:
+        table[[32, *range(9, 14)]] = True
+    else:
+        table[:128] = True
+        table[[ord(c) for c in kept]] = False
+    return table
+
+
+GAPS = gap_table()
+
+
+def word_spans(texts: pa.Array, gaps: np.ndarray = GAPS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(data, starts, ends, first)`` of a text column.
 
     ``data`` holds the bytes of all texts, each followed by a blank; word ``k``
@@ -68,7 +84,7 @@ def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     """
     parts = [b"" if t is None else t.encode() for t in texts.to_pylist()]
     data = np.frombuffer(b" ".join([*parts, b""]), dtype=np.uint8)
-    gap = (data == 32) | ((data >= 9) & (data <= 13))
+    gap = gaps[data]
     edge = np.flatnonzero(np.diff(np.concatenate(([True], gap, [True]))))
     starts, ends = edge[0::2], edge[1::2]
     text_ends = np.cumsum([len(p) + 1 for p in parts]) if parts else np.zeros(0, np.int64)
