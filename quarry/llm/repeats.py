@@ -18,8 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quarry.llm.words import doubled, hashed_words, inside_rows, mix, text_slices, windows
+from quarry.llm.words import doubled, hashed_words, inside_rows, mix, text_slices, windows, word_array, word_spans
 from quarry.session import run_folder
 from quarry.sources.tables import read_table
 
@@ -152,38 +153,47 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW, first_length: int = F
     return spark.read.parquet(f"{folder}/{window}")
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each document without the words of windows that start earlier in the corpus.
 
-    Columns: doc_id, n_words, n_removed, kept_text (the words left, joined by
-    one blank).  Every window is judged on the input.  Null texts have no words.
+    Columns: doc_id, those named in ``carry``, n_words, n_removed, kept_text.
+    Every window is judged on the input.  White space between words that stay
+    together is kept; a gap left by removed words becomes one blank.  Null
+    texts have no words and become empty.
     """
-    marked = docs.select("doc_id", "text").join(repeated_starts(docs, window), "doc_id", "left")
+    base = docs.select("doc_id", *carry, "text")
+    marked = base.join(repeated_starts(docs, window), "doc_id", "left")
+    kept = ("doc_id", *carry)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_slices(batch.column("text")):
                 part = batch.slice(a, b - a)
-                totals, removed, texts = [], [], []
-                for text, starts in zip(part.column("text").to_pylist(), part.column("starts")):
-                    words = (text or "").encode().split()
-                    change = np.zeros(len(words) + 1, np.int64)
-                    if starts.is_valid:
-                        at = np.asarray(starts.values)
-                        np.add.at(change, at, 1)
-                        np.add.at(change, at + window, -1)
-                    gone = np.cumsum(change)[:-1] > 0
-                    totals.append(len(words))
-                    removed.append(int(gone.sum()))
-                    texts.append(b" ".join(w for w, g in zip(words, gone.tolist()) if not g).decode())
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column("doc_id"), "n_words": pa.array(totals, pa.int64()),
-                    "n_removed": pa.array(removed, pa.int64()), "kept_text": pa.array(texts, pa.string())})
-
-    return marked.mapInArrow(clean, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
+                texts, lists = part.column("text").to_pylist(), part.column("starts")
+                data, begins, ends, first = word_spans(part.column("text"))
+                rows = np.repeat(np.arange(b - a), np.asarray(pc.fill_null(pc.list_value_length(lists), 0)))
+                at = np.asarray(lists.flatten()).astype(np.int64) + first[rows]
+                change = np.bincount(at, minlength=len(begins) + window + 1) - np.bincount(
+                    at + window, minlength=len(begins) + window + 1)
+                gone = np.cumsum(change)[:len(begins)] > 0
+                removed = np.add.reduceat(np.append(gone, False).astype(np.int64), first[:-1]) * (np.diff(first) > 0)
+                for i in np.flatnonzero(removed):
+                    stay = ~gone[first[i]:first[i + 1]]
+                    edge = np.flatnonzero(np.diff(np.concatenate(([False], stay, [False]))))
+                    runs = zip(begins[first[i] + edge[0::2]], ends[first[i] + edge[1::2] - 1])
+                    texts[i] = b" ".join(data[x:y].tobytes() for x, y in runs).decode()
+                yield pa.RecordBatch.from_arrays(
+                    [*[part.column(c) for c in kept], pa.array(np.diff(first), pa.int64()),
+                     pa.array(removed, pa.int64()), pa.array([t or "" for t in texts], pa.string())],
+                    [*kept, "n_words", "n_removed", "kept_text"])
+
+    schema = StructType([base.schema[c] for c in kept]).add("n_words", "long").add("n_removed", "long").add(
+        "kept_text", "string")
+    return marked.mapInArrow(clean, schema)
 
 
 def without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """Remove repeated passages of 20 words and more from all documents."""
+    words = F.concat_ws(" ", word_array(F.col("kept_text")))
     return remove_repeats(read_table(spark, tables, "documents")).select(
-        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+        "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

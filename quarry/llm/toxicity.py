@@ -169,17 +169,19 @@ def lookup(features: np.ndarray, rows: np.ndarray, found: np.ndarray) -> tuple[n
     return rows[known], place[known]
 
 
+def _scores(texts: pa.Array, m: ToxicityModel) -> np.ndarray:
+    rows, places = lookup(m.features, *text_features(texts))
+    return 1 / (1 + np.exp(-np.maximum(np.bincount(rows, m.weights[places], len(texts)) + m.bias, -700)))
+
+
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id, score (0 to 1) and predicted (1 from 0.3 on) of every whole text; null counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
         for batch in batches:
             for a, b in text_slices(batch.column("text")):
-                rows, places = lookup(m.features, *text_features(batch.column("text").slice(a, b - a)))
-                sums = np.bincount(rows, m.weights[places], b - a) + m.bias
-                p = 1 / (1 + np.exp(-np.maximum(sums, -700)))
+                p = _scores(batch.column("text").slice(a, b - a), shared.value)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").slice(a, b - a), "score": pa.array(p, pa.float64()),
                     "predicted": pa.array((p >= THRESHOLD).astype(np.int32))})
@@ -187,6 +189,20 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(scored, "doc_id bigint, score double, predicted int")
 
 
+def accepted(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The documents that are not predicted toxic, unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in text_slices(batch.column(place)):
+                part = batch.slice(a, b - a)
+                yield part.filter(pa.array(_scores(part.column(place), shared.value) < THRESHOLD))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def fitted_on(spark: SparkSession, tables: str, docs: DataFrame) -> ToxicityModel:
     """A model fitted on the labelled three quarters of ``docs``."""
     labels = read_table(spark, tables, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
