@@ -171,7 +171,8 @@ def lookup(features: np.ndarray, rows: np.ndarray, found: np.ndarray) -> tuple[n
 
 def _scores(texts: pa.Array, m: ToxicityModel) -> np.ndarray:
     rows, places = lookup(m.features, *text_features(texts))
-    return 1 / (1 + np.exp(-np.maximum(np.bincount(rows, m.weights[places], len(texts)) + m.bias, -700)))
+    sums = np.bincount(rows, m.weights[places], len(texts)) + m.bias
+    return np.where(sums > -700, 1 / (1 + np.exp(-np.maximum(sums, -700))), 0.0)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
