@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.links import components, in_cells, roots
-from quarry.llm.words import hashed_words, inside_rows, mix, text_slices, windows
+from quarry.llm.words import distinct_in_rows, hashed_words, inside_rows, mix, text_slices, windows
 from quarry.session import run_folder
 from quarry.sources.tables import read_table
 
@@ -55,8 +55,8 @@ def shingle_sets(texts: pa.Array, n: int = SHINGLE) -> tuple[np.ndarray, np.ndar
                 whole = mix(whole * np.uint64(0x100000001B3) + h[first[short] + j])
             found.append(whole)
             owners.append(short)
-    pairs = np.unique(np.rec.fromarrays([np.concatenate(owners), np.concatenate(found)], names="row,shingle"))
-    return np.ascontiguousarray(pairs["shingle"]), np.searchsorted(pairs["row"], np.arange(len(texts) + 1))
+    owners, shingles = distinct_in_rows(np.concatenate(owners), np.concatenate(found))
+    return shingles, np.searchsorted(owners, np.arange(len(texts) + 1))
 
 
 def band_hashes(shingles: np.ndarray, first: np.ndarray, bands: int, rows: int = ROWS) -> np.ndarray:

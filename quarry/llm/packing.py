@@ -43,17 +43,19 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.split(" ") for t in (" ".join(t.split()) for t in texts)]
+        # Bytes split at ASCII white space only; the tokenizer sees any other inside its word.
+        split = [t.encode().split() for t in texts]
         new = list({w for words in split for w in words} - self.known.keys())
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
             new = list({w for words in split for w in words})
         for i in range(0, len(new), 10_000):
             part = new[i:i + 10_000]
-            for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+            for word, e in zip(part, self.tokenizer.encode_batch_fast(
+                    [w.decode() for w in part], add_special_tokens=False)):
                 self.known[word] = np.array(e.ids, "<u4").tobytes()
         known = self.known
         return [np.frombuffer(b"".join([known[w] for w in words]), "<u4") for words in split]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.language import bounded_sample, held_out
-from quarry.llm.words import gap_table, hash_words, text_slices, word_spans
+from quarry.llm.words import distinct_in_rows, gap_table, hash_words, text_slices, word_spans
 from quarry.session import run_folder
 from quarry.sources.tables import read_table
 
@@ -55,7 +55,7 @@ class ToxicityModel:
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """``(rows, features)``: hashes of each text's lower-case words and word beginnings, each once."""
+    """``(rows, features)``: hashes of each text's lower-case words and word beginnings, as often as they occur."""
     data, starts, ends, first = word_spans(pc.utf8_lower(texts), _GAPS)
     rows = np.repeat(np.arange(len(texts)), np.diff(first))
     found, owners = [hash_words(data, starts, ends)], [rows]
@@ -63,9 +63,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         longer = ends - starts > n
         found.append(hash_words(data, starts[longer], starts[longer] + n) ^ np.uint64(n))
         owners.append(rows[longer])
-    pairs = np.rec.fromarrays([np.concatenate(owners), np.concatenate(found).view(np.int64)], names="row,feature")
-    pairs = np.unique(pairs)
-    return pairs["row"], pairs["feature"]
+    return np.concatenate(owners), np.concatenate(found).view(np.int64)
 
 
 def swap_identities(text: str) -> str:
@@ -86,7 +84,8 @@ def training_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             twins = pa.array([swap_identities(t) for t in texts.to_pylist()], pa.string())
             yield pa.RecordBatch.from_pydict({
                 "toxic": batch.column("toxic").slice(a, b - a),
-                "features": _lists(*text_features(texts), b - a), "twin": _lists(*text_features(twins), b - a)})
+                "features": _lists(*distinct_in_rows(*text_features(texts)), b - a),
+                "twin": _lists(*distinct_in_rows(*text_features(twins)), b - a)})
 
 
 def fit_weights(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, pairs: tuple, n_features: int,
@@ -170,7 +169,7 @@ def lookup(features: np.ndarray, rows: np.ndarray, found: np.ndarray) -> tuple[n
 
 
 def _scores(texts: pa.Array, m: ToxicityModel) -> np.ndarray:
-    rows, places = lookup(m.features, *text_features(texts))
+    rows, places = distinct_in_rows(*lookup(m.features, *text_features(texts)))
     sums = np.bincount(rows, m.weights[places], len(texts)) + m.bias
     return np.where(sums > -700, 1 / (1 + np.exp(-np.maximum(sums, -700))), 0.0)
 

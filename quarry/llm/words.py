@@ -135,3 +135,12 @@ def inside_rows(first: np.ndarray, length: int) -> np.ndarray:
     n = max(0, total - length + 1)
     row_end = np.repeat(first[1:], np.diff(first))[:n]
     return np.arange(n) + length <= row_end
+
+
+def distinct_in_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of row and value in order, each once."""
+    order = np.lexsort((values, rows))
+    rows, values = rows[order], values[order]
+    new = np.ones(len(rows), bool)
+    new[1:] = (rows[1:] != rows[:-1]) | (values[1:] != values[:-1])
+    return rows[new], values[new]
