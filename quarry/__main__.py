@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 
 from quarry.jobs import JOBS
-from quarry.session import get_session, save_mode
+from quarry.session import get_session, new_write
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
             parser.error(f"--set needs NAME=VALUE, got {item!r}")
         options[name] = int(value) if value.lstrip("-").isdigit() else value
     spark = get_session(app=f"quarry-{args.job}", master=args.master)
-    JOBS[args.job](spark, args.tables, **options).write.mode(save_mode(spark, args.out)).parquet(args.out)
+    new_write(JOBS[args.job](spark, args.tables, **options), args.out).parquet(args.out)
 
 
 if __name__ == "__main__":

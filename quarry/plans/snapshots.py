@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.session import exists, run_folder, save_mode
+from quarry.session import exists, run_folder, new_write
 from quarry.sources.tables import read_table
 
 MANIFEST_SCHEMA = "table_name string, tag string, kind string, created_at timestamp_ntz, row_count bigint"
@@ -46,7 +46,7 @@ def snapshot(spark: SparkSession, tables: dict[str, DataFrame], patterns: Sequen
     for name in chosen:
         path = f"{root}/{tag}/{name}"
         seen = Observation(f"copy_{name}_{uuid.uuid4().hex[:12]}")
-        tables[name].observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(save_mode(spark, path)).parquet(path)
+        new_write(tables[name].observe(seen, F.count(F.lit(1)).alias("rows")), path).parquet(path)
         rows.append((name, tag, "full", created_at, seen.get["rows"]))
     manifest = spark.createDataFrame(
         [(n, t, k, c, r) for n, t, k, c, r in rows],

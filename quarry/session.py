@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -91,10 +91,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-__all__ = ["get_session", "work_root", "run_folder", "local_path", "exists", "list_dirs", "visible_files",
-           "save_mode"]
-
-
 def visible_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder that readers see (not starting with ``_`` or ``.``)."""
     jvm = spark.sparkContext._jvm
@@ -119,3 +115,17 @@ def save_mode(spark: SparkSession, path: str) -> str:
     if visible_files(spark, path):
         raise FileExistsError(f"{path} already holds output; write to a new path")
     return "append"
+
+
+def new_write(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer for ``path`` in the mode of :func:`save_mode`.
+
+    Every write has an attempt number of its own, so that task output which a
+    stopped run left in the folder is never published with the new rows.
+    """
+    attempt = uuid.uuid4().int % 2_000_000_000 + 1
+    return df.write.mode(save_mode(df.sparkSession, path)).option("mapreduce.job.application.attempt.id", attempt)
+
+
+__all__ = ["get_session", "work_root", "run_folder", "local_path", "exists", "list_dirs", "visible_files",
+           "save_mode", "new_write"]

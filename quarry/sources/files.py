@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.text import csv_line
-from quarry.session import save_mode
+from quarry.session import new_write
 
 # Writer options that make Spark's CSV text match the export format: blanks are
 # kept, inner quotes are doubled (not backslash-escaped), null and empty both
@@ -48,7 +48,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     through one task; use it only when a consumer needs exactly one file.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode(save_mode(df.sparkSession, path)).options(**CSV_WRITE_OPTIONS).csv(path)
+    new_write(out, path).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def write_csv_text(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
@@ -63,7 +63,7 @@ def write_csv_text(df: DataFrame, path: str, columns: list[str] | None = None) -
     spark = df.sparkSession
     header = spark.createDataFrame([(",".join(cols),)], "value string").coalesce(1)
     lines = df.select(csv_line(*[df[c] for c in cols]).alias("value"))
-    header.unionAll(lines).write.mode(save_mode(spark, path)).option("lineSep", "\n").text(path)
+    new_write(header.unionAll(lines), path).option("lineSep", "\n").text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -77,7 +77,7 @@ def write_lines(df: DataFrame, column: str, path: str, rows_per_file: int | None
     ``rows_per_file`` caps the lines of each file (Spark rolls to a new file
     when a task reaches it); without it every task writes one file.
     """
-    writer = df.select(df[column].cast("string").alias("value")).write.mode(save_mode(df.sparkSession, path))
+    writer = new_write(df.select(df[column].cast("string").alias("value")), path)
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", int(rows_per_file))
     writer.text(path)
@@ -90,7 +90,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_version(df: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
     """Write a new, never-overwritten parquet table version at ``path``."""
-    writer = df.write.mode(save_mode(df.sparkSession, path))
+    writer = new_write(df, path)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     writer.parquet(path)

@@ -31,7 +31,7 @@ def assign_ranges(df: DataFrame, key: str, n: int) -> DataFrame:
     if lo is None:
         return df.withColumn("range_no", F.lit(None).cast("bigint")).limit(0)
     w = range_width(lo, hi, n)
-    return df.withColumn("range_no", F.floor((F.col(key) - F.lit(int(lo))) / F.lit(w)).cast("bigint"))
+    return df.withColumn("range_no", F.call_function("div", F.col(key) - F.lit(int(lo)), F.lit(w)).cast("bigint"))
 
 
 def read_ranged(spark: SparkSession, url: str, table: str, key: str, n: int,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.session import save_mode
+from quarry.session import new_write
 
 
 def table_path(root: str, name: str) -> str:
@@ -31,7 +31,7 @@ def write_partitioned(df: DataFrame, root: str, name: str, by: list[str],
     task): each task writes the partitions its own rows fall in.
     """
     path = table_path(root, name)
-    writer = df.write.mode(save_mode(df.sparkSession, path)).partitionBy(*by)
+    writer = new_write(df, path).partitionBy(*by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     writer.parquet(path)

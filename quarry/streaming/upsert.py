@@ -21,7 +21,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import exists, list_dirs, save_mode
+from quarry.session import exists, list_dirs, new_write
 
 COMPACT_EVERY = 50
 
@@ -50,9 +50,6 @@ def read_current(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFr
     if base_id is not None and not later:
         return spark.read.parquet(f"{table}/base/upto={base_id}")
     changes = spark.read.parquet(f"{table}/changes")
-    if base_id is None and len(later) == 1:
-        # One batch holds one row per key: it is the table.
-        return changes.drop("batch_id")
     if base_id is not None:
         base = spark.read.parquet(f"{table}/base/upto={base_id}").withColumn("batch_id", F.lit(base_id))
         changes = base.unionByName(changes.where(F.col("batch_id") > F.lit(base_id)))
@@ -65,7 +62,7 @@ def read_current(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFr
 def _write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Write ``df`` at ``path`` unless a committed write is already there."""
     if not exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode(save_mode(spark, path)).parquet(path)
+        new_write(df, path).parquet(path)
 
 
 def upsert_batch(spark: SparkSession, table: str, keys: Sequence[str], updated: DataFrame, batch_id: int,
