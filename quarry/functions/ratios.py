@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def _exact(c: Column) -> Column:
     # Counters are BIGINT and times DECIMAL(18,6).  DECIMAL(24,6) holds any
-    # realistic daily total and leaves Spark room for 10 decimal places when
-    # dividing, so rounding to 2 or 4 places sees the exact quotient.
+    # realistic daily total and leaves room for the factors of a rounded quotient.
     return c.cast("decimal(24,6)")
 
 
+def _rounded(num: Column, den: Column, factor: int, scale: int) -> Column:
+    """``factor * num / den`` rounded half up once, from the exact remainder; null for a zero ``den``."""
+    a = F.abs(_exact(num)) * F.lit(Decimal(2 * factor * 10**scale))
+    b = F.nullif(F.abs(_exact(den)), F.lit(0).cast("decimal(24,6)"))
+    steps = trunc_div(a + b, b * F.lit(Decimal(2)))
+    signed = F.when((num < 0) != (den < 0), -steps).otherwise(steps)
+    return (signed * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal(38,{scale})")
+
+
 def pct(num: Column, den: Column, guard: Column | None = None, scale: int = 2) -> Column:
     """``100 * num / den`` rounded half up to ``scale`` places.
 
@@ -20,13 +30,12 @@ def pct(num: Column, den: Column, guard: Column | None = None, scale: int = 2) -
     or not above zero.  A zero ``den`` behind a positive guard also gives null.
     """
     g = den if guard is None else guard
-    value = F.round(F.try_divide(_exact(num) * F.lit(100), _exact(den)), scale)
-    return F.when(num.isNotNull() & g.isNotNull() & (g > 0), value).cast(f"decimal(38,{scale})")
+    return F.when(num.isNotNull() & g.isNotNull() & (g > 0), _rounded(num, den, 100, scale))
 
 
 def round_div(num: Column, den: Column, scale: int = 2) -> Column:
     """``num / den`` rounded half up; null on a null or zero denominator."""
-    return F.round(F.try_divide(_exact(num), _exact(den)), scale).cast(f"decimal(38,{scale})")
+    return _rounded(num, den, 1, scale)
 
 
 def trunc_div(a: Column, b: Column) -> Column:

@@ -88,7 +88,7 @@ def invalid_ssn_flag(reason: Column) -> Column:
 
 def valid_ein_prefix(c: Column) -> Column:
     """True when a well-formed EIN has a valid prefix; null when null or malformed."""
-    ok = c.rlike(r"^[0-9]{9}$") | c.rlike(r"^[0-9]{2}-[0-9]{7}$")
+    ok = c.rlike(r"\A[0-9]{2}-?[0-9]{7}\z")
     return F.when(ok, ~F.substring(c, 1, 2).isin(*INVALID_EIN_PREFIXES))
 
 
