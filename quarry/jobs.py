@@ -23,6 +23,8 @@ JOBS: dict[str, Job] = {
     # Monitoring reports
     **{name: getattr(reports, name) for name in reports.DAILY_REPORTS},
     "daily_counter_rollup": reports.daily_counter_rollup,
+    "counter_anomalies": reports.counter_anomalies,
+    "connection_type_cpu": reports.connection_type_cpu,
     "top_packages": reports.top_packages,
     "user_daily_usage": reports.user_daily_usage,
     "hourly_activity": reports.hourly_activity,
@@ -45,7 +47,6 @@ JOBS: dict[str, Job] = {
     "free_tins": allocation.free_tins,
     "open_tin_slots": allocation.open_tin_slots,
     "allocation_audit": allocation.allocation_audit,
-    "bloom_free_tins": allocation.bloom_free_tins,
     "shuffled_rank": allocation.shuffled_slot_rank,
     "cross_type_tin_repeats": allocation.cross_type_tin_repeats,
     "filtered_slot_read": allocation.filtered_slot_read,

@@ -17,7 +17,6 @@ makes a stopped run resumable from the written table alone.
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Sequence
 
@@ -153,7 +152,7 @@ def tin_allocation_resume(spark: SparkSession, root: str, seed: int = SEED) -> D
 def allocate_in_rounds(spark: SparkSession, slots: DataFrame, types: DataFrame, pool: DataFrame,
                        folder: str, seed: int = SEED, entity_types: Sequence[str] = TYPES,
                        slots_per_round: int = SLOTS_PER_ROUND,
-                       values_per_round: int = VALUES_PER_ROUND, max_rounds: int | None = None) -> DataFrame:
+                       values_per_round: int = VALUES_PER_ROUND) -> DataFrame:
     """Bounded rounds: per type, the next ``slots_per_round`` open slots by seqno
     are paired with the next free values and only those pairs are written.
 
@@ -171,7 +170,8 @@ def allocate_in_rounds(spark: SparkSession, slots: DataFrame, types: DataFrame,
     """
     typed = _staged(typed_slots(slots, types), f"{folder}/typed")
     free = _staged(free_candidates(pool, used_values(typed, entity_types), entity_types), f"{folder}/free")
-    s_per, v_per = int(slots_per_round), int(values_per_round)
+    # A round takes no more slots than it has values for, so none is passed over.
+    s_per = v_per = min(int(slots_per_round), int(values_per_round))
     ranked_slots = (ordered_rank(open_slots(typed, entity_types), "entity_type", "seqno", "slot_rank")
                     .withColumn("round", F.floor((F.col("slot_rank") - 1) / s_per).cast("long")))
     ranked_slots, sizes = _staged_with_counts(ranked_slots.repartitionByRange("entity_type", "slot_rank")
@@ -184,9 +184,8 @@ def allocate_in_rounds(spark: SparkSession, slots: DataFrame, types: DataFrame,
                                                 f"{folder}/values", entity_types)
     consumed = {t: 0 for t in entity_types}
     active = [t for t in entity_types if sizes.get(t, 0) and free_n.get(t, 0)]
-    full = min(s_per, v_per)
     r = 0
-    while active and (max_rounds is None or r < max_rounds):
+    while active:
         pairs = None
         fills = {}
         for t in active:
@@ -205,7 +204,7 @@ def allocate_in_rounds(spark: SparkSession, slots: DataFrame, types: DataFrame,
         write_version(pairs, f"{folder}/round-{r:06d}")
         for t in list(active):
             consumed[t] += fills[t]
-        active = [t for t in active if fills[t] == full]
+        active = [t for t in active if fills[t] == s_per]
         r += 1
     done = [f"{folder}/round-{i:06d}" for i in range(r)]
     filled = spark.read.parquet(*done).select("seqno", F.col("tino").alias("_new")) if done else None
@@ -331,65 +330,6 @@ def filtered_slot_read(spark: SparkSession, root: str, entity_type: str = "B") -
     return read_table(spark, root, "tin_slot_types").where(F.col("entity_type") == F.lit(entity_type))
 
 
-# Bloom screening: a compact, approximate set of used values per type.
-
-def bloom_parameters(n: int, fpp: float) -> tuple[int, int]:
-    """Bits and hash count of a Bloom filter for ``n`` items at false positive rate ``fpp``."""
-    n = max(1, n)
-    m = max(64, int(math.ceil(-n * math.log(fpp) / (math.log(2) ** 2))))
-    k = max(1, int(round(m / n * math.log(2))))
-    return m, k
-
-
-def _positions(df: DataFrame, sizes: DataFrame, k: int, seed: int) -> DataFrame:
-    """Each value's k bit positions (double hashing), as word index and bit mask."""
-    h1 = seeded_hash(seed, "bloom-1", F.col("tino"))
-    h2 = seeded_hash(seed, "bloom-2", F.col("tino"))
-    idx = F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_i")
-    with_i = df.join(F.broadcast(sizes), "entity_type").select("*", h1.alias("_h1"), h2.alias("_h2"), idx)
-    # Reduce both hashes first so the double-hashing sum cannot overflow.
-    pos = F.pmod(F.pmod("_h1", F.col("_m")) + F.col("_i") * F.pmod("_h2", F.col("_m")), F.col("_m"))
-    return (with_i.select("entity_type", "tino", pos.alias("_pos"))
-                  .select("entity_type", "tino", F.shiftright("_pos", 6).alias("_word"),
-                          F.expr("shiftleft(CAST(1 AS BIGINT), CAST(_pos % 64 AS INT))").alias("_mask")))
-
-
-def bloom_screen(candidates: DataFrame, used: DataFrame, fpp: float = 0.01, seed: int = SEED) -> DataFrame:
-    """Candidates that a per-type Bloom filter of ``used`` says are certainly not used.
-
-    The filter is a table of 64-bit words per type (one ``bit_or`` aggregate),
-    1/64 of its bit count in rows; probing joins each candidate's k words to
-    it.  A Bloom filter has no false negatives, so no used value passes;
-    false positives drop at most about ``fpp`` of free values at capacity.
-    The per-type sizes come from one count per type of the types asked for.
-    """
-    spark = candidates.sparkSession
-    counts = {r["entity_type"]: r["n"] for r in
-              used.groupBy("entity_type").agg(F.count(F.lit(1)).alias("n")).collect()}
-    k = bloom_parameters(max(counts.values(), default=1), fpp)[1]
-    sizes = spark.createDataFrame([(t, bloom_parameters(n, fpp)[0]) for t, n in counts.items()],
-                                  "entity_type string, _m long")
-    words = (_positions(used, sizes, k, seed).groupBy("entity_type", "_word")
-             .agg(F.bit_or("_mask").alias("_bits")))
-    probe = _positions(candidates.join(F.broadcast(sizes.select("entity_type")), "entity_type", "left_semi"),
-                       sizes, k, seed)
-    hits = (probe.join(words, ["entity_type", "_word"], "left")
-                 .groupBy("entity_type", "tino")
-                 .agg(F.bool_and(F.coalesce(F.col("_bits").bitwiseAND(F.col("_mask")) != 0, F.lit(False)))
-                      .alias("_maybe_used")))
-    unscreened = candidates.join(F.broadcast(sizes.select("entity_type")), "entity_type", "left_anti")
-    return hits.where(~F.col("_maybe_used")).select("entity_type", "tino").unionByName(unscreened)
-
-
-def bloom_free_tins(spark: SparkSession, root: str) -> DataFrame:
-    """Free pool values screened by a Bloom filter of the used values (1% allowed error)."""
-    slots, types, pool = read_allocation_tables(spark, root)
-    used = used_values(typed_slots(slots, types))
-    values = (pool.where(F.col("entity_type").isin(*TYPES) & F.col("tino").isNotNull())
-                  .select("entity_type", "tino").distinct())
-    return bloom_screen(values, used)
-
-
 # Reference SQL (DuckDB) for the set-valued steps.
 
 _TYPED_SQL = ("SELECT s.seqno, s.tino, t.entity_type FROM tin_slots s "

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import pick, uniform_int
 from quarry.functions.tin import ITIN_GROUPS, format_ssn, zero_pad
 from quarry.operators.rank import assign_identity, shuffled_rank
+from quarry.operators.reduce import with_repeats
 from quarry.plans.identifiers import random_phone
 from quarry.session import exists, run_folder, work_root
 from quarry.sources.tables import read_table
@@ -79,14 +80,12 @@ def constraint_violations_of(df: DataFrame) -> DataFrame:
 def duplicate_keys_of(df: DataFrame) -> DataFrame:
     """Rows whose id, or whose non-null tin (exactly as stored), occurs more than once.
 
-    Each key is counted by one aggregate and joined back; a hot value is a
-    skewed join key that adaptive execution splits across tasks.
+    Each key is counted by one aggregate and joined back in parts, so a value
+    that many rows share is spread over tasks.
     """
     out = None
     for key in ("id", "tin"):
-        counts = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
-                    .where(F.col("occurrences") > 1))
-        part = df.select("id", key).join(counts, key).select(
+        part = with_repeats(df.select("id", key), key, "id", "occurrences", "inner").select(
             "id", F.lit(key).alias("key"), F.col(key).cast("string").alias("value"), "occurrences")
         out = part if out is None else out.unionByName(part)
     return out
@@ -186,6 +185,8 @@ def _permuted(rank: Column, space: int, seed: int, salt: int) -> Column:
     """Index ``rank - 1`` sent through an affine bijection of 0..space-1 (seeded)."""
     a = _coprime(space, 2_654_435_761 + seed * 97 + salt)
     b = (seed * 1_000_003 + salt) % space
+    rank = F.when(rank <= space, rank).otherwise(F.raise_error(F.lit(
+        f"more rows of one type than its {space} identifiers")).cast("long"))
     return F.pmod((rank - 1) * F.lit(a) + F.lit(b), F.lit(space))
 
 
@@ -212,7 +213,7 @@ def generate_entities(ids: DataFrame, seed: int = SEED, as_of: str = AS_OF,
     seeded rank (computed across many tasks) sent through an affine
     permutation of that type's identifier space, so SSNs of persons and ITINs
     of businesses never repeat (up to 888,931,098 persons and 28,000,000
-    businesses).  ``entity_type`` forces one type for every row: B makes
+    businesses; more rows than that raise an error).  ``entity_type`` forces one type for every row: B makes
     businesses, any other value persons.
     """
     key = F.col("id")

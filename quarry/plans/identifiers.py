@@ -18,6 +18,7 @@ from quarry.functions.hashing import uniform_int
 from quarry.functions.tin import (INVALID_EIN_PREFIXES, ITIN_GROUPS, VALID_EIN_PREFIXES, format_ssn,
                                   invalid_ssn_flag, is_itin_group, kind_from_reason, valid_ein_prefix,
                                   with_ssn_reason, zero_pad)
+from quarry.operators.reduce import with_repeats
 from quarry.sources.files import write_lines
 from quarry.sources.tables import read_table
 
@@ -77,18 +78,17 @@ def tin_audit(entities: DataFrame) -> DataFrame:
     """Kind of each identifier, whether it fits the entity type, and whether it repeats.
 
     A repeat is the same value with dashes removed in another row.  The
-    counts come from one aggregate joined back by value; a value shared by a
-    large share of rows is a skewed join key that adaptive execution splits.
+    counts come from one aggregate joined back in parts, so a value that many
+    rows share is spread over tasks.
     """
     norm = F.replace(F.col("tin"), F.lit("-"), F.lit(""))
     rows = with_ssn_reason(entities.select("id", "entity_type", "tin", norm.alias("_norm")))
-    counts = rows.where(F.col("_norm").isNotNull()).groupBy("_norm").agg(F.count(F.lit(1)).alias("_n"))
     kind = kind_from_reason(F.col("reason"))
     type_ok = (F.when(F.col("entity_type") == "B", kind == "itin")
                 .when(F.col("entity_type") == "I", kind == "ssn"))
-    return (rows.join(counts, "_norm", "left")
+    return (with_repeats(rows, "_norm", "id", "_n")
                 .select("id", "entity_type", kind.alias("kind"), type_ok.alias("type_ok"),
-                        F.coalesce(F.col("_n") > 1, F.lit(False)).alias("duplicate")))
+                        F.col("_n").isNotNull().alias("duplicate")))
 
 
 def entity_tin_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -269,6 +269,37 @@ def daily_counter_rollup(spark: SparkSession, root: str) -> DataFrame:
     return unpivot_counters(daily_counter_totals(stats), counter_columns(stats))
 
 
+def counter_scores(daily: DataFrame, days: int = 28) -> DataFrame:
+    """Daily counter totals with a score against the ``days`` calendar days before.
+
+    The score is the distance from the baseline's mean in sample standard
+    deviations; null without a total, with fewer than two baseline totals or
+    with equal ones.  One window per subsystem and counter.
+    """
+    before = (Window.partitionBy("subsystem_id", "counter").orderBy(F.unix_date("report_date"))
+              .rangeBetween(-days, -1))
+    value = F.col("total").cast("double")
+    spread = F.when(F.min("total").over(before) < F.max("total").over(before), F.stddev_samp(value).over(before))
+    mean = F.avg(value).over(before)
+    return daily.select("subsystem_id", "report_date", "counter", "total",
+                        F.count("total").over(before).alias("baseline_days"), mean.alias("baseline_mean"),
+                        ((value - mean) / spread).alias("score"))
+
+
+def counter_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Every counter's daily total scored against the subsystem's four weeks before."""
+    return counter_scores(daily_counter_rollup(spark, root))
+
+
+def connection_type_cpu(spark: SparkSession, root: str) -> DataFrame:
+    """Connection types ranked by SQL CPU (class 2) per subsystem and day; equal totals share a rank."""
+    day = F.col("begin_rec_tstamp").cast("date").alias("report_date")
+    totals = read_table(spark, root, "acct_general").groupBy("subsystem_id", day, "connect_type").agg(
+        F.count(F.lit(1)).alias("threads"), F.sum("class2_cpu_total").cast("decimal(38,6)").alias("sql_cpu"))
+    order = Window.partitionBy("subsystem_id", "report_date").orderBy(F.col("sql_cpu").desc_nulls_last())
+    return totals.withColumn("rank_no", F.when(F.col("sql_cpu").isNotNull(), F.rank().over(order)))
+
+
 def repeated_intervals(stats: DataFrame) -> DataFrame:
     """Statistics intervals recorded more than once per subsystem, with their count.
 
@@ -463,6 +494,23 @@ SELECT subsystem_id, report_date, counter, record_count, total
 FROM daily UNPIVOT INCLUDE NULLS (total FOR counter IN (COLUMNS(* EXCLUDE (subsystem_id, report_date, record_count))))
 """
 
+COUNTER_ANOMALIES_SQL = f"""
+SELECT subsystem_id, report_date, counter, total, count(total) OVER w AS baseline_days,
+       avg(total::DOUBLE) OVER w AS baseline_mean,
+       CASE WHEN min(total) OVER w < max(total) OVER w
+            THEN (total::DOUBLE - avg(total::DOUBLE) OVER w) / stddev_samp(total::DOUBLE) OVER w END AS score
+FROM ({DAILY_COUNTER_ROLLUP_SQL})
+WINDOW w AS (PARTITION BY subsystem_id, counter ORDER BY report_date
+             RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
+"""
+
+CONNECTION_TYPE_CPU_SQL = """
+SELECT *, CASE WHEN sql_cpu IS NOT NULL THEN
+       rank() OVER (PARTITION BY subsystem_id, report_date ORDER BY sql_cpu DESC NULLS LAST) END::INTEGER AS rank_no
+FROM (SELECT subsystem_id, begin_rec_tstamp::DATE AS report_date, connect_type, count(*) AS threads,
+             sum(class2_cpu_total)::DECIMAL(38,6) AS sql_cpu FROM acct_general GROUP BY ALL)
+"""
+
 TOP_PACKAGES_SQL = f"""
 SELECT *, CAST(row_number() OVER (ORDER BY pkg_cpu_time DESC NULLS FIRST, pck_collection_id ASC NULLS LAST,
                                   pck_id ASC NULLS LAST) AS INTEGER) AS rank_no

@@ -70,8 +70,7 @@ def test_resume_assigns_nothing(spark, sf001):
 def test_resume_after_stop(spark, sf001, tmp_path):
     slots, types, pool = al.read_allocation_tables(spark, sf001)
     _, orig = duck_rows(sf001, "SELECT seqno, tino FROM tin_slots")
-    part = al.allocate_in_rounds(spark, slots, types, pool, str(tmp_path / "stopped"), slots_per_round=50,
-                                 values_per_round=75, max_rounds=2)
+    part = al.allocate(slots, types, pool, limit=50)
     assert part.where("assigned").count() > 0
     done = al.allocate_to_version(spark, part.select("seqno", "tino"), types, pool, str(tmp_path / "done"))
     final = done.select("seqno", "entity_type", "tino").join(
@@ -80,6 +79,13 @@ def test_resume_after_stop(spark, sf001, tmp_path):
     check_laws(spark, sf001, final)
 
 
+def test_rounds_with_fewer_values_than_slots(spark, sf001, tmp_path):
+    slots, types, pool = al.read_allocation_tables(spark, sf001)
+    out = al.allocate_in_rounds(spark, slots, types, pool, str(tmp_path / "r"), slots_per_round=500,
+                                values_per_round=200)
+    check_laws(spark, sf001, out)
+
+
 def test_rounds(spark, sf001, tmp_path):
     slots, types, pool = al.read_allocation_tables(spark, sf001)
     out = al.allocate_in_rounds(spark, slots, types, pool, str(tmp_path / "r"), slots_per_round=100,
@@ -115,17 +121,6 @@ def test_shuffled_rank(spark, sf001):
     assert seqs != sorted(seqs)
 
 
-def test_bloom_free_tins(spark, sf001, odd):
-    for root in (sf001, odd):
-        got = [(r.entity_type, r.tino) for r in al.bloom_free_tins(spark, root).collect()]
-        _, free = duck_rows(root, al.FREE_TINS_SQL)
-        assert len(got) == len(set(got)) and set(got) <= set(free)
-        for t in al.TYPES:
-            n_free = sum(1 for ty, _ in free if ty == t)
-            n_got = sum(1 for ty, _ in got if ty == t)
-            assert n_free - n_got <= max(1, 0.02 * n_free), (t, n_free, n_got)
-
-
 def test_fill_nulls(spark):
     target = spark.createDataFrame([(1, "a"), (2, None), (3, None)], "seqno bigint, tino string")
     updates = spark.createDataFrame([(1, "x"), (2, "y"), (9, "z")], "seqno bigint, tino string")

@@ -14,7 +14,7 @@ def test_daily_reports_match_sql(spark, sf001, odd, name):
         assert n > 0
 
 
-@pytest.mark.parametrize("name", ["daily_counter_rollup", "top_packages", "user_daily_usage",
+@pytest.mark.parametrize("name", ["daily_counter_rollup", "counter_anomalies", "connection_type_cpu", "top_packages", "user_daily_usage",
                                   "hourly_activity"])
 def test_other_reports_match_sql(spark, sf001, odd, name):
     for root in (sf001, odd):
