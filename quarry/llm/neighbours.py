@@ -31,6 +31,8 @@ AUDITED = 256
 MIN_RECALL = 0.95
 # Edges are dropped where a neighbour is nearer to the target by this factor.
 ALPHA = 1.2
+# Queries that expand together; their frontier is what the search holds in memory.
+QUERIES_AT_ONCE = 64
 # The search also walks through vectors this much out of range.
 MARGIN = 0.05
 
@@ -114,23 +116,34 @@ def search(unit: np.ndarray, offsets: np.ndarray, edges: np.ndarray, threshold:
         step = step[c[step] > best[q[step]]]
         place[q[step]], best[q[step]] = to[step], c[step]
         moving = q[step]
-    seen = np.zeros((n, n), bool)
-    q, to = np.concatenate([np.arange(n)] * 2), np.concatenate([place, np.arange(n)])
     found = []
-    while len(q):
-        key = np.unique(q * n + to)
-        q, to = key // n, key % n
-        fresh = ~seen[q, to]
-        q, to = q[fresh], to[fresh]
-        seen[q, to] = True
-        c = cosine(q, to)
-        found.append(np.stack([q, to])[:, c >= threshold])
-        near = c >= threshold - margin
-        q, to = neighbours(q[near], to[near])
+    for start in range(0, n, QUERIES_AT_ONCE):
+        own = np.arange(start, min(n, start + QUERIES_AT_ONCE))
+        seen = np.zeros(len(own) * n, bool)
+        q, to = np.concatenate([own - start] * 2), np.concatenate([place[own], own])
+        while len(q):
+            new = np.zeros(len(own) * n, bool)
+            new[q * n + to] = True
+            new &= ~seen
+            seen |= new
+            q, to = np.divmod(np.flatnonzero(new), n)
+            c = cosine(q + start, to)
+            found.append(np.stack([q + start, to])[:, c >= threshold])
+            near = c >= threshold - margin
+            q, to = neighbours(q[near], to[near])
     q, to = np.concatenate(found, axis=1)
     return q[q != to], to[q != to]
 
 
+def first_common(own: np.ndarray, p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """The smallest shard that vectors ``p`` and ``q`` share, given each vector's shards."""
+    out = np.full(len(p), np.iinfo(np.int64).max)
+    for column in own.T:
+        shared = (own[q] == column[p][:, None]).any(axis=1)
+        out = np.where(shared, np.minimum(out, column[p]), out)
+    return out
+
+
 def shards(vectors: DataFrame, per_vector: int) -> DataFrame:
     """Each vector once for each of its ``per_vector`` nearest centroids: adds shard and shards (all of them)."""
     spark, n = vectors.sparkSession, vectors.count()
@@ -188,8 +201,7 @@ def found_links(vectors: DataFrame, threshold: float, per_vector: int, folder: s
         p, q = pairs // len(ids), pairs % len(ids)
         # A pair that shares several shards counts in the first of them, and in one cell of it.
         own = np.array(cell["shards"].combine_chunks().take(pa.array(order)).to_pylist())
-        common = np.where((own[p][:, :, None] == own[q][:, None, :]).any(axis=2), own[p], np.iinfo(np.int32).max)
-        counts = common.min(axis=1) == cell["shard"][0].as_py() if len(p) else np.zeros(0, bool)
+        counts = first_common(own, p, q) == cell["shard"][0].as_py()
         if cell["left"][0] != cell["right"][0]:
             counts &= block[p] != block[q]
         p, q = p[counts], q[counts]
