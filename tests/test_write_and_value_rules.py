@@ -44,7 +44,8 @@ def test_identifiers_do_not_start_over(spark):
 
 
 def test_rows_that_share_a_value_are_spread(spark):
-    df = spark.range(2_000).withColumn("v", F.when(F.col("id") % 2 == 0, F.lit("x")).when(F.col("id") > 5, F.col("id")))
+    alone = F.when(F.col("id") > 5, F.col("id").cast("string"))
+    df = spark.range(2_000).withColumn("v", F.when(F.col("id") % 2 == 0, F.lit("x")).otherwise(alone))
     got = with_repeats(df, "v", "id", "n")
     assert {(r.n, r["count"]) for r in got.groupBy("n").count().collect()} == {(1000, 1000), (None, 1000)}
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
