@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_hash, top_bits
+from quarry.session import run_folder
 
 BUCKET_BITS = 12
 
@@ -69,16 +70,20 @@ def ordered_rank(df: DataFrame, group: str, order: str, rank_col: str = "rank_no
     plus the row counts of the earlier slices of its group (a small table of
     one row per slice and group).  The row position comes from
     ``monotonically_increasing_id``, which numbers rows in partition order
-    after the sort; the caller should write the result before reusing it.
+    after the sort.  The slices are written once to the shared folder, because
+    counting and ranking must see the same ones and a sample may differ when
+    it is drawn again.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     sliced = (df.repartitionByRange(n, F.col(group), F.col(order))
                 .sortWithinPartitions(group, order)
                 .withColumn("_mid", F.monotonically_increasing_id()))
-    sliced = sliced.withColumn("_slice", F.shiftright("_mid", 33))
+    folder = run_folder(df.sparkSession, "slices")
+    sliced.withColumn("_slice", F.shiftright("_mid", 33)).write.parquet(folder)
+    sliced = df.sparkSession.read.parquet(folder)
     counts = sliced.groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(group, "_slice", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (sliced.join(F.broadcast(offsets), [group, "_slice"])
+    return (sliced.join(offsets, [group, "_slice"])
                   .withColumn(rank_col, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("bigint"))
                   .drop("_mid", "_slice", "_first", "_off"))

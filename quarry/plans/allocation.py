@@ -17,10 +17,9 @@ makes a stopped run resumable from the written table alone.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_hash
@@ -87,14 +86,6 @@ def _staged(df: DataFrame, path: str | None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _staged_with_counts(df: DataFrame, path: str, entity_types: Sequence[str]) -> tuple[DataFrame, dict]:
-    """``df`` staged at ``path``, with its row count per type observed during the write."""
-    seen = Observation(f"staged_{uuid.uuid4().hex[:12]}")
-    counts = [F.count_if(F.col("entity_type") == F.lit(t)).alias(t) for t in entity_types]
-    write_version(df.observe(seen, *counts), path)
-    return df.sparkSession.read.parquet(path), {t: int(seen.get[t]) for t in entity_types}
-
-
 def allocate(slots: DataFrame, types: DataFrame, pool: DataFrame, seed: int = SEED,
              entity_types: Sequence[str] = TYPES, staging: str | None = None,
              limit: int | None = None) -> DataFrame:
@@ -153,64 +144,29 @@ def allocate_in_rounds(spark: SparkSession, slots: DataFrame, types: DataFrame,
                        folder: str, seed: int = SEED, entity_types: Sequence[str] = TYPES,
                        slots_per_round: int = SLOTS_PER_ROUND,
                        values_per_round: int = VALUES_PER_ROUND) -> DataFrame:
-    """Bounded rounds: per type, the next ``slots_per_round`` open slots by seqno
-    are paired with the next free values and only those pairs are written.
+    """Bounded rounds: per type, the next open slots by seqno are paired with the next free values.
 
     The open slots are ranked by seqno and the free values put in seeded
-    random order once, both staged under ``folder`` sorted by rank.  Round r
-    of a type reads only its window of slots (ranks r*S+1 .. (r+1)*S) and the
-    next ``values_per_round`` unused values, pairs the slots in seeded random
-    order with those values, and writes the pairs as ``round-<r>``; values a
-    round leaves unused are the next round's.  A type stops when a round
-    fills fewer than ``min(slots_per_round, values_per_round)`` slots (it ran
-    out of open slots or free values) or nothing.  Every round is a small job
-    over its window, so the whole run costs one pass over the tables plus
-    the rounds' writes; a stopped run leaves complete rounds behind.  The
-    result is the slot table with every round's pairs applied.
+    random order once.  A round takes as many slots as it has values for, so
+    none is passed over: ``min(slots_per_round, values_per_round)``.  A slot's
+    round follows from its rank; within the round the slots are put in seeded
+    random order, and one join pairs all rounds.  The pairs are written under
+    ``folder`` sorted by round.  The number of jobs does not depend on the
+    number of rounds.
     """
+    size = min(int(slots_per_round), int(values_per_round))
     typed = _staged(typed_slots(slots, types), f"{folder}/typed")
     free = _staged(free_candidates(pool, used_values(typed, entity_types), entity_types), f"{folder}/free")
-    # A round takes no more slots than it has values for, so none is passed over.
-    s_per = v_per = min(int(slots_per_round), int(values_per_round))
-    ranked_slots = (ordered_rank(open_slots(typed, entity_types), "entity_type", "seqno", "slot_rank")
-                    .withColumn("round", F.floor((F.col("slot_rank") - 1) / s_per).cast("long")))
-    ranked_slots, sizes = _staged_with_counts(ranked_slots.repartitionByRange("entity_type", "slot_rank")
-                                              .sortWithinPartitions("entity_type", "slot_rank"),
-                                              f"{folder}/slots", entity_types)
-    ranked_values, free_n = _staged_with_counts(shuffled_rank(free, "entity_type", "tino", seed, "value",
-                                                              "value_rank", max_groups=len(entity_types))
-                                                .repartitionByRange("entity_type", "value_rank")
-                                                .sortWithinPartitions("entity_type", "value_rank"),
-                                                f"{folder}/values", entity_types)
-    consumed = {t: 0 for t in entity_types}
-    active = [t for t in entity_types if sizes.get(t, 0) and free_n.get(t, 0)]
-    r = 0
-    while active:
-        pairs = None
-        fills = {}
-        for t in active:
-            n_slots = min(s_per, sizes[t] - r * s_per)
-            n_values = min(v_per, free_n[t] - consumed[t])
-            fills[t] = max(0, min(n_slots, n_values))
-            window = ranked_slots.where((F.col("entity_type") == t) & (F.col("round") == r))
-            order = Window.partitionBy("entity_type").orderBy(seeded_hash(seed + r, "round-slot", F.col("seqno")),
-                                                               "seqno")
-            shuffled = window.withColumn("_pos", F.row_number().over(order) + F.lit(consumed[t]))
-            values = ranked_values.where((F.col("entity_type") == t) & (F.col("value_rank") > consumed[t])
-                                         & (F.col("value_rank") <= consumed[t] + fills[t]))
-            part = shuffled.join(values, (shuffled["entity_type"] == values["entity_type"])
-                                 & (shuffled["_pos"] == values["value_rank"])).select("seqno", "tino")
-            pairs = part if pairs is None else pairs.unionByName(part)
-        write_version(pairs, f"{folder}/round-{r:06d}")
-        for t in list(active):
-            consumed[t] += fills[t]
-        active = [t for t in active if fills[t] == s_per]
-        r += 1
-    done = [f"{folder}/round-{i:06d}" for i in range(r)]
-    filled = spark.read.parquet(*done).select("seqno", F.col("tino").alias("_new")) if done else None
-    if filled is None:
-        return typed.select("seqno", "entity_type", "tino", F.lit(False).alias("assigned"))
-    return apply_pairs(typed, filled)
+    ranked = ordered_rank(open_slots(typed, entity_types), "entity_type", "seqno", "slot_rank").withColumn(
+        "round", F.floor((F.col("slot_rank") - 1) / size).cast("long"))
+    order = Window.partitionBy("entity_type", "round").orderBy(
+        seeded_hash(seed, "round-slot", F.col("seqno")), "seqno")
+    dealt = ranked.withColumn("value_rank", F.col("round") * size + F.row_number().over(order))
+    values = shuffled_rank(free, "entity_type", "tino", seed, "value", "value_rank", max_groups=len(entity_types))
+    pairs = dealt.join(values, ["entity_type", "value_rank"]).select("round", "entity_type", "seqno", "tino")
+    done = _staged(pairs.repartitionByRange("round", "entity_type", "seqno")
+                   .sortWithinPartitions("round", "entity_type", "seqno"), f"{folder}/pairs")
+    return apply_pairs(typed, done.select("seqno", F.col("tino").alias("_new")))
 
 
 def tin_allocation_rounds(spark: SparkSession, root: str, seed: int = SEED, slots_per_round: int = SLOTS_PER_ROUND,

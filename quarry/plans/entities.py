@@ -20,8 +20,9 @@ from quarry.functions.tin import ITIN_GROUPS, format_ssn, zero_pad
 from quarry.operators.rank import assign_identity, shuffled_rank
 from quarry.operators.reduce import with_repeats
 from quarry.plans.identifiers import random_phone
-from quarry.session import exists, run_folder, work_root
+from quarry.session import run_folder, work_root
 from quarry.sources.tables import read_table
+from quarry.sources.versions import next_version, read_versions
 
 SEED = 42
 AS_OF = "2026-12-31 00:00:00"
@@ -110,10 +111,12 @@ def load_entities(staged: DataFrame, table: str, quarantine: str, as_of: str = A
     """Load clean staged rows into the entity table and quarantine the rest.
 
     A row is clean when it breaks no rule and no key (every row sharing a
-    repeated id or tin is quarantined).  Quarantined rows are written with
-    their broken rules and keys.  Ids already loaded or quarantined are
-    skipped, so a rerun loads nothing twice.  The flagged rows are
-    checkpointed to the shared folder so both writes read one computed
+    repeated id or tin is quarantined, and so is a row whose tin an earlier
+    load has stored).  Quarantined rows are written with their broken rules
+    and keys.  Ids already loaded or quarantined are skipped, so a rerun loads
+    nothing twice.  Both tables are folders of finished versions, one for each
+    load (see :func:`quarry.sources.versions.read_versions`).  The flagged rows
+    are checkpointed to the shared folder so both writes read one computed
     result.  Returns the rows loaded by this run.
     """
     spark = staged.sparkSession
@@ -122,19 +125,26 @@ def load_entities(staged: DataFrame, table: str, quarantine: str, as_of: str = A
         F.collect_set(F.concat(F.lit("duplicate_"), F.col("key"))).alias("_keys"))
     flagged = (rows.withColumn("_rules", broken_rules(rows))
                    .join(dups, "id", "left")
-                   .withColumn("_problems", F.concat(
+                   .withColumn("problems", F.concat(
                        F.transform("_rules", lambda r: F.concat(r["column"], F.lit(":"), r["rule"])),
                        F.coalesce(F.col("_keys"), F.array().cast("array<string>")))))
-    for done in (table, quarantine):
-        if exists(spark, done):
-            flagged = flagged.join(spark.read.parquet(done).select("id"), "id", "left_anti")
+    loaded = read_versions(spark, table)
+    for done in (loaded, read_versions(spark, quarantine)):
+        if done is not None:
+            flagged = flagged.join(done.select("id"), "id", "left_anti")
     work_root(spark)
-    flagged = flagged.checkpoint()
-    clean = flagged.where(F.size("_problems") == 0).select(*ENTITY_COLUMNS)
-    bad = flagged.where(F.size("_problems") > 0).select(*ENTITY_COLUMNS, F.col("_problems").alias("problems"))
-    clean.write.mode("append").parquet(table)
-    bad.write.mode("append").parquet(quarantine)
-    return clean
+    flagged = flagged.select(*ENTITY_COLUMNS, "problems").checkpoint()
+    clean, bad = flagged.where(F.size("problems") == 0), flagged.where(F.size("problems") > 0)
+    if loaded is not None:
+        # No tin repeats among the clean rows, so none is a hot key here.
+        taken = clean.join(loaded.select("tin"), "tin", "left_semi").withColumn("problems", F.array(F.lit("loaded_tin")))
+        clean = clean.join(loaded.select("tin"), "tin", "left_anti")
+        bad = bad.unionByName(taken)
+    # Quarantine first: what it takes is judged against the table before this load.
+    bad.write.parquet(next_version(spark, quarantine))
+    target = next_version(spark, table)
+    clean.select(*ENTITY_COLUMNS).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def entity_table_load(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from quarry.session import run_folder
 from quarry.sources.files import write_csv_text
 from quarry.sources.ranged import assign_ranges, read_ranged
 from quarry.sources.tables import read_table
+from quarry.sources.versions import finished_versions, next_version
 
 USER_COLUMNS = {"ret_unique_id": "bigint", "username": "string", "email": "string"}
 ORDER_COLUMNS = {"order_id": "bigint", "ret_unique_id": "bigint", "order_date": "date",
@@ -61,12 +62,24 @@ def read_export_tables(spark: SparkSession, root: str):
 
 def user_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the export as CSV (under the shared work folder unless ``out`` is
-    given) and return the exported rows."""
-    exported = export_users(*read_export_tables(spark, root))
-    write_export(exported, out or run_folder(spark, "user_export"))
+    given) and return the exported rows.
+
+    Each run writes a new version below ``out``, which takes the place of the
+    earlier one once it is complete (see :func:`current_export`).  The tables
+    are joined once; the CSV and the result come from the written rows.
+    """
+    work = run_folder(spark, "user_export")
+    export_users(*read_export_tables(spark, root)).write.parquet(f"{work}/rows")
+    exported = spark.read.parquet(f"{work}/rows")
+    write_export(exported, next_version(spark, out or f"{work}/csv"))
     return exported
 
 
+def current_export(spark: SparkSession, out: str) -> str | None:
+    """Folder of the newest complete CSV below ``out``; None before the first export."""
+    return (finished_versions(spark, out) or [None])[-1]
+
+
 def export_from_jdbc(spark: SparkSession, url: str, out: str, partitions: int = 4,
                      properties: dict | None = None,
                      tables: tuple[str, str, str] = ("users", "orders", "addresses")) -> DataFrame:

@@ -1,7 +1,7 @@
 """Table snapshots: tagged full copies, change sets, restores and retention.
 
-A full copy writes a table under ``<root>/<tag>/<table>`` and appends one row
-to the manifest ``(table_name, tag, kind, created_at, row_count)``.  A change
+A full copy writes a table under ``<root>/<tag>/<table>`` and one row of
+the manifest ``(table_name, tag, kind, created_at, row_count)``.  A change
 set compares a base copy with the current table by key (one full outer join)
 and records each inserted, updated or deleted row with a sequence number.
 Restoring takes, per key, the latest change up to a position over the base
@@ -19,8 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.session import exists, run_folder, new_write
+from quarry.session import list_dirs, run_folder
 from quarry.sources.tables import read_table
+from quarry.sources.versions import finished_versions, next_version
 
 MANIFEST_SCHEMA = "table_name string, tag string, kind string, created_at timestamp_ntz, row_count bigint"
 
@@ -38,28 +39,50 @@ def snapshot(spark: SparkSession, tables: dict[str, DataFrame], patterns: Sequen
              created_at: str) -> DataFrame:
     """Full tagged copy of every table whose name matches a pattern; returns its manifest rows.
 
-    Each copy is written by Spark's commit protocol, so a copy is complete or
-    absent; its row count is observed while it is written (no second pass).
+    Each copy is a finished version (see :mod:`quarry.sources.versions`); its
+    row count is observed while it is written.  A stopped snapshot is completed
+    by a rerun under its tag, which keeps the copies already finished.  A tag
+    whose manifest is written is complete and not taken again.
     """
+    if finished_versions(spark, f"{root}/_manifest/{tag}"):
+        raise FileExistsError(f"snapshot {tag} in {root} is complete; choose another tag")
     chosen = [n for n in sorted(tables) if any(fnmatch.fnmatchcase(n, p) for p in patterns)]
     rows = []
     for name in chosen:
-        path = f"{root}/{tag}/{name}"
-        seen = Observation(f"copy_{name}_{uuid.uuid4().hex[:12]}")
-        new_write(tables[name].observe(seen, F.count(F.lit(1)).alias("rows")), path).parquet(path)
-        rows.append((name, tag, "full", created_at, seen.get["rows"]))
+        copy = read_copy(spark, root, tag, name)
+        if copy is None:
+            seen = Observation(f"copy_{name}_{uuid.uuid4().hex[:12]}")
+            tables[name].observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(
+                next_version(spark, f"{root}/{tag}/{name}"))
+            rows.append((name, tag, "full", created_at, seen.get["rows"]))
+        else:
+            rows.append((name, tag, "full", created_at, copy.count()))
     manifest = spark.createDataFrame(
-        [(n, t, k, c, r) for n, t, k, c, r in rows],
-        "table_name string, tag string, kind string, created_at string, row_count bigint",
+        rows, "table_name string, tag string, kind string, created_at string, row_count bigint",
     ).withColumn("created_at", F.col("created_at").cast("timestamp_ntz"))
-    manifest.write.mode("append").parquet(f"{root}/_manifest")
-    return spark.read.parquet(f"{root}/_manifest").where(F.col("tag") == tag)
+    path = next_version(spark, f"{root}/_manifest/{tag}")
+    manifest.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def read_copy(spark: SparkSession, root: str, tag: str, name: str) -> DataFrame | None:
+    """The copy of a table under a tag; None when there is no finished one."""
+    done = finished_versions(spark, f"{root}/{tag}/{name}")
+    return spark.read.parquet(done[0]) if done else None
+
+
+def read_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest rows of all complete snapshots under ``root``."""
+    done = [p for tag in list_dirs(spark, f"{root}/_manifest")
+            for p in finished_versions(spark, f"{root}/_manifest/{tag}")[:1]]
+    return spark.read.parquet(*done) if done else spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
 def table_snapshot(spark: SparkSession, root: str, out: str | None = None, patterns: Sequence[str] = ("export_*",),
                    tag: str = "T1", created_at: str = "2026-12-31 00:00:00") -> DataFrame:
     """Snapshot the tables of a folder matching ``patterns`` under a fresh shared folder."""
-    tables = {n: read_table(spark, root, n) for n in list_tables(spark, root)}
+    names = [n for n in list_tables(spark, root) if any(fnmatch.fnmatchcase(n, p) for p in patterns)]
+    tables = {n: read_table(spark, root, n) for n in names}
     return snapshot(spark, tables, patterns, out or run_folder(spark, "table_snapshot"), tag, created_at)
 
 
@@ -108,10 +131,6 @@ def retention_report(manifest: DataFrame, as_of: str, max_age: int = 90, keep: i
                     .withColumn("expired", F.col("too_old") | (F.col("generation") > F.lit(keep))))
 
 
-def manifest_exists(spark: SparkSession, root: str) -> bool:
-    return exists(spark, f"{root}/_manifest")
-
-
 # Reference SQL (DuckDB) for the manifest of the export tables' snapshot.
 
 TABLE_SNAPSHOT_SQL = " UNION ALL ".join(

@@ -5,10 +5,10 @@ watermark, so rows arriving late or out of order are never dropped; each
 micro-batch emits only the keys whose totals changed (update mode).  A
 ``foreachBatch`` sink writes those rows, and only those, into the table's
 change log under the folder ``batch_id=<id>``.  A batch replayed after a
-failure finds its folder committed and skips it, or completes a folder a
-stopped attempt left without output, so together with the query
-checkpoint every row counts exactly once across restarts; nothing written
-is ever removed.  Every ``compact_every`` batches the current state is written as a
+failure is skipped when a version of its folder is finished and otherwise
+written as a new version; what a stopped attempt left is never read.  Together
+with the query checkpoint every row counts exactly once across restarts;
+nothing written is ever removed.  Every ``compact_every`` batches the current state is written as a
 base snapshot ``base/upto=<id>``; the current table is the latest base plus,
 per key, the newest change after it.  Work per batch is proportional to the
 changed keys, not to the table.
@@ -21,21 +21,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import exists, list_dirs, new_write
+from quarry.session import list_dirs
+from quarry.sources.versions import finished_versions, next_version
 
 COMPACT_EVERY = 50
 
 
-def change_batches(spark: SparkSession, table: str) -> list[int]:
-    """Batch ids committed to the change log, ascending."""
-    return sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, f"{table}/changes")
-                  if d.startswith("batch_id=") and exists(spark, f"{table}/changes/{d}/_SUCCESS"))
+def _finished(spark: SparkSession, folder: str, prefix: str, after: int = -1) -> dict[int, str]:
+    """Finished version of each folder ``<prefix><id>`` with an id above ``after``."""
+    ids = sorted(int(d[len(prefix):]) for d in list_dirs(spark, folder) if d.startswith(prefix))
+    found = {i: finished_versions(spark, f"{folder}/{prefix}{i}") for i in ids if i > after}
+    return {i: paths[0] for i, paths in found.items() if paths}
 
 
-def _latest_base(spark: SparkSession, table: str) -> int | None:
-    done = [int(d.split("=", 1)[1]) for d in list_dirs(spark, f"{table}/base")
-            if d.startswith("upto=") and exists(spark, f"{table}/base/{d}/_SUCCESS")]
-    return max(done) if done else None
+def change_batches(spark: SparkSession, table: str, after: int = -1) -> dict[int, str]:
+    """Folders of the batches committed to the change log, by ascending id."""
+    return _finished(spark, f"{table}/changes", "batch_id=", after)
 
 
 def read_current(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame | None:
@@ -43,34 +44,30 @@ def read_current(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFr
 
     One keyed aggregate (partial before the shuffle); None before the first batch.
     """
-    if not exists(spark, f"{table}/changes"):
+    bases = _finished(spark, f"{table}/base", "upto=")
+    base_id = max(bases, default=-1)
+    paths = [*([bases[base_id]] if bases else []), *change_batches(spark, table, base_id).values()]
+    if not paths:
         return None
-    base_id = _latest_base(spark, table)
-    later = [b for b in change_batches(spark, table) if base_id is None or b > base_id]
-    if base_id is not None and not later:
-        return spark.read.parquet(f"{table}/base/upto={base_id}")
-    changes = spark.read.parquet(f"{table}/changes")
-    if base_id is not None:
-        base = spark.read.parquet(f"{table}/base/upto={base_id}").withColumn("batch_id", F.lit(base_id))
-        changes = base.unionByName(changes.where(F.col("batch_id") > F.lit(base_id)))
+    changes = spark.read.parquet(*paths)
     cols = [c for c in changes.columns if c != "batch_id"]
     others = [c for c in cols if c not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_r"))
     return latest.select(*[F.col(c) if c in keys else F.col("_r")[c].alias(c) for c in cols])
 
 
-def _write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write ``df`` at ``path`` unless a committed write is already there."""
-    if not exists(spark, f"{path}/_SUCCESS"):
-        new_write(df, path).parquet(path)
+def _write_once(spark: SparkSession, df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write ``df`` with its batch id below ``folder`` unless a finished version is already there."""
+    if not finished_versions(spark, folder):
+        df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(next_version(spark, folder))
 
 
 def upsert_batch(spark: SparkSession, table: str, keys: Sequence[str], updated: DataFrame, batch_id: int,
                  compact_every: int = COMPACT_EVERY) -> None:
     """Write the batch's changed rows as the change-log folder ``batch_id=<id>`` (once)."""
-    _write_once(spark, updated, f"{table}/changes/batch_id={int(batch_id)}")
+    _write_once(spark, updated, f"{table}/changes/batch_id={int(batch_id)}", batch_id)
     if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-        _write_once(spark, read_current(spark, table, keys), f"{table}/base/upto={batch_id}")
+        _write_once(spark, read_current(spark, table, keys), f"{table}/base/upto={batch_id}", batch_id)
 
 
 def run_upsert_stream(spark: SparkSession, aggregated: DataFrame, keys: Sequence[str], table: str,

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import entities as en
+from quarry.sources.versions import read_versions
 from tests.compare import assert_same_rows
 
 CASES = [("entity_defaults", "ENTITY_DEFAULTS_SQL"),
@@ -22,13 +23,27 @@ def test_table_load_and_rerun(spark, sf001, tmp_path):
     table, quarantine = str(tmp_path / "t"), str(tmp_path / "q")
     loaded = en.load_entities(staged, table, quarantine)
     assert_same_rows(loaded, sf001, en.ENTITY_TABLE_LOAD_SQL)
-    n_table = spark.read.parquet(table).count()
-    n_quarantine = spark.read.parquet(quarantine).count()
+    n_table = read_versions(spark, table).count()
+    n_quarantine = read_versions(spark, quarantine).count()
     assert n_table + n_quarantine == staged.count()
-    assert spark.read.parquet(quarantine).where(F.size("problems") == 0).count() == 0
+    assert read_versions(spark, quarantine).where(F.size("problems") == 0).count() == 0
     again = en.load_entities(staged, table, quarantine)
     assert again.count() == 0
-    assert spark.read.parquet(table).count() == n_table
+    assert read_versions(spark, table).count() == n_table
+
+
+def test_identifier_of_an_earlier_load_is_quarantined(spark, sf001, tmp_path):
+    staged = spark.read.parquet(sf001 + "/demo_entities.parquet")
+    table, quarantine = str(tmp_path / "t"), str(tmp_path / "q")
+    first = en.load_entities(staged, table, quarantine)
+    n = first.count()
+    # Made-up second feed: loaded identifiers under new ids, and one row with a new identifier.
+    later = first.withColumn("id", F.col("id") + 10_000_000)
+    new = later.limit(1).withColumn("id", F.lit(99_000_000).cast("long")).withColumn("tin", F.lit("999999999"))
+    loaded = en.load_entities(later.unionByName(new), table, quarantine)
+    assert [r.id for r in loaded.collect()] == [99_000_000]
+    refused = read_versions(spark, quarantine).where("id > 10000000")
+    assert refused.count() == n and refused.where("problems[0] <> 'loaded_tin'").count() == 0
 
 
 def test_sample_row_breaks_length(spark):

@@ -1,5 +1,6 @@
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 from quarry.plans import export as ex
 from quarry.sources.files import read_csv
@@ -72,7 +73,7 @@ def test_user_export_matches_sql(spark, sf001, tmp_path):
     n = assert_same_rows(df, sf001, ex.USER_EXPORT_SQL)
     users = spark.read.parquet(sf001 + "/export_users.parquet").count()
     assert n == users
-    text = "".join(p.read_text() for p in sorted((tmp_path / "out").glob("part-*")))
+    text = "".join(p.read_text() for p in sorted(Path(ex.current_export(spark, str(tmp_path / "out"))).glob("part-*")))
     header = ",".join(ex.EXPORT_COLUMNS) + "\n"
     assert text.startswith(header) and text.count(header) == 1
     lines = sorted(r.line for r in ex.user_export_csv_lines(spark, sf001).collect())

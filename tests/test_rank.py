@@ -42,3 +42,14 @@ def test_ordered_rank_equals_row_number(spark, parts):
     want = df.withColumn("want", F.row_number().over(Window.partitionBy("g").orderBy("k")))
     joined = got.join(want, ["g", "k"])
     assert joined.count() == 4000 and joined.where(F.col("rank_no") != F.col("want")).count() == 0
+
+
+def test_ordered_rank_without_exchange_reuse(spark):
+    from quarry.operators.rank import ordered_rank
+    df = spark.range(50_000).select(F.lit("a").alias("g"), F.xxhash64("id").alias("k"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranks = ordered_rank(df, "g", "k", partitions=7).select("k", "rank_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert [r.rank_no for r in sorted(ranks)] == list(range(1, 50_001))

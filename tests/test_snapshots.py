@@ -34,7 +34,7 @@ def test_snapshot_and_manifest(spark, sf001, tmp_path):
     assert set(rows) == {"export_users", "export_orders", "export_addresses"}
     for name, r in rows.items():
         assert r.row_count == spark.read.parquet(f"{sf001}/{name}.parquet").count()
-        assert spark.read.parquet(f"{out}/T1/{name}").exceptAll(spark.read.parquet(f"{sf001}/{name}.parquet")) \
+        assert sn.read_copy(spark, out, "T1", name).exceptAll(spark.read.parquet(f"{sf001}/{name}.parquet")) \
             .count() == 0
         assert (r.tag, r.kind, r.created_at) == ("T1", "full", dt.datetime(2026, 12, 31))
 
