@@ -10,6 +10,7 @@ with any padding.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,8 @@ END_ID = 1
 # Remainders up to this fraction of the capacity stay whole.
 WHOLE_FROM_CLASS = 8
 CACHED_WORDS = 300_000
+# A line with one word: Latin or Cyrillic letters, then ASCII punctuation.
+PLAIN_WORD = re.compile(r"^([A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁҊ-ԯ]+)([!-/:-@\[-`{-~]*)$", re.MULTILINE)
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, "
           "offset bigint")
@@ -35,7 +38,9 @@ class WordTokens:
     """Token ids of texts, remembered word by word.
 
     The tokenizer drops white space, so a text's ids are those of its words in
-    order.  Frequent words are encoded once per worker; the memory is emptied
+    order.  It also parts letters from the punctuation after them, so most new
+    words are put together from the ids of these two, many of which are encoded
+    in one text.  Every word is encoded once per worker; the memory is emptied
     when it holds ``CACHED_WORDS`` words.
     """
 
@@ -44,21 +49,43 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         # Bytes split at ASCII white space only; the tokenizer sees any other inside its word.
         split = [t.encode().split() for t in texts]
-        new = list({w for words in split for w in words} - self.known.keys())
+        words = set().union(*split)
+        new = words - self.known.keys()
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = list({w for words in split for w in words})
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for word, e in zip(part, self.tokenizer.encode_batch_fast(
-                    [w.decode() for w in part], add_special_tokens=False)):
+            self.parts = {"": b""}
+            new = words
+        self.learn(new)
+        find = self.known.__getitem__
+        return [np.frombuffer(b"".join(map(find, words)), "<u4") for words in split]
+
+    def learn(self, words: set[bytes]) -> None:
+        plain = PLAIN_WORD.findall(b"\n".join(words).decode())
+        self.learn_parts(list({part for both in plain for part in both} - self.parts.keys()))
+        parts = self.parts
+        self.known.update({(a + b).encode(): parts[a] + parts[b] for a, b in plain if a in parts and b in parts})
+        whole = list(words - self.known.keys())
+        for i in range(0, len(whole), 10_000):
+            some = whole[i:i + 10_000]
+            for word, e in zip(some, self.tokenizer.encode_batch_fast(
+                    [w.decode() for w in some], add_special_tokens=False)):
                 self.known[word] = np.array(e.ids, "<u4").tobytes()
-        known = self.known
-        return [np.frombuffer(b"".join([known[w] for w in words]), "<u4") for words in split]
+
+    def learn_parts(self, new: list[str]) -> None:
+        """Encode parts joined by blanks; those that the tokenizer splits further stay unknown."""
+        groups = [new[i:i + 500] for i in range(0, len(new), 500)]
+        for group, e in zip(groups, self.tokenizer.encode_batch(
+                [" ".join(g) for g in groups], add_special_tokens=False)):
+            starts = np.flatnonzero(np.diff(np.array(e.word_ids, np.int64), prepend=-1))
+            if len(starts) == len(group):
+                ids = np.array(e.ids, "<u4").tobytes()
+                edges = [*(4 * starts).tolist(), len(ids)]
+                self.parts.update(zip(group, map(ids.__getitem__, map(slice, edges, edges[1:]))))
 
 
 _TOKENIZERS: dict[str, WordTokens] = {}

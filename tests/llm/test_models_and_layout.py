@@ -143,3 +143,12 @@ def test_vector_links(spark, monkeypatch, block):
     assert (found <= true).all() and found.sum() >= 0.95 * true.sum()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(302, 307))
     assert neighbours.link_vectors(vectors.limit(0)).collect() == []
+
+
+def test_ids_of_words_equal_those_of_whole_texts():
+    # Made-up texts: contractions, marks at either end, special tokens, letters that change in lower case.
+    texts = ["it's don't 'S a.b,c... x'' don't'", "İ*** ΣΑΣ. é!!! <|endoftext|>. a<|endoftext|>b c d\x1ce…!", "",
+             "l'été— où?! 'tis '' Иван, ёж.", "ﬁne. é. ŉ! ǆ ǅ; ĿL·l.  x", "_a_ a_ `x` ^ 12a. a12! ª º.", "x<| |> '"]
+    tokens = packing.word_tokens(packing.vocabulary())
+    for text, ids in zip(texts, tokens.ids(texts)):
+        assert ids.tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
