@@ -1,11 +1,14 @@
 """Embedding near-duplicates on a robust-pruned flat graph.
 
-Vectors go to the shards of their nearest centroids, so shards overlap.  Each
-shard builds a graph whose edges are pruned to well spread directions; the
+Vectors go to the shards of their nearest centroids, so shards overlap.
+Centroids keep a distance from each other, so a dense group shares one shard.
+Each shard builds a graph whose edges are pruned to well spread directions; the
 edges of a vector from all its shards are united.  A greedy search walks the
 graph from the shard's medoid towards each vector and then expands through
-everything in range.  Links are verified by exact cosine, and the whole is
-audited against brute force on a bounded set of vectors.
+everything in range.  In a dense group pruning leaves nearly all edges, so
+shards of more than one block compare their vectors directly instead.  Links
+are verified by exact cosine, and the whole is audited against brute force on a
+bounded set of vectors.
 """
 
 from __future__ import annotations
@@ -144,14 +147,25 @@ def first_common(own: np.ndarray, p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return out
 
 
-def shards(vectors: DataFrame, per_vector: int) -> DataFrame:
-    """Each vector once for each of its ``per_vector`` nearest centroids: adds shard and shards (all of them)."""
-    spark, n = vectors.sparkSession, vectors.count()
-    wanted = max(1, min(MAX_CENTROIDS, n * per_vector // SHARD_VECTORS))
+def spread_centroids(vectors: DataFrame, threshold: float) -> np.ndarray:
+    """Unit vectors drawn from ``vectors``, no two within twice the angle of ``threshold``.
+
+    Whatever links with a centroid is then nearer to it than to any other.
+    """
+    wanted = max(1, min(MAX_CENTROIDS, vectors.count() * SHARDS_PER_VECTOR // SHARD_VECTORS))
     drawn = vectors.select("v").orderBy(F.xxhash64(F.lit("centroid"), "vec_id")).limit(wanted).collect()
-    centroids = np.array([r[0] for r in drawn], dtype=np.float64)
-    centroids /= np.sqrt((centroids * centroids).sum(axis=1, keepdims=True))
-    shared = spark.sparkContext.broadcast(centroids)
+    unit = np.array([r[0] for r in drawn], dtype=np.float64)
+    unit /= np.sqrt((unit * unit).sum(axis=1, keepdims=True))
+    apart = np.ones(len(unit), bool)
+    for i in range(len(unit)):
+        if apart[i]:
+            apart[i + 1:] &= unit[i + 1:] @ unit[i] < 2 * threshold ** 2 - 1
+    return unit[apart]
+
+
+def shards(vectors: DataFrame, centroids: np.ndarray, per_vector: int) -> DataFrame:
+    """Each vector once for each of its ``per_vector`` nearest centroids: adds shard and shards (all of them)."""
+    shared = vectors.sparkSession.sparkContext.broadcast(centroids)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,12 +181,18 @@ def shards(vectors: DataFrame, per_vector: int) -> DataFrame:
     return dealt.withColumn("shard", F.explode("shards"))
 
 
-def found_links(vectors: DataFrame, threshold: float, per_vector: int, folder: str) -> DataFrame:
-    """Links of distinct vectors: rows of vec_id, root (a linked vector or itself) and links (copies counted)."""
+def found_links(vectors: DataFrame, threshold: float, centroids: np.ndarray, per_vector: int | None,
+                folder: str) -> DataFrame:
+    """Links of distinct vectors: rows of vec_id, root (a linked vector or itself) and links (copies counted).
+
+    Without ``per_vector`` all vectors share one shard and are compared directly.
+    """
     spark = vectors.sparkSession
-    shards(vectors, per_vector).write.parquet(f"{folder}/shards")
+    dealt = shards(vectors, centroids, per_vector) if per_vector else shards(vectors, centroids[:1], 1)
+    dealt.write.parquet(f"{folder}/shards")
     members = spark.read.parquet(f"{folder}/shards")
-    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
+    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks")).withColumn(
+        "direct", (F.col("blocks") > 1) | F.lit(per_vector is None))
     cells = in_cells(members.join(sizes, "shard"), "vec_id", "blocks")
 
     def build(cell: pa.Table) -> pa.Table:
@@ -181,15 +201,11 @@ def found_links(vectors: DataFrame, threshold: float, per_vector: int, folder: s
         # Both ways, so that whatever is near can be reached.
         return pa.table({"vec_id": np.concatenate([ids[a], ids[b]]), "to": np.concatenate([ids[b], ids[a]])})
 
-    (cells.groupBy("shard", "left", "right").applyInArrow(build, "vec_id bigint, to bigint")
+    (cells.where("not direct").groupBy("shard", "left", "right").applyInArrow(build, "vec_id bigint, to bigint")
      .groupBy("vec_id").agg(F.collect_set("to").alias("edges")).write.parquet(f"{folder}/graph"))
-    graph = spark.read.parquet(f"{folder}/graph")
+    graph = spark.read.parquet(f"{folder}/graph").withColumn("direct", F.lit(False))
 
-    def link(cell: pa.Table) -> pa.Table:
-        ids = np.asarray(cell["vec_id"])
-        order = np.argsort(ids)
-        ids, unit = ids[order], _matrix(cell["v"])[order]
-        copies, block = np.asarray(cell["copies"])[order], np.asarray(cell["block"])[order]
+    def walk(cell: pa.Table, order: np.ndarray, ids: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lists = cell["edges"].combine_chunks().take(pa.array(order))
         to = np.asarray(lists.flatten())
         owner = np.repeat(np.arange(len(ids)), [len(x) if x.is_valid else 0 for x in lists])
@@ -197,19 +213,29 @@ def found_links(vectors: DataFrame, threshold: float, per_vector: int, folder: s
         here = ids[place] == to
         owner, place = owner[here], place[here]
         p, q = search(unit, np.searchsorted(owner, np.arange(len(ids) + 1)), place, threshold)
-        pairs = np.unique(np.minimum(p, q) * len(ids) + np.maximum(p, q))
-        p, q = pairs // len(ids), pairs % len(ids)
+        return np.divmod(np.unique(np.minimum(p, q) * len(ids) + np.maximum(p, q)), len(ids))
+
+    def link(cell: pa.Table) -> pa.Table:
+        ids = np.asarray(cell["vec_id"])
+        order = np.argsort(ids)
+        ids, unit = ids[order], _matrix(cell["v"])[order]
+        copies, block = np.asarray(cell["copies"])[order], np.asarray(cell["block"])[order]
+        if cell["direct"][0].as_py():
+            p, q = np.nonzero(np.triu(unit @ unit.T >= threshold, 1))
+        else:
+            p, q = walk(cell, order, ids, unit)
         # A pair that shares several shards counts in the first of them, and in one cell of it.
+        if cell["left"][0] != cell["right"][0]:
+            across = block[p] != block[q]
+            p, q = p[across], q[across]
         own = np.array(cell["shards"].combine_chunks().take(pa.array(order)).to_pylist())
         counts = first_common(own, p, q) == cell["shard"][0].as_py()
-        if cell["left"][0] != cell["right"][0]:
-            counts &= block[p] != block[q]
         p, q = p[counts], q[counts]
         n = np.bincount(p, copies[q], len(ids)) + np.bincount(q, copies[p], len(ids))
         root, hit = roots(len(ids), p, q), n > 0
         return pa.table({"vec_id": ids[hit], "root": ids[root[hit]], "links": n[hit].astype(np.int64)})
 
-    (cells.join(graph, "vec_id", "left").groupBy("shard", "left", "right")
+    (cells.join(graph, ["vec_id", "direct"], "left").groupBy("shard", "left", "right")
      .applyInArrow(link, "vec_id bigint, root bigint, links bigint").write.parquet(f"{folder}/links"))
     return spark.read.parquet(f"{folder}/links")
 
@@ -246,7 +272,8 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     equal vectors included; ``component_id`` is the smallest vec_id that links
     lead to.  Vectors that are null, zero or not finite link with nothing.
     ``recall`` is the audited share of true links found; below 0.95 the search
-    is repeated with twice the overlap between shards.
+    is repeated with twice and four times the overlap between shards, and at
+    last all vectors are compared with each other.
     """
     spark = vectors.sparkSession
     folder = run_folder(spark, "neighbours")
@@ -256,13 +283,12 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     if distinct.isEmpty():
         return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                                F.lit(True).alias("kept"), F.lit(1.0).alias("recall"))
-    overlap = SHARDS_PER_VECTOR
-    while True:
-        links = found_links(distinct, threshold, overlap, f"{folder}/{overlap}")
+    centroids = spread_centroids(distinct, threshold)
+    for overlap in (SHARDS_PER_VECTOR, 2 * SHARDS_PER_VECTOR, 4 * SHARDS_PER_VECTOR, None):
+        links = found_links(distinct, threshold, centroids, overlap, f"{folder}/{overlap or 'all'}")
         recall = audit_recall(distinct, links, threshold)
-        if recall >= MIN_RECALL or overlap >= 4 * SHARDS_PER_VECTOR:
+        if recall >= MIN_RECALL:
             break
-        overlap *= 2
     classes = components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     about = distinct.join(links.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left").join(
         classes.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(

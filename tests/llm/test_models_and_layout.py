@@ -145,6 +145,34 @@ def test_vector_links(spark, monkeypatch, block):
     assert neighbours.link_vectors(vectors.limit(0)).collect() == []
 
 
+def links_of(rows):
+    x = np.array(rows) / np.linalg.norm(rows, axis=1, keepdims=True)
+    return ((x @ x.T >= 0.95).sum(axis=1) - 1).tolist()
+
+
+def test_links_within_a_large_group_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 16)
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 128)
+    rng = np.random.default_rng(10)
+    rows = rng.normal(size=(1_200, 64))
+    rows[::3] = rows[0] + 0.15 * rng.normal(size=(400, 64))
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in neighbours.link_vectors(vectors).collect()}
+    assert [got[i].n_links for i in range(1_200)] == links_of(rows)
+    assert {r.recall for r in got.values()} == {1.0}
+
+
+def test_a_recall_below_the_target_ends_in_comparing_all(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 16)
+    monkeypatch.setattr(neighbours, "audit_recall", lambda *_: 0.5)
+    # Links lead from each vector to the next on a wide arc, so that no shard holds them all.
+    angle = np.linspace(0, 3, 200)
+    rows = np.stack([np.cos(angle), np.sin(angle)], axis=1)
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in neighbours.link_vectors(vectors).collect()}
+    assert [got[i].n_links for i in range(200)] == links_of(rows)
+
+
 def test_ids_of_words_equal_those_of_whole_texts():
     # Made-up texts: contractions, marks at either end, special tokens, letters that change in lower case.
     texts = ["it's don't 'S a.b,c... x'' don't'", "İ*** ΣΑΣ. é!!! <|endoftext|>. a<|endoftext|>b c d\x1ce…!", "",
