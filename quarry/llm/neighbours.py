@@ -240,15 +240,19 @@ def found_links(vectors: DataFrame, threshold: float, centroids: np.ndarray, per
     return spark.read.parquet(f"{folder}/links")
 
 
-def audit_recall(vectors: DataFrame, links: DataFrame, threshold: float, most: int = AUDITED) -> float:
-    """Share of the true links of up to ``most`` linked or random vectors that were found (1.0 if there are none).
+def audit_recall(vectors: DataFrame, links: DataFrame, threshold: float, most: int = AUDITED) -> float | None:
+    """Share of the true links of up to ``most`` vectors that were found (None if they have none).
 
-    The audited vectors go to every task and are compared with all vectors.
+    Half of the audited vectors are drawn from those with links, so that groups
+    are audited however rare they are, and half from all.  They go to every
+    task and are compared with all vectors.
     """
     spark = vectors.sparkSession
-    drawn = vectors.select("vec_id", "v").orderBy(F.xxhash64(F.lit("audit"), "vec_id")).limit(most).collect()
-    ids = np.array([r[0] for r in drawn], np.int64)
-    units = np.array([r[1] for r in drawn], np.float64)
+    linked = vectors.join(links.select("vec_id"), "vec_id", "left_semi")
+    drawn = {r["vec_id"]: r["v"] for some, n in ((linked, most // 2), (vectors, most - most // 2))
+             for r in some.select("vec_id", "v").orderBy(F.xxhash64(F.lit("audit"), "vec_id")).limit(n).collect()}
+    ids = np.array(list(drawn), np.int64)
+    units = np.array(list(drawn.values()), np.float64)
     shared = spark.sparkContext.broadcast((ids, units / np.sqrt((units * units).sum(axis=1, keepdims=True))))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,7 +266,7 @@ def audit_recall(vectors: DataFrame, links: DataFrame, threshold: float, most: i
         "vec_id").agg(F.sum("links").alias("true"))
     found = links.groupBy("vec_id").agg(F.sum("links").alias("found"))
     row = true.join(found, "vec_id", "left").agg(F.sum("true"), F.sum(F.coalesce("found", F.lit(0)))).first()
-    return row[1] / row[0] if row[0] else 1.0
+    return row[1] / row[0] if row[0] else None
 
 
 def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -271,9 +275,10 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     ``n_links`` counts the other vectors at a cosine of ``threshold`` or more,
     equal vectors included; ``component_id`` is the smallest vec_id that links
     lead to.  Vectors that are null, zero or not finite link with nothing.
-    ``recall`` is the audited share of true links found; below 0.95 the search
-    is repeated with twice and four times the overlap between shards, and at
-    last all vectors are compared with each other.
+    ``recall`` is the audited share of true links found, null where the audit
+    saw no true link.  Below 0.95 the search is repeated with twice and four
+    times the overlap between shards, and at last all vectors are compared with
+    each other.
     """
     spark = vectors.sparkSession
     folder = run_folder(spark, "neighbours")
@@ -282,12 +287,12 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     everyone = vectors.select("vec_id")
     if distinct.isEmpty():
         return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                               F.lit(True).alias("kept"), F.lit(1.0).alias("recall"))
+                               F.lit(True).alias("kept"), F.lit(None).cast("double").alias("recall"))
     centroids = spread_centroids(distinct, threshold)
     for overlap in (SHARDS_PER_VECTOR, 2 * SHARDS_PER_VECTOR, 4 * SHARDS_PER_VECTOR, None):
         links = found_links(distinct, threshold, centroids, overlap, f"{folder}/{overlap or 'all'}")
         recall = audit_recall(distinct, links, threshold)
-        if recall >= MIN_RECALL:
+        if recall is None or recall >= MIN_RECALL:
             break
     classes = components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     about = distinct.join(links.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left").join(
@@ -300,7 +305,7 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return everyone.join(same, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(
-        "kept", F.col("component_id") == F.col("vec_id")).withColumn("recall", F.lit(float(recall)))
+        "kept", F.col("component_id") == F.col("vec_id")).withColumn("recall", F.lit(recall).cast("double"))
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -173,6 +173,17 @@ def test_a_recall_below_the_target_ends_in_comparing_all(spark, monkeypatch):
     assert [got[i].n_links for i in range(200)] == links_of(rows)
 
 
+def test_the_audit_covers_rare_groups(spark):
+    # Vectors 0 to 3 are near copies, the other 2,000 have no links; half of the group's links are missing.
+    rows = np.random.default_rng(11).normal(size=(2_004, 16))
+    rows[:4] = rows[0] + 0.01 * rows[:4]
+    vectors = spark.createDataFrame([(i, 1, v) for i, v in enumerate(rows.tolist())],
+                                    "vec_id long, copies long, v array<double>")
+    links = spark.createDataFrame([(0, 0, 2), (1, 0, 1), (2, 0, 1), (3, 0, 2)], "vec_id long, root long, links long")
+    assert neighbours.audit_recall(vectors, links, 0.95, 8) == 0.5
+    assert neighbours.audit_recall(vectors.where("vec_id > 3"), links.limit(0), 0.95, 8) is None
+
+
 def test_ids_of_words_equal_those_of_whole_texts():
     # Made-up texts: contractions, marks at either end, special tokens, letters that change in lower case.
     texts = ["it's don't 'S a.b,c... x'' don't'", "İ*** ΣΑΣ. é!!! <|endoftext|>. a<|endoftext|>b c d\x1ce…!", "",
