@@ -40,12 +40,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One row for each time the mix takes a document; the last of a source may be taken in part."""
-    spans = mixing.mix(docs).where("pass is not null").select("doc_id", "size", "first_word", "end_word")
+    """One row for each time the mix takes a document; the last of a source may be taken in part.
+
+    Rows are in the order of the mix, so any stretch holds the sources in nearly their target shares.
+    """
+    spans = mixing.mix(docs).where("pass is not null").select("doc_id", "size", "first_word", "end_word", "position")
     words = F.slice(word_array(F.col("text")), F.col("first_word").cast("int") + 1,
                     (F.col("end_word") - F.col("first_word")).cast("int"))
     whole = (F.col("first_word") == 0) & (F.col("end_word") == F.col("size"))
-    taken = docs.join(spans, "doc_id").withColumn("text", F.when(whole, F.col("text")).otherwise(
+    taken = docs.join(spans, "doc_id").orderBy("position", "doc_id").withColumn("text", F.when(whole, F.col("text")).otherwise(
         F.concat_ws(" ", words)))
     return taken.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 

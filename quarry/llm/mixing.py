@@ -102,8 +102,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MAX_REP
     """What the mix takes of each document: one row per document and pass over its source.
 
     Columns: doc_id, size, source_size, target, pass (null where nothing is
-    taken), first_word and end_word of the words taken in that pass.  Only the
-    document at which a source's quota ends is taken in part.  Null and empty
+    taken), first_word and end_word of the words taken in that pass, and position,
+    the first slot that takes them: the order of the mix.  Only the document at
+    which a source's quota ends is taken in part.  Null and empty
     texts have size 0 and are never taken; rows with the same doc_id are told
     apart only by their words.  The sources themselves (names and sizes) are
     handled by Spark's driver, one small row each.
@@ -124,21 +125,21 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MAX_REP
     # A slot's words, cut where the source starts over.
     about = F.broadcast(sources.select("src", "source_size", "quota"))
     words = schedule(spark, quotas, block).join(about, "src").select(
-        "src", "source_size", (F.col("rank") * block).alias("begin"),
+        "src", "source_size", "position", (F.col("rank") * block).alias("begin"),
         F.least((F.col("rank") + 1) * block, F.col("quota")).alias("end")).where("begin < end")
     passes = words.withColumn("pass", F.explode(F.expr("sequence(begin div source_size, (end - 1) div source_size)")))
     taken = _by_block(passes.select(
-        "src", "pass", F.greatest(F.col("begin") - F.col("pass") * F.col("source_size"), F.lit(0)).alias("lo"),
+        "src", "pass", "position", F.greatest(F.col("begin") - F.col("pass") * F.col("source_size"), F.lit(0)).alias("lo"),
         F.least(F.col("end") - F.col("pass") * F.col("source_size"), F.col("source_size")).alias("hi")), block)
-    edge = taken.select(F.col("src").alias("s"), F.col("block").alias("b"), "pass", F.col("lo").alias("from"),
-                        F.col("hi").alias("to"))
+    edge = taken.select(F.col("src").alias("s"), F.col("block").alias("b"), "pass", "position",
+                        F.col("lo").alias("from"), F.col("hi").alias("to"))
     inside = (F.col("src") == F.col("s")) & (F.col("block") == F.col("b")) & (
         F.greatest("lo", "from", F.col("block") * block) < F.least("hi", "to", (F.col("block") + 1) * block))
     spans = places.join(edge, inside, "left").groupBy("doc_id", "src", "size", "lo", "pass").agg(
         F.min(F.greatest("lo", "from") - F.col("lo")).alias("first_word"),
-        F.max(F.least("hi", "to") - F.col("lo")).alias("end_word"))
+        F.max(F.least("hi", "to") - F.col("lo")).alias("end_word"), F.min("position").alias("position"))
     return spans.join(F.broadcast(sources.select("src", "source_size", "target")), "src").select(
-        "doc_id", "size", "source_size", "target", "lo", "pass", "first_word", "end_word")
+        "doc_id", "size", "source_size", "target", "lo", "pass", "first_word", "end_word", "position")
 
 
 def taken_words(spans: DataFrame) -> DataFrame:
