@@ -56,15 +56,24 @@ def attach(parent: DataFrame, children: Sequence[DataFrame], key: str) -> DataFr
     return out
 
 
+def join_in_parts(df: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "left",
+                  parts: int = 32) -> DataFrame:
+    """Join a lookup with one row per key to rows of which very many may share a key.
+
+    The lookup is joined in ``parts`` copies and rows go to a copy by the hash
+    of ``spread_by``, so that the rows of one key are dealt to many tasks.
+    """
+    copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = df.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
+    return dealt.join(copies, [*on, "_part"], how).drop("_part")
+
+
 def with_repeats(df: DataFrame, key: str, spread_by: str, name: str, how: str = "left", parts: int = 32) -> DataFrame:
     """Rows with the number of rows that share their ``key``, where that is above one.
 
-    Only repeated values are joined back, each in ``parts`` copies; rows go to
-    a copy by the hash of ``spread_by``, so that the rows of one value are
-    dealt to many tasks.  Rows with an unrepeated or null key have null
-    (``how="left"``) or are left out (``"inner"``).
+    Only repeated values are joined back (see :func:`join_in_parts`).  Rows
+    with an unrepeated or null key have null (``how="left"``) or are left out
+    (``"inner"``).
     """
-    counts = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
-              .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
-    dealt = df.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
-    return dealt.join(counts, [key, "_part"], how).drop("_part")
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
+    return join_in_parts(df, counts, [key], spread_by, how, parts)

@@ -21,6 +21,7 @@ from quarry.operators.rank import assign_identity, shuffled_rank
 from quarry.operators.reduce import with_repeats
 from quarry.plans.identifiers import random_phone
 from quarry.session import run_folder, work_root
+from quarry.sources.batches import append_in_batches
 from quarry.sources.tables import read_table
 from quarry.sources.versions import next_version, read_versions
 
@@ -72,6 +73,11 @@ def broken_rules(df: DataFrame) -> Column:
     return F.array_compact(F.array(*checks))
 
 
+def rule_names(df: DataFrame) -> Column:
+    """The broken rules of a row as an array of texts ``column:rule``."""
+    return F.transform(broken_rules(df), lambda r: F.concat(r["column"], F.lit(":"), r["rule"]))
+
+
 def constraint_violations_of(df: DataFrame) -> DataFrame:
     """One row per entity row and broken rule (after defaults)."""
     return (df.select("id", F.explode(broken_rules(df)).alias("v"))
@@ -107,6 +113,15 @@ def entity_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_keys_of(read_table(spark, root, "demo_entities"))
 
 
+def with_problems(rows: DataFrame) -> DataFrame:
+    """Add ``problems``: the broken rules of each row, and the keys (id, tin) that it shares with another."""
+    dups = duplicate_keys_of(rows).groupBy("id").agg(
+        F.collect_set(F.concat(F.lit("duplicate_"), F.col("key"))).alias("_keys"))
+    return (rows.withColumn("_rules", rule_names(rows)).join(dups, "id", "left")
+                .withColumn("problems", F.concat("_rules", F.coalesce(F.col("_keys"), F.array().cast("array<string>"))))
+                .drop("_rules", "_keys"))
+
+
 def load_entities(staged: DataFrame, table: str, quarantine: str, as_of: str = AS_OF) -> DataFrame:
     """Load clean staged rows into the entity table and quarantine the rest.
 
@@ -120,14 +135,7 @@ def load_entities(staged: DataFrame, table: str, quarantine: str, as_of: str = A
     result.  Returns the rows loaded by this run.
     """
     spark = staged.sparkSession
-    rows = apply_defaults(staged, as_of)
-    dups = duplicate_keys_of(rows).groupBy("id").agg(
-        F.collect_set(F.concat(F.lit("duplicate_"), F.col("key"))).alias("_keys"))
-    flagged = (rows.withColumn("_rules", broken_rules(rows))
-                   .join(dups, "id", "left")
-                   .withColumn("problems", F.concat(
-                       F.transform("_rules", lambda r: F.concat(r["column"], F.lit(":"), r["rule"])),
-                       F.coalesce(F.col("_keys"), F.array().cast("array<string>")))))
+    flagged = with_problems(apply_defaults(staged, as_of))
     loaded = read_versions(spark, table)
     for done in (loaded, read_versions(spark, quarantine)):
         if done is not None:
@@ -286,23 +294,18 @@ def gen_entities(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
 
 
 def bulk_load(df: DataFrame, table: str, batch_rows: int = 1000) -> DataFrame:
-    """Append ``df`` to a parquet entity table in files of at most ``batch_rows`` rows.
+    """Append ``df`` to a parquet entity table in batches of ``batch_rows`` rows, each committed on its own.
 
-    Spark's commit protocol publishes the files of a job only when every task
-    has succeeded, so a failed load leaves none of its rows (all-or-nothing,
-    stronger than per-batch commits).  For a JDBC table, use
-    :func:`quarry.sources.jdbc.write_table` with ``batchsize=batch_rows``,
-    which commits each partition's batches in one transaction.
+    A batch that fails leaves none of its rows; running the load again adds the
+    missing ones (see :mod:`quarry.sources.batches`).  For a JDBC table, use
+    :func:`quarry.sources.jdbc.write_table` with ``batchsize=batch_rows``.
     """
-    df.write.mode("append").option("maxRecordsPerFile", int(batch_rows)).parquet(table)
-    return df
+    return append_in_batches(df, table, "id", batch_rows).select(*df.columns)
 
 
 def entity_bulk_load(spark: SparkSession, root: str) -> DataFrame:
-    """Synthetic entities appended to a fresh entity table in files of 1,000 rows; the rows written."""
-    table = run_folder(spark, "entity_bulk_load") + "/entities"
-    bulk_load(gen_entities(spark, root), table)
-    return spark.read.parquet(table)
+    """Synthetic entities appended to a fresh entity table in committed batches of 1,000; the rows written."""
+    return bulk_load(gen_entities(spark, root), run_folder(spark, "entity_bulk_load") + "/entities")
 
 
 # Reference SQL (DuckDB).
