@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import allocation, entities, export, health, identifiers, periods, reports, sheets, snapshots
+from quarry.plans import activity, allocation, entities, export, feeds, health, identifiers, periods, reports, sheets, snapshots
 from quarry.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -31,6 +31,11 @@ JOBS: dict[str, Job] = {
     "health_scorecard": health.health_scorecard,
     "accounting_health": health.accounting_health,
     "repeated_stat_intervals": reports.repeated_stat_intervals,
+    "thread_peaks": activity.thread_peaks,
+    "user_response_times": activity.user_response_times,
+    "deadlock_runs": activity.deadlock_runs,
+    "plan_lock_sensitivity": activity.plan_lock_sensitivity,
+    "package_cost_shifts": activity.package_cost_shifts,
     # Periods
     "plan_filter": periods.plan_filter_rows,
     "monthly_summary": periods.monthly_summary_rows,
@@ -67,12 +72,14 @@ JOBS: dict[str, Job] = {
     "entity_constraint_violations": entities.entity_constraint_violations,
     "entity_duplicate_keys": entities.entity_duplicate_keys,
     "entity_table_load": entities.entity_table_load,
+    "entity_successive_loads": feeds.entity_successive_loads,
     # Sheets and snapshots
     "tidy_sheets": sheets.tidy_sheets,
     "header_fill_forward": sheets.header_fill_forward,
     "sheet_headers": sheets.sheet_headers,
     "sheet_data_rows": sheets.sheet_data_rows,
     "sheet_unpivot": sheets.sheet_unpivot,
+    "sheet_metric_totals": sheets.sheet_metric_totals,
     "table_snapshot": snapshots.table_snapshot,
     # Streaming
     "counter_stream_daily_rollup": streams.counter_stream_daily_rollup,

@@ -7,16 +7,20 @@ per key, bucket and map task crosses the network, however hot a subsystem is.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+DATABASE_TIME = re.compile(r"^(\d{4}-\d\d-\d\d)-(\d\d)\.(\d\d)\.(\d\d)")
+
 
 def ntz(text: str) -> Column:
-    """A zone-less timestamp literal, ``yyyy-MM-dd HH:mm:ss[.ffffff]``."""
-    return F.lit(text).cast("timestamp_ntz")
+    """A zone-less timestamp literal: ``yyyy-MM-dd HH:mm:ss[.ffffff]``, or ``yyyy-MM-dd-HH.mm.ss[.ffffff]`` as
+    databases print it."""
+    return F.lit(DATABASE_TIME.sub(r"\1 \2:\3:\4", text.strip())).cast("timestamp_ntz")
 
 
 def total(df: DataFrame, name: str, alias: str | None = None) -> Column:

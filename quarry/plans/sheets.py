@@ -100,6 +100,17 @@ def tidy(cells: DataFrame) -> DataFrame:
                     F.when(F.col("text").rlike(NUMBER), F.col("text").try_cast("double")).alias("value")))
 
 
+def metric_totals(cells: DataFrame) -> DataFrame:
+    """One total per year, month and metric over all sheets, whatever their case.
+
+    ``unreadable`` counts the cells that are not plain numbers; a total without
+    any number is null.
+    """
+    return tidy(cells).groupBy("year", F.lower("month").alias("month"), F.lower("metric").alias("metric")).agg(
+        F.count(F.lit(1)).alias("cells"), F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("unreadable"),
+        F.sum("value").alias("total"))
+
+
 def _cells(spark: SparkSession, root: str) -> DataFrame:
     return clean_cells(read_table(spark, root, "sheet_cells"))
 
@@ -129,6 +140,11 @@ def tidy_sheets(spark: SparkSession, root: str) -> DataFrame:
     return tidy(_cells(spark, root))
 
 
+def sheet_metric_totals(spark: SparkSession, root: str) -> DataFrame:
+    """All sheets consolidated into one total per year, month and metric, with the unreadable cells counted."""
+    return metric_totals(_cells(spark, root))
+
+
 # Reference SQL (DuckDB).  The carried year is found with a correlated
 # "latest non-blank header at or left of the column" lookup instead of a window.
 
@@ -179,3 +195,9 @@ FROM c LEFT JOIN h ON h.sheet_id = c.sheet_id AND h.col_idx = c.col_idx
 LEFT JOIN c mo ON mo.sheet_id = c.sheet_id AND mo.row_idx = c.row_idx AND mo.col_idx = 0
 WHERE c.row_idx >= 2 AND c.col_idx >= 1 AND c.text IS NOT NULL
 """
+
+SHEET_METRIC_TOTALS_SQL = f"""
+SELECT year, lower(month) AS month, lower(metric) AS metric, COUNT(*) AS cells,
+       COUNT(*) - COUNT(value) AS unreadable, SUM(value) AS total
+FROM ({TIDY_SHEETS_SQL}) GROUP BY ALL
+"""

@@ -7,7 +7,9 @@ and records each inserted, updated or deleted row with a sequence number.
 Restoring takes, per key, the latest change up to a position over the base
 copy (one keyed aggregate, reduced before the shuffle) and drops deletions.
 The retention report marks copies past an age or a generation count and
-deletes nothing.
+deletes nothing.  A ranged copy also records a digest per key range: damage is
+then found without the original table, and change sets read only the ranges
+that differ.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.session import list_dirs, run_folder
+from quarry.session import list_dirs, new_write, run_folder
+from quarry.sources.ranged import key_bounds, range_width
 from quarry.sources.tables import read_table
 from quarry.sources.versions import finished_versions, next_version
 
@@ -117,6 +120,74 @@ def restore(base: DataFrame, changes: DataFrame, key: str, upto: int | None = No
     return latest.where(F.col("_r.op") != "delete").select(*[F.col("_r")[c].alias(c) for c in cols])
 
 
+def range_digests(ranged: DataFrame) -> DataFrame:
+    """Per range_no the number of rows and two sums of row hashes, which do not depend on the rows' order.
+
+    Nulls are hashed as such, so a value that becomes null or moves to another
+    column changes the sums.
+    """
+    cols = sorted(c for c in ranged.columns if c != "range_no")
+    hashes = [F.xxhash64(F.lit(seed), *cols, *[F.col(c).isNull() for c in cols]).cast("decimal(20,0)") for seed in (1, 2)]
+    return ranged.groupBy("range_no").agg(F.count(F.lit(1)).alias("rows"),
+                                          F.array(*[F.sum(h) for h in hashes]).alias("digest"))
+
+
+def ranged_copy(table: DataFrame, key: str, path: str, n: int = 100, ranges: tuple[int, int] | None = None) -> None:
+    """Copy a table in ranges of an integer key (never null) and record each range's rows and digest beside it.
+
+    The copy has one folder per range, so that readers can take single ranges.
+    The span of the keys is split in ``n``; ``ranges`` (see :func:`ranges_of`)
+    takes over those of an earlier copy, so that both can be compared.
+    """
+    lo, hi = key_bounds(table, key)
+    lo, width = ranges or (lo or 0, range_width(lo or 0, hi or 0, n))
+    offset = F.col(key) - F.lit(lo)
+    ranged = table.withColumn("range_no", F.call_function("div", offset - F.pmod(offset, F.lit(width)), F.lit(width))
+                              .cast("bigint"))
+    new_write(ranged.repartitionByRange("range_no", key), f"{path}/rows").partitionBy("range_no").parquet(f"{path}/rows")
+    record = range_digests(ranged).withColumn("lo", F.lit(lo).cast("bigint")).withColumn("width", F.lit(width).cast("bigint"))
+    new_write(record, f"{path}/ranges").parquet(f"{path}/ranges")
+
+
+def read_ranged_copy(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(rows, record)`` of a copy made by :func:`ranged_copy`; the rows bear their range_no."""
+    rows = spark.read.parquet(f"{path}/rows")
+    return rows.withColumn("range_no", F.col("range_no").cast("bigint")), spark.read.parquet(f"{path}/ranges")
+
+
+def ranges_of(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """Start and width of a copy's ranges; None for an empty one."""
+    row = spark.read.parquet(f"{path}/ranges").select("lo", "width").first()
+    return row and (row["lo"], row["width"])
+
+
+def verify_copy(rows: DataFrame, record: DataFrame) -> DataFrame:
+    """Check a copy against its record: range_no, rows_recorded, rows_found and intact.
+
+    One row per range that held rows when the copy was made.  The original
+    table is not needed, and every row of the copy is read once.
+    """
+    found = range_digests(rows).select("range_no", F.col("rows").alias("rows_found"), F.col("digest").alias("found"))
+    return record.join(found, "range_no", "left").select(
+        "range_no", F.col("rows").alias("rows_recorded"), F.coalesce("rows_found", F.lit(0)).cast("bigint").alias("rows_found"),
+        (F.col("rows").eqNullSafe(F.col("rows_found")) & F.col("digest").eqNullSafe(F.col("found"))).alias("intact"))
+
+
+def changes_between(spark: SparkSession, base: str, current: str, key: str, seq: int = 1) -> DataFrame:
+    """The change rows of :func:`changes_since` from one ranged copy to another, reading changed ranges only.
+
+    The records tell which ranges differ.  Both copies must have the same ranges.
+    """
+    if None not in (ranges := {ranges_of(spark, base), ranges_of(spark, current)}) and len(ranges) > 1:
+        raise ValueError("the copies have different ranges; make the later one with those of the earlier")
+    (old, old_record), (new, new_record) = read_ranged_copy(spark, base), read_ranged_copy(spark, current)
+    new_record = new_record.select("range_no", F.col("digest").alias("new_digest"))
+    # At most one small row per range.
+    differ = [r["range_no"] for r in old_record.join(new_record, "range_no", "full_outer").where(
+        ~F.col("digest").eqNullSafe(F.col("new_digest"))).select("range_no").collect()]
+    return changes_since(*[rows.where(F.col("range_no").isin(differ)).drop("range_no") for rows in (old, new)], key, seq)
+
+
 def retention_report(manifest: DataFrame, as_of: str, max_age: int = 90, keep: int = 10) -> DataFrame:
     """Each copy with its generation (1 = newest of its table) and whether it is
     too old or expired; nothing is deleted.

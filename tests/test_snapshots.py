@@ -1,7 +1,10 @@
 import datetime as dt
+import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quarry.plans import snapshots as sn
 
@@ -63,3 +66,39 @@ def test_restore_undoes_changes(spark, base, current):
                                                               if base[k] != current[k]}
     back = {r.k: r.v for r in sn.restore(b, changes, "k").collect()}
     assert back == current
+
+
+def test_a_ranged_copy_shows_damage(spark, tmp_path):
+    table = spark.createDataFrame([(i, None if i % 9 == 0 else f"v{i % 5}", None) for i in range(-40, 60)],
+                                  "k bigint, v string, w string")
+    sn.ranged_copy(table, "k", str(tmp_path), n=10)
+    copy, record = sn.read_ranged_copy(spark, str(tmp_path))
+    assert [r.intact for r in sn.verify_copy(copy.repartition(3), record).collect()] == [True] * 12
+    # A lost row, a value moved to another column, a row twice in the place of another.
+    for damage in (copy.where("k <> 13"),
+                   copy.withColumn("w", F.when(F.col("k") == 13, F.col("v"))).withColumn(
+                       "v", F.when(F.col("k") != 13, F.col("v"))),
+                   copy.where("k <> 13").unionByName(copy.where("k = 12"))):
+        bad = sn.verify_copy(damage, record).where("not intact").collect()
+        assert [(r.range_no, r.rows_recorded) for r in bad] == [((13 + 40) // 9, 9)]
+    assert sn.verify_copy(copy.where("k > 0"), record).where("rows_found = 0").count() == 4
+
+
+def test_changes_between_copies_read_changed_ranges_only(spark, sf001, tmp_path):
+    orders = spark.read.parquet(sf001 + "/export_orders.parquet")
+    low, high = orders.agg(F.percentile_approx("order_id", [0.1, 0.15])).first()[0]
+    inside = F.col("order_id").between(low, high)
+    later = orders.where(~inside | (F.col("order_id") % 3 > 0)).withColumn(
+        "amount", F.when(inside & (F.col("order_id") % 2 == 0), F.lit(None)).otherwise(F.col("amount")))
+    later = later.unionByName(orders.limit(1).withColumn("order_id", F.lit(-5).cast("bigint")))
+    base, current = str(tmp_path / "a"), str(tmp_path / "b")
+    sn.ranged_copy(orders, "order_id", base)
+    sn.ranged_copy(later, "order_id", current, ranges=sn.ranges_of(spark, base))
+    found, expected = sn.changes_between(spark, base, current, "order_id"), sn.changes_since(orders, later, "order_id")
+    assert found.count() == expected.count() > 10 and found.exceptAll(expected.select(found.columns)).count() == 0
+    # Both scans skip the folders of the ranges that did not change.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"PartitionFilters: \[[^\]]*range_no", plan)) == 2
+    sn.ranged_copy(later, "order_id", str(tmp_path / "c"), n=7)
+    with pytest.raises(ValueError):
+        sn.changes_between(spark, base, str(tmp_path / "c"), "order_id")
