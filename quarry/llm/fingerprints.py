@@ -24,6 +24,8 @@ SCALE = 32
 LIMIT = 2**63 // SCALE
 # Every fingerprint has so many hashes, unless the text has fewer shingles.
 LEAST = 64
+# Bytes of text whose shingles are held at once.
+SLICE_BYTES = 500_000
 
 
 def _shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +67,7 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
             made = []
             for text in columns:
                 column = batch.column(text)
-                parts = [fingerprints([t or "" for t in column[a:b].to_pylist()]) for a, b in text_slices(column)]
+                parts = [fingerprints([t or "" for t in column[a:b].to_pylist()]) for a, b in text_slices(column, SLICE_BYTES)]
                 parts = parts or [fingerprints([])]
                 sizes = np.concatenate([np.diff(first) for _, first in parts])
                 offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.links import components, in_cells, roots
+from quarry.llm.links import in_cells, roots
 from quarry.llm.words import distinct_in_rows, hashed_words, inside_rows, mix, text_slices, windows
+from quarry.operators.components import components
 from quarry.session import run_folder
 from quarry.sources.tables import read_table
 

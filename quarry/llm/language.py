@@ -34,12 +34,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
+def hash_limit(most: int, n: int) -> int:
+    """The 64-bit hash below which about ``most`` of ``n`` rows lie; above the least hash at any ``n``."""
+    return min(2**63 - 1, 2**64 * most // max(1, n) - 2**63 + 1)
+
+
 def bounded_sample(docs: DataFrame, most: int, key: str = "doc_id") -> DataFrame:
     """About ``most`` rows at most, drawn by a hash of the key; reruns draw the same."""
     n = docs.count()
-    if n <= most:
-        return docs
-    return docs.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < int(1_000_000 * most / n))
+    return docs if n <= most else docs.where(F.xxhash64(F.lit("sample"), key) < hash_limit(most, n))
 
 
 def ngram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,7 +78,13 @@ def fit(docs: DataFrame, most: int = MAX_TRAINING_DOCS) -> LanguageModel:
 
     Without any usable row the model knows no language and every document is undetermined.
     """
-    labelled = bounded_sample(docs.where("text is not null and lang is not null").select("doc_id", "text", "lang"), most)
+    usable = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    shares = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    # Every language has an equal part of the sample, so that rare ones are learned too.
+    limits = {lang: hash_limit(-(-most // len(shares)), n) for lang, n in shares.items()}
+    drawn = F.xxhash64(F.lit("sample"), "doc_id") <= F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[
+        F.col("lang")] if limits else F.lit(False)
+    labelled = usable.where(drawn)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +100,6 @@ def fit(docs: DataFrame, most: int = MAX_TRAINING_DOCS) -> LanguageModel:
 
     counted = (labelled.select("text", "lang").mapInArrow(count, "lang string, bucket int, n bigint")
                .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    shares = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(set(counted["lang"]))
     counts = np.zeros((BUCKETS, len(languages)))
     for k, lang in enumerate(languages):

@@ -191,3 +191,18 @@ def test_ids_of_words_equal_those_of_whole_texts():
     tokens = packing.word_tokens(packing.vocabulary())
     for text, ids in zip(texts, tokens.ids(texts)):
         assert ids.tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_samples_of_any_size():
+    for n in (10, 20_000, 10**6, 10**11, 10**15):
+        share = (language.hash_limit(20_000, n) + 2**63) / 2**64
+        assert 0 < share and abs(share - min(1, 20_000 / n)) < 1e-6 * share + 2**-63
+
+
+def test_rare_languages_are_learned(spark):
+    # Made-up documents: one in five hundred is in a language of its own letters.
+    rows = [(i, "привет мир" if i % 500 == 0 else "hello world again", "ru" if i % 500 == 0 else "en") for i in range(5_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language.fit(docs, most=40)
+    assert model.languages == ["en", "ru"]
+    assert {r.lang_pred for r in language.predict(docs.where("doc_id % 500 = 0"), model).collect()} == {"ru"}
