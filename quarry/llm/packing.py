@@ -26,7 +26,7 @@ CAPACITY = 2048
 END_ID = 1
 # Remainders up to this fraction of the capacity stay whole.
 WHOLE_FROM_CLASS = 8
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 # A line with one word: Latin or Cyrillic letters, then ASCII punctuation.
 PLAIN_WORD = re.compile(r"^([A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁҊ-ԯ]+)([!-/:-@\[-`{-~]*)$", re.MULTILINE)
 
@@ -94,7 +94,9 @@ _TOKENIZERS: dict[str, WordTokens] = {}
 def word_tokens(path: str) -> WordTokens:
     """The worker's tokenizer for a vocabulary file, loaded once."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return _TOKENIZERS.setdefault(path, None) or _TOKENIZERS.update({path: WordTokens(path)}) or _TOKENIZERS[path]
+    if path not in _TOKENIZERS:
+        _TOKENIZERS[path] = WordTokens(path)
+    return _TOKENIZERS[path]
 
 
 def cuts(n: int, capacity: int = CAPACITY) -> list[int]:
