@@ -26,7 +26,7 @@ CAPACITY = 2048
 END_ID = 1
 # Remainders up to this fraction of the capacity stay whole.
 WHOLE_FROM_CLASS = 8
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 # A line with one word: Latin or Cyrillic letters, then ASCII punctuation.
 PLAIN_WORD = re.compile(r"^([A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁҊ-ԯ]+)([!-/:-@\[-`{-~]*)$", re.MULTILINE)
 
