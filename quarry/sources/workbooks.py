@@ -14,11 +14,14 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Cells handed back to Spark at once.
+CELLS_AT_ONCE = 50_000
 CELL_SCHEMA = "sheet_id string, row_idx int, col_idx int, text string"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -88,10 +91,10 @@ def read_workbooks(spark: SparkSession, path: str, name_glob: str = "*.xlsx", sh
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for p, content in zip(batch["path"], batch["content"]):
-                rows.extend(workbook_cells(bytes(content), _relative(p, path)))
-            yield pd.DataFrame(rows, columns=["sheet_id", "row_idx", "col_idx", "text"])
+                cells = workbook_cells(bytes(content), _relative(p, path))
+                while rows := list(islice(cells, CELLS_AT_ONCE)):
+                    yield pd.DataFrame(rows, columns=["sheet_id", "row_idx", "col_idx", "text"])
 
     cells = files.mapInPandas(parse, CELL_SCHEMA)
     if sheet is not None:
