@@ -7,6 +7,10 @@ is left is extended to twice the length, up to the length that counts.
 At the shorter lengths one window stands for many: every long window names the
 inner window with the smallest hash, so equal long windows name equal ones and
 only a fraction of all positions has to be compared.
+
+A passage may stand in every document.  Windows common in a sample are dealt to
+many tasks, each of which keeps its earliest place; the rest is as for any other
+window.  The sample only decides who compares, never what is found.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.llm.language import hash_limit
 from quarry.llm.words import doubled, hashed_words, inside_rows, mix, text_slices, windows, word_array, word_spans
 from quarry.session import run_folder
 from quarry.sources.tables import read_table
@@ -27,7 +32,13 @@ from quarry.sources.tables import read_table
 WINDOW = 20
 FIRST_LENGTH = 10
 
-FOUND = "hash bigint, doc_id bigint, start int, repeated boolean, starts array<int>"
+# A window in so many of the sampled documents is common; the list of common ones is broadcast.
+SAMPLED_DOCS = 5_000
+COMMON_IN = 10
+MOST_COMMON = 100_000
+PARTS = 64
+
+FOUND = "hash bigint, doc_id bigint, tag int, start int, repeated boolean, starts array<int>"
 
 
 def inner_windows(h: np.ndarray, first: np.ndarray, length: int, window: int) -> tuple[np.ndarray, ...]:
@@ -68,7 +79,7 @@ def find_windows(length: int, window: int, narrowed: bool):
         for batch in batches:
             for a, b in text_slices(batch.column("text")):
                 part = batch.slice(a, b - a)
-                ids = np.asarray(part.column("doc_id"))
+                ids, tags = np.asarray(part.column("doc_id")), np.asarray(part.column("tag"))
                 h, first = hashed_words(part.column("text"))
                 rows = np.repeat(np.arange(b - a), np.diff(first))
                 starts, hashes, places = inner_windows(h, first, length, window)
@@ -81,7 +92,7 @@ def find_windows(length: int, window: int, narrowed: bool):
                     left = np.isin(_member_keys(rows[starts], half), known)
                     starts, hashes, places = starts[left], hashes[left], places[left]
                 if length == window:
-                    yield last_level(ids, rows, first, starts, hashes)
+                    yield last_level(ids, tags, rows, first, starts, hashes)
                 else:
                     yield inner_level(ids[rows[starts]], hashes, places)
 
@@ -96,59 +107,91 @@ def find_windows(length: int, window: int, narrowed: bool):
         repeated = np.bincount(np.cumsum(lead) - 1, again, int(lead.sum())) > 0 if len(order) else again
         return _found(hashes[lead].view(np.int64), docs[lead], repeated=repeated)
 
-    def last_level(ids, rows, first, starts, hashes) -> pa.RecordBatch:
+    def last_level(ids, tags, rows, first, starts, hashes) -> pa.RecordBatch:
         place = (starts - first[rows[starts]]).astype(np.int64)
-        owner = ids[rows[starts]]
-        order = np.lexsort((place, owner, hashes))
+        owner, tag = ids[rows[starts]], tags[rows[starts]]
+        order = np.lexsort((tag, place, owner, hashes))
         lead = np.ones(len(order), bool)
         lead[1:] = hashes[order][1:] != hashes[order][:-1]
-        later = order[~lead]
+        # Repeated rows hold a window at the same place, which makes neither the later one.
+        earliest = order[lead][np.cumsum(lead) - 1] if len(order) else order
+        same = (owner[order] == owner[earliest]) & (place[order] == place[earliest]) & (tag[order] == tag[earliest])
+        later = order[~same]
         later = later[np.lexsort((place[later], rows[starts[later]]))]
         row, at = np.unique(rows[starts[later]], return_index=True)
         lists = np.split(place[later].astype(np.int32), at[1:]) if len(row) else []
         lead = order[lead]
-        return _found(hashes[lead].view(np.int64), owner[lead], place[lead], ids[row], lists)
+        return _found(hashes[lead].view(np.int64), owner[lead], tag[lead], place[lead], ids[row], tags[row], lists)
 
     return find
 
 
-def _found(hashes, docs, place=None, late_docs=(), late_starts=(), repeated=None) -> pa.RecordBatch:
+def _found(hashes, docs, tags=None, place=None, late_docs=(), late_tags=(), late_starts=(), repeated=None) -> pa.RecordBatch:
     n, m = len(hashes), len(late_docs)
+    none = np.zeros(n, np.int32)
     # Rows of known repeats get scattered hashes: they need no company.
     scattered = mix(np.asarray(late_docs, np.int64).view(np.uint64) + np.uint64(m)).view(np.int64)
     return pa.RecordBatch.from_pydict({
         "hash": pa.array(np.concatenate([hashes, scattered]), pa.int64()),
         "doc_id": pa.array(np.concatenate([docs, np.asarray(late_docs, np.int64)]), pa.int64()),
-        "start": pa.array([*(place if place is not None else [0] * n), *[-1] * m], pa.int32()),
-        "repeated": pa.array([*(repeated if repeated is not None else [False] * n), *[True] * m], pa.bool_()),
-        "starts": pa.array([None] * n + list(late_starts),
-                                                                         pa.list_(pa.int32()))})
+        "tag": pa.array(np.concatenate([none if tags is None else tags, np.asarray(late_tags, np.int32)]), pa.int32()),
+        "start": pa.array(np.concatenate([none if place is None else place, np.full(m, -1)]).astype(np.int32)),
+        "repeated": pa.array(np.concatenate([none.astype(bool) if repeated is None else repeated, np.ones(m, bool)])),
+        "starts": pa.array([None] * n + list(late_starts), pa.list_(pa.int32()))})
+
+
+def dealt(found: DataFrame, sample: DataFrame) -> DataFrame:
+    """``found`` with ``common``, whether many documents of the sample hold the window, and ``part``.
+
+    Rows of one hash and part meet in one task; common windows have many parts.
+    """
+    often = sample.where("not repeated or start >= 0").groupBy("hash").agg(F.count_distinct("doc_id").alias("docs")).where(
+        F.col("docs") >= COMMON_IN)
+    # Beyond the limit windows are merely compared by one task each.
+    listed = often.orderBy(F.desc("docs"), "hash").limit(MOST_COMMON).select("hash", F.lit(True).alias("listed"))
+    common = F.coalesce("listed", F.lit(False))
+    return found.join(F.broadcast(listed), "hash", "left").withColumn("common", common).withColumn(
+        "part", F.when(common, F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(PARTS))).otherwise(0)).drop("listed")
 
 
 def repeated_starts(docs: DataFrame, window: int = WINDOW, first_length: int = FIRST_LENGTH) -> DataFrame:
-    """``(doc_id, starts)``: where windows of ``window`` words start that also start earlier.
+    """``(doc_id, tag, starts)``: where windows of ``window`` words start that also start earlier.
 
     Earlier means in a document with a smaller doc_id or further up in the same
-    one.  Documents without such a window have no row; the list of a document is
-    bounded by its length.  ``window`` is ``first_length`` times a power of two.
+    one.  ``tag`` is the hash of the text.  Rows with the same id and text are one
+    document, so neither repeats the other; different texts under one id are
+    ordered by start, then by tag.  Documents without such a window, null texts
+    and rows without an id have no row.  ``window`` is ``first_length`` times a
+    power of two.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "repeats")
-    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text", F.hash("text").alias("tag"))
+    drawn = F.xxhash64(F.lit("sample"), "doc_id") <= hash_limit(SAMPLED_DOCS, texts.count())
     current, length = texts, first_length
-    same = Window.partitionBy("hash").orderBy("doc_id", "start")
+
+    def level() -> DataFrame:
+        find = find_windows(length, window, length > first_length)
+        return dealt(current.mapInArrow(find, FOUND), current.where(drawn).mapInArrow(find, FOUND))
+
     while length < window:
-        found = current.mapInArrow(find_windows(length, window, length > first_length), FOUND).select(
-            "hash", "doc_id", "repeated")
-        order = Window.partitionBy("hash").orderBy("doc_id")
+        order = Window.partitionBy("hash", "part").orderBy("doc_id")
         alike = F.lag("doc_id").over(order).isNotNull() | F.lead("doc_id").over(order).isNotNull()
-        (found.withColumn("alike", alike).where("alike or repeated").groupBy("doc_id")
-         .agg(F.collect_set("hash").alias("survivors")).write.parquet(f"{folder}/{length}"))
+        found = level().select("hash", "part", "doc_id", "repeated", "common").withColumn("alike", alike)
+        (found.where("alike or repeated or common").groupBy("doc_id").agg(F.collect_set("hash").alias("survivors"))
+         .write.parquet(f"{folder}/{length}"))
         current = texts.join(spark.read.parquet(f"{folder}/{length}"), "doc_id")
         length *= 2
-    found = current.mapInArrow(find_windows(window, window, window > first_length), FOUND)
-    late = found.withColumn("place", F.row_number().over(same)).where("place > 1 or repeated")
-    (late.groupBy("doc_id").agg(F.flatten(F.collect_list(F.coalesce("starts", F.array("start")))).alias("starts"))
+
+    # The earliest place has rank 1 in its part; those of a common window's parts are then ranked together.
+    place = ("doc_id", "start", "tag")
+    ranked = level().withColumn("rank", F.rank().over(Window.partitionBy("hash", "part").orderBy(*place)))
+    (ranked.where("rank > 1 or repeated or common").withColumn("late", F.expr("rank > 1 or repeated"))
+     .select("hash", *place, "starts", "late").write.parquet(f"{folder}/places"))
+    places = spark.read.parquet(f"{folder}/places")
+    leads = places.where("not late").withColumn("rank", F.rank().over(Window.partitionBy("hash").orderBy(*place)))
+    late = places.where("late").unionByName(leads.where("rank > 1").drop("rank"))
+    (late.groupBy("doc_id", "tag").agg(F.flatten(F.collect_list(F.coalesce("starts", F.array("start")))).alias("starts"))
      .write.parquet(f"{folder}/{window}"))
     return spark.read.parquet(f"{folder}/{window}")
 
@@ -159,10 +202,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, carry: tuple[str, ...]
     Columns: doc_id, those named in ``carry``, n_words, n_removed, kept_text.
     Every window is judged on the input.  White space between words that stay
     together is kept; a gap left by removed words becomes one blank.  Null
-    texts have no words and become empty.
+    texts have no words and become empty.  Repeated rows (same id and text) lose
+    the same words, and none to each other; rows without an id stay whole.
     """
-    base = docs.select("doc_id", *carry, "text")
-    marked = base.join(repeated_starts(docs, window), "doc_id", "left")
+    base = docs.select("doc_id", *carry, "text", F.hash("text").alias("tag"))
+    marked = base.join(repeated_starts(docs, window), ["doc_id", "tag"], "left")
     kept = ("doc_id", *carry)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,8 @@
 """Quality rules, repeated passages and similar documents against plain versions."""
 
 import hashlib
+import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -37,8 +39,71 @@ def test_prose_is_kept_and_symbol_noise_is_not(spark):
     assert got[0] and not got[20]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_repeated_passages(spark, seed):
+def sentences(rnd, letters, n):
+    """Made-up prose of one language: a few short words make up a third of it."""
+    common = [a + b for a in letters[:4] for b in letters[4:8]][:10]
+    return " ".join(rnd.choice(common) if rnd.random() < 0.35 else "".join(rnd.choices(letters, k=rnd.randint(4, 9)))
+                    for _ in range(n))
+
+
+def shannon(p, q):
+    """Jensen-Shannon distance of two histograms, written plainly."""
+    p, q = [{k: v / sum(h.values()) for k, v in h.items() if v} for h in (p, q)]
+    middle = {k: (p.get(k, 0) + q.get(k, 0)) / 2 for k in {*p, *q}}
+    return math.sqrt(max(0, sum(v * math.log2(v / middle[k]) for h in (p, q) for k, v in h.items()) / 2))
+
+
+def test_word_distances_and_languages_learned_from_the_corpus(spark):
+    rnd = random.Random(3)
+    alphabets = {"aa": "etaoinshr", "bb": "житеракон", "cc": "αβγδεζηθι"}
+    rows = [(i, sentences(rnd, alphabets[lang], 150), lang) for i, lang in enumerate([*alphabets] * 12)]
+    # Random letters without any of the frequent words.
+    rows.append((99, " ".join("".join(rnd.choices("qwxz", k=6)) for _ in range(150)), None))
+    rows += [rows[0], (100, None, "aa"), (101, "", None)]
+    got = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len(got) == len(rows)
+    top = set()
+    for lang in alphabets:
+        seen = Counter(w for _, t, x in rows if x == lang for w in (t or "").split())
+        top |= set(sorted(seen, key=lambda w: (-seen[w], w))[:quality.COMMON_WORDS])
+    found = {lang: Counter(w for _, t, x in rows if x == lang for w in (t or "").split() if w in top)
+             for lang in alphabets}
+    texts_of = {i: t for i, t, _ in rows}
+    for r in got:
+        own = Counter(w for w in (texts_of[r.doc_id] or "").split() if w in top)
+        if r.n_words < quality.MIN_HISTOGRAM_WORDS:
+            assert r.word_distance is None and not r.kept
+        else:
+            expected = min(shannon(own, f) for f in found.values()) if own else 1.0
+            assert r.word_distance == pytest.approx(expected, abs=1e-6)
+            assert r.kept == (r.doc_id != 99)
+
+
+def test_repeated_windows_of_a_long_text_are_all_counted(spark):
+    # Enough windows that many share the upper bits of their hashes.
+    half = [f"w{i}" for i in range(300_000)]
+    docs = spark.createDataFrame([(1, " ".join([*half, "end", *half]))], "id long, text string")
+    got = docs.select(quality.repeated_words(quality.word_array(docs["text"])).alias("n")).first().n
+    assert got == 600_000
+
+
+@pytest.mark.parametrize("everywhere", [False, True])
+def test_repeated_rows_and_ids(spark, monkeypatch, everywhere):
+    if everywhere:
+        # Every repeated window counts as common and is compared in many parts.
+        monkeypatch.setattr(repeats, "COMMON_IN", 1)
+    passage = " ".join(f"p{i}" for i in range(30))
+    rows = [(5, "a " + passage), (5, "a " + passage), (6, "b b " + passage), (6, "other text"), (7, None), (None, passage)]
+    rows += [(i, f"x{i} {passage} y{i}") for i in range(10, 60)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    removed = Counter((r.doc_id, r.n_removed) for r in got)
+    assert removed == Counter([(5, 0), (5, 0), (6, 30), (6, 0), (7, 0), (None, 0), *[(i, 30) for i in range(10, 60)]])
+
+
+@pytest.mark.parametrize("seed, common_in", [(1, 10), (2, 10), (2, 1)])
+def test_repeated_passages(spark, monkeypatch, seed, common_in):
+    monkeypatch.setattr(repeats, "COMMON_IN", common_in)
     rows = texts(seed)
     got = {r.doc_id: r for r in repeats.remove_repeats(documents(spark, rows), carry=("lang", "source")).collect()}
     assert len(got) == len(rows)
