@@ -8,7 +8,7 @@ every stage's result is written as Parquet in the shared work folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import jaccard, mixing, packing, repeats, toxicity
@@ -19,6 +19,11 @@ from quarry.sources.tables import read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def row_key() -> Column:
+    """Tells apart rows that share an id but not their text or source."""
+    return F.struct("doc_id", F.xxhash64("text", "source").alias("content"))
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the documents that a classifier fitted on the labelled ones holds for toxic."""
     docs = docs.select(COLUMNS)
@@ -26,9 +31,11 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
+    """Keep the document with the smallest id of each group of similar ones, and repeated rows once."""
     first = jaccard.join_similar(docs).where("doc_id = class_id").select("doc_id")
-    return docs.select(COLUMNS).join(first, "doc_id", "left_semi")
+    kept = docs.select(COLUMNS).join(first, "doc_id", "left_semi").withColumn("content", row_key()["content"])
+    again = Window.partitionBy("doc_id", "content").orderBy("n_chars")
+    return kept.withColumn("copy", F.row_number().over(again)).where("copy = 1").select(COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -44,12 +51,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
     Rows are in the order of the mix, so any stretch holds the sources in nearly their target shares.
     """
-    spans = mixing.mix(docs).where("pass is not null").select("doc_id", "size", "first_word", "end_word", "position")
+    keyed = docs.withColumn("key", row_key())
+    spans = mixing.mix(keyed.withColumn("doc_id", F.col("key"))).where("pass is not null").select(
+        F.col("doc_id").alias("key"), "size", "first_word", "end_word", "position")
     words = F.slice(word_array(F.col("text")), F.col("first_word").cast("int") + 1,
                     (F.col("end_word") - F.col("first_word")).cast("int"))
     whole = (F.col("first_word") == 0) & (F.col("end_word") == F.col("size"))
-    taken = docs.join(spans, "doc_id").orderBy("position", "doc_id").withColumn("text", F.when(whole, F.col("text")).otherwise(
-        F.concat_ws(" ", words)))
+    taken = keyed.join(spans, "key").orderBy("position", "doc_id").withColumn(
+        "text", F.when(whole, F.col("text")).otherwise(F.concat_ws(" ", words)))
     return taken.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
