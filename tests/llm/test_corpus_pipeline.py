@@ -34,3 +34,14 @@ def test_mixed_documents_follow_the_schedule(spark, tmp_path):
             expected.append(source)
     assert len(got) == 60 and len(expected) > 55
     assert got[:len(expected)] == expected
+
+
+def test_repeated_rows_are_packed_once(spark, tmp_path):
+    # Two texts share the id 1; one row is there three times.
+    rows = [(1, " ".join(f"{a}{i}" for i in range(80)), "en", "s", 300) for a in "aab"]
+    rows += [rows[0], (2, " ".join(f"c{i}" for i in range(80)), "en", "s", 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path))
+    assert sorted((r.doc_id, r.text[0]) for r in left.collect()) == [(1, "a"), (1, "b"), (2, "c")]
+    mixed = corpus_pipeline.mix_sources(spark, left, str(tmp_path))
+    assert sorted((r.doc_id, r.text[0]) for r in mixed.collect()) == [(1, "a"), (1, "b"), (2, "c")]
