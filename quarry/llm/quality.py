@@ -36,8 +36,8 @@ def repeated_words(words: Column) -> Column:
 
     Windows are compared by 64-bit hash.  Each window's position is packed into
     the low bits of its hash, so that one sort of numbers brings windows that may
-    be equal together and still tells where they are; only those are then sorted
-    by their whole hashes.
+    be equal together and still tells where they are.  Should different windows
+    stand among equal ones there, those found are sorted again by whole hashes.
     """
     count = F.size(words)
     none = F.array().cast("array<bigint>")
@@ -60,11 +60,19 @@ def repeated_words(words: Column) -> Column:
             return F.when(a["hash"] == b["hash"], F.array(a["at"], b["at"]))
 
         def beside(values: Column, test) -> Column:
-            pairs = F.filter(F.zip_with(values, F.slice(values, F.lit(2), count), test), lambda x: x.isNotNull())
-            return F.array_distinct(F.flatten(pairs))
+            return F.filter(F.zip_with(values, F.slice(values, F.lit(2), count), test), lambda x: x.isNotNull())
 
-        whole = F.transform(beside(ordered, alike), lambda at: F.struct(F.get(h, at).alias("hash"), at.alias("at")))
-        return _with(F.sort_array(whole), lambda exact: F.sort_array(beside(exact, same)))
+        def starts(pairs: Column) -> Column:
+            return F.sort_array(F.array_distinct(F.flatten(pairs)))
+
+        def exact(pairs: Column) -> Column:
+            whole = F.transform(starts(pairs), lambda at: F.struct(F.get(h, at).alias("hash"), at.alias("at")))
+            return _with(F.sort_array(whole), lambda x: starts(beside(x, same)))
+
+        def mixed(pairs: Column) -> Column:
+            return F.exists(pairs, lambda x: F.get(h, F.get(x, F.lit(0))) != F.get(h, F.get(x, F.lit(1))))
+
+        return _with(beside(ordered, alike), lambda pairs: F.when(mixed(pairs), exact(pairs)).otherwise(starts(pairs)))
 
     def covered(h: Column) -> Column:
         packed = F.transform(h, lambda x, i: x.bitwiseAND(~POSITION_MASK).bitwiseOR(i.cast("long")))
