@@ -2,7 +2,9 @@
 
 MinHash bands find candidates, and every candidate pair is verified on the
 full shingle sets.  Documents with equal sets are one class throughout, so
-copies are never compared with each other.
+copies are never compared with each other.  Groups of candidates are compared
+whole where most of their members share bands; groups that hang together by
+chains of weak candidates are compared band by band.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.links import in_cells, roots
@@ -28,8 +30,11 @@ TARGET_RECALL = 0.995
 # A cell compares two blocks of about so many shingles at most (one document at least).
 BLOCK_SHINGLES = 400_000
 BLOCK_DOCS = 1_000
+# A group is compared band by band if that leaves less than this share of its pairs: each band needs the sets again.
+SHARE_BY_BANDS = 0.25
 
-SIGNATURES = "doc_id bigint, shingles binary, n bigint, bands array<bigint>"
+SIGNATURES = "doc_id bigint, content bigint, shingles binary, n bigint, bands array<bigint>"
+PLACES = "array<struct<band:bigint,blocks:int>>"
 
 
 def bands_for(threshold: float, rows: int = ROWS, recall: float = TARGET_RECALL) -> int:
@@ -78,7 +83,7 @@ def band_hashes(shingles: np.ndarray, first: np.ndarray, bands: int, rows: int =
 
 
 def signatures(docs: DataFrame, threshold: float) -> DataFrame:
-    """Each document's digest of its shingle set (null without words), number of shingles and band hashes."""
+    """Each document's hash of its text, digest of its shingle set (null without words), shingles and band hashes."""
     bands = bands_for(threshold)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,12 +94,46 @@ def signatures(docs: DataFrame, threshold: float) -> DataFrame:
                            for i, j in zip(first[:-1], first[1:])]
                 hashes = band_hashes(shingles, first, bands).view(np.int64)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id").slice(a, b - a), "shingles": pa.array(digests, pa.binary()),
+                    "doc_id": batch.column("doc_id").slice(a, b - a), "content": batch.column("content").slice(a, b - a),
+                    "shingles": pa.array(digests, pa.binary()),
                     "n": pa.array(np.diff(first), pa.int64()),
                     "bands": pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1) * bands, pa.int32()),
                                                       pa.array(hashes.ravel(), pa.int64()))})
 
-    return docs.select("doc_id", "text").mapInArrow(sign, SIGNATURES)
+    return with_content(docs).mapInArrow(sign, SIGNATURES)
+
+
+def with_content(docs: DataFrame) -> DataFrame:
+    """doc_id, text and content, which tells apart different texts under one id."""
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
+
+
+def blocks_of(n: Column, docs: Column) -> Column:
+    """Blocks for ``docs`` documents with ``n`` shingles in all."""
+    return F.greatest(F.ceil(n / BLOCK_SHINGLES), F.ceil(docs / BLOCK_DOCS)).cast("int")
+
+
+def meeting_places(nodes: DataFrame, buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Where each candidate document is compared: doc_id, content, copies, component, bands, places.
+
+    A place is the whole component (band null) or one of the document's bands,
+    with the number of blocks that its members are cut into.
+    """
+    members = nodes.join(groups, "doc_id")
+    shared = buckets.join(groups.withColumnRenamed("doc_id", "lead"), "lead").groupBy("component").agg(
+        F.sum(F.col("docs").cast("double") * F.col("docs")).alias("by_bands"))
+    docs = F.count("*").cast("double")
+    sizes = members.groupBy("component").agg(
+        blocks_of(F.sum("n"), F.count("*")).alias("blocks"), (docs * docs).alias("pairs")).join(shared, "component").select(
+        "component", "blocks", F.expr(f"blocks > 1 and by_bands < {SHARE_BY_BANDS} * pairs").alias("loose"))
+    about = ["doc_id", "content", "copies", "component", "bands"]
+    sized = members.join(sizes, "component")
+    whole = sized.where("not loose").withColumn("bands", F.lit(None).cast("array<bigint>")).select(
+        *about, F.array(F.struct(F.lit(None).cast("bigint").alias("band"), "blocks")).cast(PLACES).alias("places"))
+    by_band = sized.where("loose").select(*about, F.explode("bands").alias("band")).join(
+        buckets.select("band", blocks_of(F.col("n"), F.col("docs")).alias("blocks")), "band")
+    return whole.unionByName(by_band.groupBy(about).agg(F.collect_list(F.struct("band", "blocks")).cast(PLACES)
+                                                        .alias("places")))
 
 
 def similar_pairs(sets: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -130,32 +169,35 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     ``n_links`` counts the other documents at least ``threshold`` alike, copies
     included; ``class_id`` is the smallest doc_id that links lead to, and
     ``copy_of`` the smallest doc_id with the same shingle set.  Null and blank
-    texts have no shingles and link with nothing.
+    texts have no shingles and link with nothing.  Repeated rows count as
+    copies.  Different texts under one doc_id are compared each by itself; the
+    links found by any of them count for all.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "jaccard")
     signatures(docs, threshold).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
-    (signed.where("shingles is not null").groupBy("shingles").agg(F.min("doc_id").alias("copy_of"), F.count("*")
-     .alias("copies")).write.parquet(f"{folder}/sets"))
+    first = F.min(F.struct("doc_id", "content"))
+    (signed.where("shingles is not null").groupBy("shingles").agg(first.alias("first"), F.count("*").alias("copies"))
+     .select("shingles", F.col("first.doc_id").alias("copy_of"), F.col("first.content").alias("content"), "copies")
+     .write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
 
     # Candidates: different sets with an equal band, tied to the smallest of the band.
-    firsts = signed.join(sets.select(F.col("copy_of").alias("doc_id"), "copies"), "doc_id")
-    keys = firsts.select("doc_id", F.posexplode("bands").alias("band", "hash")).select(
-        "doc_id", F.xxhash64("band", "hash").alias("key"))
-    leads = keys.groupBy("key").agg(F.min("doc_id").alias("lead"), F.count("*").alias("found")).where("found > 1")
-    ties = keys.join(leads, "key").where("doc_id <> lead").select(
+    nodes = signed.join(sets.select(F.col("copy_of").alias("doc_id"), "content", "copies"),
+                        ["doc_id", "content"]).dropDuplicates(["doc_id", "content"])
+    keys = nodes.select("doc_id", "n", F.explode("bands").alias("band"))
+    keys.groupBy("band").agg(F.min("doc_id").alias("lead"), F.count("*").alias("docs"), F.sum("n").alias("n")).where(
+        "docs > 1").write.parquet(f"{folder}/buckets")
+    buckets = spark.read.parquet(f"{folder}/buckets")
+    ties = keys.select("doc_id", "band").join(buckets.select("band", "lead"), "band").where("doc_id <> lead").select(
         F.col("doc_id").alias("a"), F.col("lead").alias("b")).distinct()
-    groups = components(ties)
+    components(ties).withColumnRenamed("node", "doc_id").write.parquet(f"{folder}/groups")
 
-    # Each group meets in cells, where its documents are compared on their full sets.
-    members = groups.select(F.col("node").alias("doc_id"), "component").join(
-        firsts.select("doc_id", "n", "copies"), "doc_id")
-    sizes = members.groupBy("component").agg(F.greatest(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCS)).cast("int").alias("blocks"))
-    placed = members.join(sizes, "component").select("doc_id", "component", "copies", "blocks")
-    texts = docs.select("doc_id", "text").join(placed, "doc_id")
+    # Documents meet in cells, where they are compared on their full sets.
+    places = meeting_places(nodes, buckets, spark.read.parquet(f"{folder}/groups"))
+    texts = with_content(docs).join(places, ["doc_id", "content"])
+    kept = ("doc_id", "copies", "component", "bands", "places")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,26 +205,35 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                 part = batch.slice(a, b - a)
                 shingles, first = shingle_sets(part.column("text"))
                 yield pa.RecordBatch.from_pydict({
-                    **{c: part.column(c) for c in ("doc_id", "component", "copies", "blocks")},
+                    **{c: part.column(c) for c in kept},
                     "values": pa.array([shingles[i:j].tobytes() for i, j in zip(first[:-1], first[1:])], pa.binary())})
 
-    full = texts.mapInArrow(sets_of, "doc_id bigint, component bigint, copies bigint, blocks int, values binary")
+    full = texts.mapInArrow(sets_of, "doc_id bigint, copies bigint, component bigint, bands array<bigint>, "
+                                     f"places {PLACES}, values binary")
+    placed = full.select("*", F.inline("places")).drop("places")
 
     def compare(cell: pa.Table) -> pa.Table:
-        ids, copies = np.asarray(cell["doc_id"]), np.asarray(cell["copies"])
-        order = np.argsort(ids)
-        ids, copies, block = ids[order], copies[order], np.asarray(cell["block"])[order]
-        values = cell["values"].to_pylist()
-        p, q = similar_pairs([np.frombuffer(values[i], np.uint64) for i in order], threshold)
+        # Repeated rows meet once.
+        rows = {(i, v): k for k, (i, v) in enumerate(zip(cell["doc_id"].to_pylist(), cell["values"].to_pylist()))}
+        cell = cell.take(pa.array([rows[r] for r in sorted(rows)], pa.int64()))
+        ids, copies, block = (np.asarray(cell[c]) for c in ("doc_id", "copies", "block"))
+        p, q = similar_pairs([np.frombuffer(v, np.uint64) for _, v in sorted(rows)], threshold)
+        counts = ids[p] != ids[q]
         if cell["left"][0] != cell["right"][0]:
-            across = block[p] != block[q]
-            p, q = p[across], q[across]
+            counts &= block[p] != block[q]
+        p, q = p[counts], q[counts]
+        if cell["band"][0].is_valid:
+            # A pair that shares several bands counts in the first of them.
+            bands = np.array(cell["bands"].to_pylist())
+            shared = (bands[p] == bands[q]).argmax(axis=1)
+            counts = bands[p, shared] == cell["band"][0].as_py()
+            p, q = p[counts], q[counts]
         n = np.bincount(p, copies[q], len(ids)) + np.bincount(q, copies[p], len(ids))
         root = roots(len(ids), p, q)
         hit = n > 0
         return pa.table({"doc_id": ids[hit], "root": ids[root[hit]], "links": n[hit].astype(np.int64)})
 
-    (in_cells(full, "doc_id", "blocks").groupBy("component", "left", "right")
+    (in_cells(placed, "doc_id", "blocks").groupBy("component", "band", "left", "right")
      .applyInArrow(compare, "doc_id bigint, root bigint, links bigint").write.parquet(f"{folder}/links"))
     found = spark.read.parquet(f"{folder}/links")
     classes = components(found.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from quarry.llm import jaccard, quality, repeats
+from quarry.llm.links import in_cells
 from tests.llm.samples import documents, texts, words
 
 
@@ -158,6 +159,34 @@ def test_a_large_group_is_compared_in_blocks(spark, monkeypatch):
     assert {(r.n_links, r.class_id) for r in got} == {(39, 0)}
 
 
+def test_a_chain_of_candidates_is_compared_band_by_band(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_DOCS", 20)
+    compared = []
+
+    def counted(members, key, blocks):
+        # Pairs that meet if the members of each place meet each other.
+        sizes = members.groupBy("component", "band").count().collect()
+        compared.append(sum(r["count"] ** 2 for r in sizes))
+        return in_cells(members, key, blocks)
+
+    monkeypatch.setattr(jaccard, "in_cells", counted)
+    # Each text moves on by 20 of 300 words: only neighbours are 0.8 alike.
+    rows = [" ".join(f"w{k}" for k in range(20 * i, 20 * i + 300)) for i in range(150)]
+    got = {r.doc_id: r for r in jaccard.join_similar(documents(spark, rows)).collect()}
+    assert compared[0] < 150 ** 2 / 4
+    assert {r.class_id for r in got.values()} == {0}
+    assert [got[i].n_links for i in range(150)] == [1, *[2] * 148, 1]
+
+
+def test_repeated_rows_are_copies_and_texts_under_one_id_are_compared_apart(spark):
+    base = [f"w{i}" for i in range(100)]
+    near, far = " ".join([*base, "x"]), " ".join(f"f{i}" for i in range(100))
+    rows = [(5, " ".join(base)), (5, " ".join(base)), (5, far), (6, near), (7, far + " y"), (8, None), (8, None)]
+    got = jaccard.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.class_id, r.n_links) for r in got) == Counter(
+        [(5, 5, 3), (5, 5, 3), (5, 5, 2), (6, 5, 2), (7, 5, 1), (8, 8, 0), (8, 8, 0)])
+
+
 def test_no_documents_are_similar(spark):
     assert jaccard.join_similar(documents(spark, [])).collect() == []
 
