@@ -171,11 +171,11 @@ def test_a_chain_of_candidates_is_compared_band_by_band(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard, "in_cells", counted)
     # Each text moves on by 20 of 300 words: only neighbours are 0.8 alike.
-    rows = [" ".join(f"w{k}" for k in range(20 * i, 20 * i + 300)) for i in range(150)]
+    rows = [" ".join(f"w{k}" for k in range(20 * i, 20 * i + 300)) for i in range(400)]
     got = {r.doc_id: r for r in jaccard.join_similar(documents(spark, rows)).collect()}
-    assert compared[0] < 150 ** 2 / 4
+    assert compared[0] < 400 ** 2 / 4
     assert {r.class_id for r in got.values()} == {0}
-    assert [got[i].n_links for i in range(150)] == [1, *[2] * 148, 1]
+    assert [got[i].n_links for i in range(400)] == [1, *[2] * 398, 1]
 
 
 def test_repeated_rows_are_copies_and_texts_under_one_id_are_compared_apart(spark):
