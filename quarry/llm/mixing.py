@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.words import n_words
+from quarry.operators.rank import ordered_rank
 from quarry.session import run_folder
 from quarry.sources.tables import read_table
 
@@ -22,32 +23,53 @@ GOLDEN = (math.sqrt(5) - 1) / 2
 BLOCK_WORDS = 512
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
-# Documents of a source are ordered in so many parts, slots in runs of so many.
+# Documents of a source are ordered in so many parts, slots and sources in runs of so many.
 PARTS = 1024
 RUN = 1 << 16
 
 
-def targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIGHTS,
-            most: int = MAX_REPEATS) -> dict[str | None, float]:
-    """Words each source should give.
+def _before(df: DataFrame, value: str) -> DataFrame:
+    """Add ``before``: the sum of ``value`` over the sources ahead of each, summed in runs of sources."""
+    runs = df.withColumn("run", F.expr(f"src div {RUN}"))
+    totals = runs.groupBy("run").agg(F.sum(value).alias("total"))
+    offsets = totals.select("run", (F.sum("total").over(Window.partitionBy(F.lit(0)).orderBy("run"))
+                                    - F.col("total")).alias("offset"))
+    inside = F.sum(value).over(Window.partitionBy("run").orderBy("src")) - F.col(value)
+    return runs.withColumn("inside", inside).join(offsets, "run").withColumn(
+        "before", F.col("inside") + F.col("offset")).drop("run", "inside", "offset")
+
+
+def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MAX_REPEATS) -> DataFrame:
+    """What each source of ``sizes(source, source_size)`` should give, in words.
 
     Sources in code point order, null last, have the weights in turn and share
     all words; a source gives at most ``most`` times its own words and the
-    excess is shared again by weight.
+    excess is shared again by weight.  Adds src (the source's place in the
+    order), target, quota (the target in whole words) and before (the quotas of
+    the sources ahead).  Sources stay a table, however many there are.
     """
-    order = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
-    left, free, out = float(sum(sizes.values())), list(order), {}
-    while free:
-        unit = left / sum(weight[s] for s in free)
-        full = [s for s in free if unit * weight[s] > most * sizes[s]]
-        for s in full or free:
-            out[s] = float(most * sizes[s]) if full else unit * weight[s]
-        if not full:
+    spark = sizes.sparkSession
+    folder = run_folder(spark, "mixing-sources")
+    order = F.struct(F.col("source").isNull(), "source")
+    ranked = ordered_rank(sizes.withColumn("every", F.lit(0)).withColumn("order", order), "every", "order", "place")
+    turn = F.array(*map(F.lit, weights))[F.pmod(F.col("place") - 1, F.lit(len(weights))).cast("int")]
+    ranked.select("source", "source_size", (F.col("place") - 1).alias("src"), turn.cast("long").alias("weight"),
+                  (F.col("source_size") * most).alias("full")).write.parquet(f"{folder}/ranked")
+    ranked = spark.read.parquet(f"{folder}/ranked")
+    # The share of one unit of weight grows as sources fill up, until no other source is full.
+    total = ranked.agg(F.sum("source_size")).first()[0] or 0
+    unit, last = 0.0, None
+    while True:
+        is_full = F.lit(unit) * F.col("weight") > F.col("full")
+        n, given, weight = ranked.agg(F.count_if(is_full), F.sum(F.when(is_full, F.col("full")).otherwise(0)),
+                                      F.sum(F.when(is_full, 0).otherwise(F.col("weight")))).first()
+        if n == last or not weight:
             break
-        left -= sum(out[s] for s in full)
-        free = [s for s in free if s not in full]
-    return out
+        unit, last = (total - given) / weight, n
+    target = F.least(F.lit(unit) * F.col("weight"), F.col("full").cast("double"))
+    goals = ranked.withColumn("target", target).withColumn("quota", F.least(F.rint("target").cast("long"), "full"))
+    _before(goals.select("source", "source_size", "src", "target", "quota"), "quota").write.parquet(f"{folder}/targets")
+    return spark.read.parquet(f"{folder}/targets")
 
 
 def document_ranges(sized: DataFrame, seed: int) -> DataFrame:
@@ -65,25 +87,32 @@ def document_ranges(sized: DataFrame, seed: int) -> DataFrame:
             .select("doc_id", "src", "size", (F.col("offset") + F.col("before")).alias("lo")))
 
 
-def schedule(spark: SparkSession, quotas: list[int], block: int) -> DataFrame:
-    """Slots: position, src (index into ``quotas``) and rank among the source's slots.
+def schedule(sources: DataFrame, block: int) -> DataFrame:
+    """Slots: position, src and rank among the source's slots, for the quotas of :func:`targets`.
 
-    A source short of slots at the end of the sequence, which happens by a few
-    at most, gets the rest in closing slots, so every quota is met exactly.
+    Points and sources meet in as many equal stretches of the unit interval as
+    there are sources.  A source short of slots at the end of the sequence,
+    which happens by a few at most, gets the rest in closing slots, so every
+    quota is met exactly.
     """
-    needed = [-(-q // block) for q in quotas]
-    n, whole = sum(needed), max(1, sum(quotas))
-    edges = F.array(*[F.lit(sum(quotas[:i + 1]) / whole) for i in range(len(quotas) - 1)]).cast("array<double>")
+    spark = sources.sparkSession
+    needed = F.ceil(F.col("quota") / block)
+    n, whole, stretches = (x or 0 for x in sources.agg(F.sum(needed), F.sum("quota"), F.count("*")).first())
+    start, stop = F.col("before") / F.lit(max(1, whole)), (F.col("before") + F.col("quota")) / F.lit(max(1, whole))
+    shares = sources.where("quota > 0").select("src", start.alias("start"), stop.alias("stop")).withColumn(
+        "stretch", F.explode(F.sequence(F.floor(F.col("start") * stretches), F.floor(F.col("stop") * stretches))))
     point = (F.col("id") + 0.5) * GOLDEN
-    dealt = spark.range(n).select("id", (point - F.floor(point)).alias("u")).select(
-        "id", F.size(F.filter(edges, lambda e: e <= F.col("u"))).alias("src"), F.expr(f"id div {RUN}").alias("run"))
+    points = spark.range(n).select("id", (point - F.floor(point)).alias("u")).withColumn(
+        "stretch", F.floor(F.col("u") * stretches))
+    dealt = points.join(shares, "stretch").where("start <= u and u < stop").select(
+        "id", "src", F.expr(f"id div {RUN}").alias("run"))
     counts = dealt.groupBy("src", "run").count()
     offsets = counts.select("src", "run", (F.sum("count").over(Window.partitionBy("src").orderBy("run"))
                                            - F.col("count")).alias("offset"))
     row = F.row_number().over(Window.partitionBy("src", "run").orderBy("id")) - 1
     ranked = dealt.withColumn("row", row).join(offsets, ["src", "run"]).select(
         F.col("id").alias("position"), "src", (F.col("offset") + F.col("row")).alias("rank"))
-    want = spark.createDataFrame([(i, k) for i, k in enumerate(needed)], "src int, needed long")
+    want = sources.select("src", needed.alias("needed"))
     got = counts.groupBy("src").agg(F.sum("count").alias("got"))
     closing = want.join(got, "src", "left").withColumn("got", F.coalesce("got", F.lit(0))).where("got < needed").select(
         F.lit(n).cast("long").alias("position"), "src", F.explode(F.expr("sequence(got, needed - 1)")).alias("rank"))
@@ -106,25 +135,18 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MAX_REP
     the first slot that takes them: the order of the mix.  Only the document at
     which a source's quota ends is taken in part.  Null and empty
     texts have size 0 and are never taken; rows with the same doc_id are told
-    apart only by their words.  The sources themselves (names and sizes) are
-    handled by Spark's driver, one small row each.
+    apart only by their words.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "mixing-sizes")
     docs.select("doc_id", "source", n_words(F.col("text")).alias("size")).write.parquet(folder)
     counted = spark.read.parquet(folder)
-    sizes = {r["source"]: r["size"] for r in counted.groupBy("source").agg(F.sum("size").alias("size")).collect()}
-    names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    goal = targets(sizes, weights, most)
-    quotas = [min(round(goal[s]), most * sizes[s]) for s in names]
-    sources = spark.createDataFrame([(s, i, sizes[s], goal[s], quotas[i]) for i, s in enumerate(names)],
-                                    "source string, src int, source_size long, target double, quota long")
-    sized = counted.join(F.broadcast(sources), counted["source"].eqNullSafe(sources["source"])).select(
-        "doc_id", "src", "size")
+    sources = targets(counted.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
+    names = sources.select(F.col("source").alias("name"), "src")
+    sized = counted.join(names, F.col("source").eqNullSafe(F.col("name"))).select("doc_id", "src", "size")
     places = _by_block(document_ranges(sized, seed).withColumn("hi", F.col("lo") + F.col("size")), block, outer=True)
     # A slot's words, cut where the source starts over.
-    about = F.broadcast(sources.select("src", "source_size", "quota"))
-    words = schedule(spark, quotas, block).join(about, "src").select(
+    words = schedule(sources, block).join(sources, "src").select(
         "src", "source_size", "position", (F.col("rank") * block).alias("begin"),
         F.least((F.col("rank") + 1) * block, F.col("quota")).alias("end")).where("begin < end")
     passes = words.withColumn("pass", F.explode(F.expr("sequence(begin div source_size, (end - 1) div source_size)")))
@@ -138,7 +160,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MAX_REP
     spans = places.join(edge, inside, "left").groupBy("doc_id", "src", "size", "lo", "pass").agg(
         F.min(F.greatest("lo", "from") - F.col("lo")).alias("first_word"),
         F.max(F.least("hi", "to") - F.col("lo")).alias("end_word"), F.min("position").alias("position"))
-    return spans.join(F.broadcast(sources.select("src", "source_size", "target")), "src").select(
+    return spans.join(sources.select("src", "source_size", "target"), "src").select(
         "doc_id", "size", "source_size", "target", "lo", "pass", "first_word", "end_word", "position")
 
 

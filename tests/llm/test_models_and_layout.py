@@ -66,9 +66,43 @@ def test_mix_meets_its_targets(spark):
     assert {(r.doc_id, r.taken) for r in again.collect()} == {(r.doc_id, r.taken) for r in got}
 
 
-def test_targets_share_what_full_sources_leave():
-    assert mixing.targets({"b": 1, "a": 99, None: 0}) == {"a": 97.0, "b": 3.0, None: 0.0}
-    assert mixing.targets({}) == {}
+def plain_targets(sizes, weights=(1, 2, 3), most=3):
+    """Each source's target, filling up one source after the other."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    left, out = sum(sizes.values()), {}
+    for s in sorted(order, key=lambda s: sizes[s] / weight[s]):
+        share = left * weight[s] / sum(weight[t] for t in order if t not in out)
+        out[s] = min(share, most * sizes[s])
+        left -= out[s]
+    return out
+
+
+def test_targets_share_what_full_sources_leave(spark):
+    def found(sizes):
+        rows = mixing.targets(spark.createDataFrame([*sizes.items()], "source string, source_size long")).collect()
+        return {r.source: r.target for r in rows}
+
+    assert found({"b": 1, "a": 99, None: 0}) == {"a": 97.0, "b": 3.0, None: 0.0}
+    assert found({}) == {}
+    rnd = random.Random(9)
+    many = {f"site{i}": int(rnd.paretovariate(0.6)) for i in range(3_000)} | {None: 50, "": 7, "\U0001f600": 9, "\uffee": 9}
+    assert found(many) == pytest.approx(plain_targets(many))
+
+
+def test_mix_of_many_sources(spark, monkeypatch):
+    # Sources are added up in many runs.
+    monkeypatch.setattr(mixing, "RUN", 64)
+    rnd = random.Random(8)
+    rows = [(i, "w " * rnd.randint(0, 60), f"site{int(rnd.paretovariate(0.5)) % 500}") for i in range(3_000)]
+    got = mixing.taken_words(mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), block=16))
+    source = {i: s for i, _, s in rows}
+    taken, about = {}, {}
+    for r in got.collect():
+        assert 0 <= r.taken <= 3 * r.size
+        taken[source[r.doc_id]] = taken.get(source[r.doc_id], 0) + r.taken
+        about[source[r.doc_id]] = r.target
+    assert len(taken) > 200 and all(abs(taken[s] - about[s]) <= 1 for s in taken)
 
 
 def test_mix_of_no_documents(spark):
