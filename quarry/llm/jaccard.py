@@ -127,7 +127,9 @@ def meeting_places(nodes: DataFrame, buckets: DataFrame, groups: DataFrame) -> D
         blocks_of(F.sum("n"), F.count("*")).alias("blocks"), (docs * docs).alias("pairs")).join(shared, "component").select(
         "component", "blocks", F.expr(f"blocks > 1 and by_bands < {SHARE_BY_BANDS} * pairs").alias("loose"))
     about = ["doc_id", "content", "copies", "component", "bands"]
-    sized = members.join(sizes, "component")
+    # Joining on a hash beside the component makes Spark deal both sides anew and split the rows of a large one.
+    own = sizes.withColumnRenamed("component", "sized")
+    sized = members.join(own, F.expr("component = sized and xxhash64(component) = xxhash64(sized)"))
     whole = sized.where("not loose").withColumn("bands", F.lit(None).cast("array<bigint>")).select(
         *about, F.array(F.struct(F.lit(None).cast("bigint").alias("band"), "blocks")).cast(PLACES).alias("places"))
     by_band = sized.where("loose").select(*about, F.explode("bands").alias("band")).join(
