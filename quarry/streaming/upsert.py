@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import list_dirs
+from quarry.sources.tables import table_path
 from quarry.sources.versions import finished_versions, next_version
 
 COMPACT_EVERY = 50
@@ -95,12 +96,18 @@ def run_upsert_stream(spark: SparkSession, aggregated: DataFrame, keys: Sequence
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema=None,
                  max_files: int | None = None) -> DataFrame:
-    """A parquet table read as a stream: every file named ``<name>.parquet`` at
-    any depth under ``folder``, including files that arrive later."""
+    """A parquet table read as a stream, including files that arrive later.
+
+    Where ``<name>.parquet`` is a folder of part files in ``folder``, these are
+    the table; otherwise it is every file named ``<name>.parquet`` at any depth
+    under ``folder``.
+    """
+    path = table_path(folder, name)
     if schema is None:
-        schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-              .option("recursiveFileLookup", "true"))
+        schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(folder)
+    if f"{name}.parquet" in list_dirs(spark, folder):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").option("recursiveFileLookup", "true").parquet(folder)

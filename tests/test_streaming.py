@@ -84,6 +84,26 @@ def test_registered_streams(spark, odd, fn, sql):
     assert assert_same_rows(fn(spark, odd), odd, sql) > 0
 
 
+FOLDER_STREAMS = [
+    (["acct_general"], jobs.keep_user_usage, jobs.user_usage_view, reports.USER_DAILY_USAGE_SQL),
+]
+
+
+@pytest.mark.parametrize("names,keep,view,sql", FOLDER_STREAMS)
+def test_tables_that_are_folders_of_parts(spark, sf001, tmp_path, names, keep, view, sql):
+    """Part files are read whatever their names, and so are those that are added later."""
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    for k in range(2):
+        for name in names:
+            rows = pq.read_table(os.path.join(sf001, f"{name}.parquet"))
+            half = rows.num_rows // 2
+            os.makedirs(os.path.join(src, f"{name}.parquet"), exist_ok=True)
+            pq.write_table(rows.slice(k * half, None if k else half),
+                           os.path.join(src, f"{name}.parquet", f"part-{k:05d}.parquet"))
+        table = keep(spark, src, work)
+    assert assert_same_rows(view(spark, table), sf001, sql) > 0
+
+
 def test_many_batches_with_compaction(spark, sf001, tmp_path):
     name = "stat_general"
     schema = spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).schema
