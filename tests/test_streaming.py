@@ -88,6 +88,8 @@ FOLDER_STREAMS = [
     (["acct_general"], jobs.keep_user_usage, jobs.user_usage_view, reports.USER_DAILY_USAGE_SQL),
     (["stat_general"], jobs.keep_counter_rollup, jobs.counter_rollup_view, reports.DAILY_COUNTER_ROLLUP_SQL),
     (["sum_general"], jobs.keep_hourly_activity, jobs.hourly_view, reports.HOURLY_ACTIVITY_SQL),
+    (["export_users", "export_orders", "export_addresses"], jobs.keep_user_export, jobs.export_view,
+     export.USER_EXPORT_SQL),
 ]
 
 
