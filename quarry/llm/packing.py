@@ -27,6 +27,8 @@ END_ID = 1
 # Remainders up to this fraction of the capacity stay whole.
 WHOLE_FROM_CLASS = 8
 CACHED_WORDS = 1_000_000
+# Bytes of text encoded at once; a new word that its texts share is encoded once.
+TEXT_BYTES = 4_000_000
 # A line with one word: Latin or Cyrillic letters, then ASCII punctuation.
 PLAIN_WORD = re.compile(r"^([A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁҊ-ԯ]+)([!-/:-@\[-`{-~]*)$", re.MULTILINE)
 
@@ -55,7 +57,8 @@ class WordTokens:
         # Bytes split at ASCII white space only; the tokenizer sees any other inside its word.
         split = [t.encode().split() for t in texts]
         words = set().union(*split)
-        new = words - self.known.keys()
+        # Unlike a difference with keys(), this looks at the given words only, not at all that are known.
+        new = words.difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
             self.parts = {"": b""}
@@ -66,10 +69,10 @@ class WordTokens:
 
     def learn(self, words: set[bytes]) -> None:
         plain = PLAIN_WORD.findall(b"\n".join(words).decode())
-        self.learn_parts(list({part for both in plain for part in both} - self.parts.keys()))
+        self.learn_parts(list({part for both in plain for part in both}.difference(self.parts)))
         parts = self.parts
         self.known.update({(a + b).encode(): parts[a] + parts[b] for a, b in plain if a in parts and b in parts})
-        whole = list(words - self.known.keys())
+        whole = list(words.difference(self.known))
         for i in range(0, len(whole), 10_000):
             some = whole[i:i + 10_000]
             for word, e in zip(some, self.tokenizer.encode_batch_fast(
@@ -170,7 +173,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int
         packer = Packer(capacity, TaskContext.get().partitionId() << 36)
         for batch in batches:
             texts = batch.column("text")
-            for a, b in text_slices(texts):
+            for a, b in text_slices(texts, TEXT_BYTES):
                 names = batch.column("doc_id").slice(a, b - a).to_pylist()
                 for name, ids in zip(names, tokens.ids([t or "" for t in texts.slice(a, b - a).to_pylist()])):
                     ids, start = np.append(ids, np.uint32(end_id)), 0

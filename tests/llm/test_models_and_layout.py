@@ -1,6 +1,7 @@
 """Classifiers by held-out accuracy; mixing, packing, chats, URLs and vectors by round trip or plain versions."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -227,6 +228,21 @@ def test_ids_of_words_equal_those_of_whole_texts():
         assert ids.tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_encoding_takes_no_longer_with_many_known_words():
+    def seconds(tokens):
+        times = []
+        for i in range(20):
+            start = time.perf_counter()
+            tokens.ids([f"few words {i}"])
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    few, many = (packing.WordTokens(packing.vocabulary()) for _ in range(2))
+    # Made-up words, as remembered from earlier texts.
+    many.known.update({b"known%d" % i: b"" for i in range(500_000)})
+    assert seconds(many) < 10 * seconds(few)
+
+
 def test_samples_of_any_size():
     for n in (10, 20_000, 10**6, 10**11, 10**15):
         share = (language.hash_limit(20_000, n) + 2**63) / 2**64
