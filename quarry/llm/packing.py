@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ END_ID = 1
 # Remainders up to this fraction of the capacity stay whole.
 WHOLE_FROM_CLASS = 8
 CACHED_WORDS = 1_000_000
+# Groups of 500 word parts encoded at once: encodings take far more memory than the ids kept of them.
+GROUPS = 20
 # Bytes of text encoded at once; a new word that its texts share is encoded once.
 TEXT_BYTES = 4_000_000
 # A line with one word: Latin or Cyrillic letters, then ASCII punctuation.
@@ -42,14 +45,13 @@ class WordTokens:
     The tokenizer drops white space, so a text's ids are those of its words in
     order.  It also parts letters from the punctuation after them, so most new
     words are put together from the ids of these two, many of which are encoded
-    in one text.  Every word is encoded once per worker; the memory is emptied
-    when it holds ``CACHED_WORDS`` words.
+    in one text.  Every word is encoded once per task; the memory is emptied
+    when it holds ``CACHED_WORDS`` words and goes with its task, since the worker
+    then serves other jobs.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = loaded_tokenizer(path)
         self.known: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
 
@@ -82,24 +84,29 @@ class WordTokens:
     def learn_parts(self, new: list[str]) -> None:
         """Encode parts joined by blanks; those that the tokenizer splits further stay unknown."""
         groups = [new[i:i + 500] for i in range(0, len(new), 500)]
-        for group, e in zip(groups, self.tokenizer.encode_batch(
-                [" ".join(g) for g in groups], add_special_tokens=False)):
-            starts = np.flatnonzero(np.diff(np.array(e.word_ids, np.int64), prepend=-1))
-            if len(starts) == len(group):
-                ids = np.array(e.ids, "<u4").tobytes()
-                edges = [*(4 * starts).tolist(), len(ids)]
-                self.parts.update(zip(group, map(ids.__getitem__, map(slice, edges, edges[1:]))))
-
+        for i in range(0, len(groups), GROUPS):
+            some = groups[i:i + GROUPS]
+            for group, e in zip(some, self.tokenizer.encode_batch(
+                    [" ".join(g) for g in some], add_special_tokens=False)):
+                starts = np.flatnonzero(np.diff(np.array(e.word_ids, np.int64), prepend=-1))
+                if len(starts) == len(group):
+                    ids = np.array(e.ids, "<u4").tobytes()
+                    edges = [*(4 * starts).tolist(), len(ids)]
+                    self.parts.update(zip(group, map(ids.__getitem__, map(slice, edges, edges[1:]))))
+
+
+@cache
+def loaded_tokenizer(path: str):
+    """The worker's tokenizer for a vocabulary file, loaded once."""
+    from tokenizers import Tokenizer
 
-_TOKENIZERS: dict[str, WordTokens] = {}
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_file(path)
 
 
 def word_tokens(path: str) -> WordTokens:
-    """The worker's tokenizer for a vocabulary file, loaded once."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    if path not in _TOKENIZERS:
-        _TOKENIZERS[path] = WordTokens(path)
-    return _TOKENIZERS[path]
+    """An empty memory of words, for one task."""
+    return WordTokens(path)
 
 
 def cuts(n: int, capacity: int = CAPACITY) -> list[int]:

@@ -1,9 +1,11 @@
 """Classifiers by held-out accuracy; mixing, packing, chats, URLs and vectors by round trip or plain versions."""
 
+import gc
 import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import chat, language, mixing, neighbours, packing, toxicity, urls
@@ -243,6 +245,19 @@ def test_encoding_takes_no_longer_with_many_known_words():
     assert seconds(many) < 10 * seconds(few)
 
 
+def test_word_memory_goes_with_its_task(spark):
+    def remembered(batches):
+        gc.collect()
+        held = sum(len(x.known) for x in gc.get_objects() if type(x).__name__ == "WordTokens")
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"held": pa.array([held] * len(batch), pa.int64())})
+
+    docs = documents(spark, texts(9)).repartition(8)
+    assert packing.pack(docs, packing.vocabulary()).count() > 0
+    # The same workers serve later jobs.
+    assert {r.held for r in docs.mapInArrow(remembered, "held bigint").collect()} == {0}
+
+
 def test_samples_of_any_size():
     for n in (10, 20_000, 10**6, 10**11, 10**15):
         share = (language.hash_limit(20_000, n) + 2**63) / 2**64
