@@ -10,12 +10,14 @@ with any padding.
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,71 +30,95 @@ END_ID = 1
 # Remainders up to this fraction of the capacity stay whole.
 WHOLE_FROM_CLASS = 8
 CACHED_WORDS = 1_000_000
-# Groups of 500 word parts encoded at once: encodings take far more memory than the ids kept of them.
-GROUPS = 20
-# Bytes of text encoded at once; a new word that its texts share is encoded once.
+# Parts encoded at once: encodings take far more memory than the ids kept of them.
+ENCODED = 10_000
+# Bytes of text encoded at once; a word that its texts share is looked up once.
 TEXT_BYTES = 4_000_000
-# A line with one word: Latin or Cyrillic letters, then ASCII punctuation.
-PLAIN_WORD = re.compile(r"^([A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁҊ-ԯ]+)([!-/:-@\[-`{-~]*)$", re.MULTILINE)
+# Latin or Cyrillic letters, then ASCII punctuation.
+PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁҊ-ԯ]*)(?P<marks>[!-/:-@\[-`{-~]*)$"
+# Matches no word.
+NO_WORD = r"^(?P<letters> )(?P<marks> )$"
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, "
           "offset bigint")
 
 
 class WordTokens:
-    """Token ids of texts, remembered word by word.
+    """Token ids of texts, remembered part by part.
 
     The tokenizer drops white space, so a text's ids are those of its words in
-    order.  It also parts letters from the punctuation after them, so most new
-    words are put together from the ids of these two, many of which are encoded
-    in one text.  Every word is encoded once per task; the memory is emptied
-    when it holds ``CACHED_WORDS`` words and goes with its task, since the worker
-    then serves other jobs.
+    order.  Where it also parts letters from the punctuation after them and
+    ignores their case, most words are put together from the ids of these two
+    parts; any other word is a part of its own.  Every part is encoded once per
+    task; the memory is emptied when it would hold more than ``CACHED_WORDS``
+    parts and goes with its task, since the worker then serves other jobs.
     """
 
     def __init__(self, path: str):
         self.tokenizer = loaded_tokenizer(path)
-        self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.plain = plain_tokenizer(path)
+        self.forget()
+
+    def forget(self) -> None:
+        # A part's number; its ids lie between the edges of that number and the next.
+        self.known: dict[str, int] = {}
+        self.tokens, self.edges = array("I"), array("q", [0])
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
-        # Bytes split at ASCII white space only; the tokenizer sees any other inside its word.
-        split = [t.encode().split() for t in texts]
-        words = set().union(*split)
-        # Unlike a difference with keys(), this looks at the given words only, not at all that are known.
-        new = words.difference(self.known)
+        # Split at ASCII white space only; the tokenizer sees any other inside its word.
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        words = split.flatten().dictionary_encode()
+        ids, lengths = self.word_ids(words.dictionary)
+        starts = np.cumsum(lengths) - lengths
+        at, edges = words.indices.to_numpy(), split.offsets.to_numpy().tolist()
+        return [ranges(ids, starts[own], lengths[own]) for own in (at[a:b] for a, b in zip(edges, edges[1:]))]
+
+    def word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of different words, one after another, and how many each has."""
+        both = pc.extract_regex(words, PLAIN_WORD if self.plain else NO_WORD)
+        whole = set(words.filter(both.is_null()).to_pylist())
+        letters, marks = (pc.struct_field(both, i) for i in range(2))
+        parts = pa.concat_arrays([pc.coalesce(pc.utf8_lower(letters), words), pc.fill_null(marks, "")])
+        parts = parts.dictionary_encode()
+        numbers = self.numbers(parts.dictionary.to_numpy(zero_copy_only=False).tolist(), whole)
+        at = numbers[parts.indices.to_numpy()].reshape(2, -1).T.ravel()
+        edges = np.frombuffer(self.edges, np.int64)
+        lengths = edges[at + 1] - edges[at]
+        return ranges(np.frombuffer(self.tokens, np.uint32), edges[at], lengths), lengths.reshape(-1, 2).sum(axis=1)
+
+    def numbers(self, parts: list[str], whole: set[str]) -> np.ndarray:
+        """Numbers of different parts, after encoding the new ones; ``whole`` are words that cannot be parted."""
+        new = [p for p in parts if p not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            self.parts = {"": b""}
-            new = words
-        self.learn(new)
-        find = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(find, words)), "<u4") for words in split]
-
-    def learn(self, words: set[bytes]) -> None:
-        plain = PLAIN_WORD.findall(b"\n".join(words).decode())
-        self.learn_parts(list({part for both in plain for part in both}.difference(self.parts)))
-        parts = self.parts
-        self.known.update({(a + b).encode(): parts[a] + parts[b] for a, b in plain if a in parts and b in parts})
-        whole = list(words.difference(self.known))
-        for i in range(0, len(whole), 10_000):
-            some = whole[i:i + 10_000]
-            for word, e in zip(some, self.tokenizer.encode_batch_fast(
-                    [w.decode() for w in some], add_special_tokens=False)):
-                self.known[word] = np.array(e.ids, "<u4").tobytes()
-
-    def learn_parts(self, new: list[str]) -> None:
-        """Encode parts joined by blanks; those that the tokenizer splits further stay unknown."""
-        groups = [new[i:i + 500] for i in range(0, len(new), 500)]
-        for i in range(0, len(groups), GROUPS):
-            some = groups[i:i + GROUPS]
-            for group, e in zip(some, self.tokenizer.encode_batch(
-                    [" ".join(g) for g in some], add_special_tokens=False)):
-                starts = np.flatnonzero(np.diff(np.array(e.word_ids, np.int64), prepend=-1))
-                if len(starts) == len(group):
-                    ids = np.array(e.ids, "<u4").tobytes()
-                    edges = [*(4 * starts).tolist(), len(ids)]
-                    self.parts.update(zip(group, map(ids.__getitem__, map(slice, edges, edges[1:]))))
+            self.forget()
+            new = parts
+        self.learn([p for p in new if p and p not in whole], [p for p in new if not p or p in whole])
+        return np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+
+    def learn(self, plain: list[str], whole: list[str]) -> None:
+        for i in range(0, len(plain), ENCODED):
+            some = plain[i:i + ENCODED]
+            # Long texts of many parts cost less than a text for each.
+            encoded = self.plain.tokenizer.encode_batch_fast(
+                [" ".join(some[j:j + 100]) for j in range(0, len(some), 100)], add_special_tokens=False)
+            ids = np.concatenate([np.array(e.ids, np.uint32) for e in encoded])
+            self.remember(some, ids, np.flatnonzero(self.plain.last[ids]) + 1)
+        for i in range(0, len(whole), ENCODED):
+            some = whole[i:i + ENCODED]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            self.remember(some, np.array([x for own in ids for x in own], np.uint32), np.cumsum([*map(len, ids)]))
+
+    def remember(self, parts: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        first = len(self.edges) - 1
+        self.known.update(zip(parts, range(first, first + len(parts)), strict=True))
+        self.edges.frombytes((ends + len(self.tokens)).astype(np.int64).tobytes())
+        self.tokens.frombytes(ids.tobytes())
+
+
+def ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The values of several ranges, one range after another."""
+    ends = np.cumsum(lengths)
+    return values[np.repeat(starts - ends + lengths, lengths) + np.arange(lengths.sum())]
 
 
 @cache
@@ -104,6 +130,40 @@ def loaded_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+class PlainTokenizer(NamedTuple):
+    """A tokenizer of blank-separated parts, and which ids end a part."""
+
+    tokenizer: object
+    last: np.ndarray
+
+
+@cache
+def plain_tokenizer(path: str) -> PlainTokenizer | None:
+    """The vocabulary without the steps that leave lower-case letters and ASCII punctuation as they are.
+
+    None if the tokenizer does more with these, tells capitals from small
+    letters or does not mark the ends of words.
+    """
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    full, plain = loaded_tokenizer(path), Tokenizer.from_file(path)
+    suffix = getattr(plain.model, "end_of_word_suffix", None)
+    if not suffix:
+        return None
+    plain.normalizer = None
+    plain.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    vocabulary = plain.get_vocab()
+    last = np.zeros(max(vocabulary.values()) + 1, bool)
+    last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+    # Every sign that such a word may hold, doubled.
+    signs = pa.array([2 * chr(i) for i in range(0x21, 0x530)])
+    signs = signs.filter(pc.match_substring_regex(signs, PLAIN_WORD))
+    ids, expected = (t.encode(" ".join(x.to_pylist()), add_special_tokens=False).ids
+                     for t, x in ((plain, pc.utf8_lower(signs)), (full, signs)))
+    return PlainTokenizer(plain, last) if ids == expected and last[ids].sum() == len(signs) else None
+
+
 def word_tokens(path: str) -> WordTokens:
     """An empty memory of words, for one task."""
     return WordTokens(path)

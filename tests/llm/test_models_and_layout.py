@@ -1,6 +1,7 @@
 """Classifiers by held-out accuracy; mixing, packing, chats, URLs and vectors by round trip or plain versions."""
 
 import gc
+import json
 import random
 import time
 
@@ -230,6 +231,24 @@ def test_ids_of_words_equal_those_of_whole_texts():
         assert ids.tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_forms_of_a_word_are_encoded_once():
+    tokens = packing.word_tokens(packing.vocabulary())
+    text = "Évènement évènement, ÉVÈNEMENT. évènement!"
+    assert tokens.ids([text])[0].tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
+    assert set(tokens.known) == {"", "évènement", ",", ".", "!"}
+
+
+def test_ids_keep_case_where_the_vocabulary_does(tmp_path):
+    with open(packing.vocabulary()) as file:
+        definition = json.load(file)
+    definition["normalizer"]["normalizers"].remove({"type": "Lowercase"})
+    (tmp_path / "cased.json").write_text(json.dumps(definition))
+    tokens = packing.word_tokens(str(tmp_path / "cased.json"))
+    texts = ["Word word, WORD. word!", "", "it's Él"]
+    for text, ids in zip(texts, tokens.ids(texts)):
+        assert ids.tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_encoding_takes_no_longer_with_many_known_words():
     def seconds(tokens):
         times = []
